@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.datasets import DATASETS, DIESEL, MONTHS, OIL, Dataset
+from salesflow.datasets import DATASETS, DIESEL, MEASURE_CELLS, MONTHS, OIL, Dataset
+from salesflow.functions.numbers import NUMBER_PATTERN as _NUMBER
 from salesflow.operators.conform import to_silver
 from salesflow.operators.reshape import to_gold
 from salesflow.plans import pipeline as P
@@ -228,3 +229,34 @@ silver_oil_fuels = _silver_query(OIL)
 silver_diesel = _silver_query(DIESEL)
 gold_oil_fuels = _gold_query(OIL)
 gold_diesel = _gold_query(DIESEL)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, over the input tables)
+
+def _sql_number(expr: str) -> str:
+    """DuckDB form of the bronze number rule."""
+    return (f"TRY_CAST(regexp_extract({expr}, '{_NUMBER}', 1) AS DOUBLE)")
+
+
+def _repaired_bronze_sql(carry: bool) -> str:
+    offset = "CASE WHEN r.sheet_idx = 1 THEN coalesce(o.n, 0) ELSE 0 END" if carry else "0"
+    ring = ", ".join(MEASURE_CELLS)
+    cells = ",\n  ".join(
+        f"{_sql_number(f'ring[((({i} + shift) % 13) + 1)]')} AS {c}" for i, c in enumerate(MEASURE_CELLS))
+    return f"""
+WITH oil_positions AS (
+  SELECT source, count(DISTINCT row_idx) AS n FROM sheet_rows WHERE sheet_idx = 0 GROUP BY source
+), shifted AS (
+  SELECT r.*, list_value({ring}) AS ring, (({offset} + r.row_idx) % 13) + 1 AS shift
+  FROM sheet_rows r LEFT JOIN oil_positions o ON o.source = r.source
+)
+SELECT source, sheet_idx, row_idx, combustivel, {_sql_number('ano')} AS ano, regiao, estado,
+  {cells}
+FROM shifted
+"""
+
+
+# Bronze rows of decoded sheet rows: repaired (counter carried into the diesel sheet) and cast.
+REPAIRED_BRONZE_SQL = _repaired_bronze_sql(carry=True)
+# Bronze rows with the counter restarted in every sheet.
+NO_CARRY_BRONZE_SQL = _repaired_bronze_sql(carry=False)

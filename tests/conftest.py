@@ -51,7 +51,7 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    path = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
+    path = os.path.join(data_root(), "odd")
     if not os.path.isdir(path):
         pytest.skip("no odd table folder beside the scale folders")
     return path
