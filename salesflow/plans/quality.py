@@ -11,6 +11,7 @@ from salesflow.operators import quality as Q
 from salesflow.operators.conform import cast_bronze
 from salesflow.operators.repair import sheet_offsets, with_shift
 from salesflow.plans import pipeline as P
+from salesflow.plans import sqltext as sql
 from salesflow.sources import tables as T
 from salesflow.storage import new_run_dir
 
@@ -126,3 +127,114 @@ def cast_failure_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_redelivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per workbook sheet position; re-delivered copies collapse map-side before the shuffle."""
     return P.sheet_rows(spark, data_dir).dropDuplicates(["source", "sheet", "row_idx"])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, over the input tables)
+
+def _bad_cell(c: str) -> str:
+    return f"({c} IS NOT NULL AND NOT coalesce({sql.is_number(c)}, false))"
+
+
+# One row per sheet position: copies of a (source, sheet, row_idx) collapse.
+DEDUPED_SHEET_ROWS_SQL = """
+SELECT * FROM sheet_rows
+QUALIFY row_number() OVER (PARTITION BY source, sheet, row_idx) = 1
+"""
+
+# Numeric cells whose text fails the number rule, under their repaired column names.
+CAST_FAILURE_CELLS_SQL = f"""
+WITH {sql.repaired_text()}
+SELECT source, sheet_idx, row_idx, "column", raw FROM (
+  UNPIVOT (SELECT source, sheet_idx, row_idx, {", ".join(sql.NUMERIC)} FROM repaired)
+  ON {", ".join(sql.NUMERIC)} INTO NAME "column" VALUE raw
+)
+WHERE NOT coalesce({sql.is_number("raw")}, false)
+"""
+
+# Violations per validation rule over repaired, uncast sheet rows.
+VALIDATION_COUNTS_SQL = f"""
+WITH {sql.repaired_text()}, flags AS (
+  SELECT *, {sql.number("ano")} AS year_key,
+    (combustivel IS NULL OR ano IS NULL OR estado IS NULL) AS missing_key,
+    (combustivel IS NOT NULL AND NOT {sql.well_formed("combustivel")}) AS bad_label,
+    ({" OR ".join(_bad_cell(c) for c in sql.NUMERIC)}) AS bad_cast
+  FROM repaired
+), grains AS (
+  SELECT count(*) AS n FROM flags GROUP BY source, sheet_idx, combustivel, year_key, estado
+)
+SELECT 'missing_key' AS rule, CAST(count(*) FILTER (WHERE missing_key) AS BIGINT) AS violations FROM flags
+UNION ALL SELECT 'bad_label', CAST(count(*) FILTER (WHERE bad_label) AS BIGINT) FROM flags
+UNION ALL SELECT 'bad_cast', CAST(count(*) FILTER (WHERE bad_cast) AS BIGINT) FROM flags
+UNION ALL SELECT 'duplicate_grain', CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT) FROM grains
+"""
+
+# Rows breaking at least one rule, with the broken rules in rule order.
+QUARANTINED_ROWS_SQL = f"""
+WITH {sql.repaired_text()}, flags AS (
+  SELECT *, {sql.number("ano")} AS year_key,
+    (combustivel IS NULL OR ano IS NULL OR estado IS NULL) AS missing_key,
+    (combustivel IS NOT NULL AND NOT {sql.well_formed("combustivel")}) AS bad_label,
+    ({" OR ".join(_bad_cell(c) for c in sql.NUMERIC)}) AS bad_cast,
+    count(*) OVER (PARTITION BY source, sheet_idx, combustivel, year_key, estado) > 1 AS duplicate_grain
+  FROM repaired
+), reasons AS (
+  SELECT source, sheet_idx, row_idx,
+    list_filter(list_value(CASE WHEN missing_key THEN 'missing_key' END, CASE WHEN bad_label THEN 'bad_label' END,
+                           CASE WHEN bad_cast THEN 'bad_cast' END, CASE WHEN duplicate_grain THEN 'duplicate_grain' END),
+                lambda x: x IS NOT NULL) AS reasons
+  FROM flags
+)
+SELECT * FROM reasons WHERE len(reasons) > 0
+"""
+
+
+def _fits_sql() -> str:
+    cells = [sql.number(f"ring[{i + 1}]") for i in range(13)]
+    cases = []
+    for k in range(1, 14):
+        rot = [cells[(i + k) % 13] for i in range(13)]
+        months = " + ".join(f"coalesce({c}, 0)" for c in rot[:12])
+        cases.append(f"CASE WHEN {rot[12]} IS NOT NULL AND abs(({months}) - {rot[12]}) <= 0.001 THEN {k} END")
+    return f"list_filter(list_value({', '.join(cases)}), lambda x: x IS NOT NULL)"
+
+
+# Fitting cyclic shifts of every unrepaired row, with the shift the repair applies.
+ROW_SHIFT_FITS_SQL = f"""
+WITH {sql.shifted_rows()}, fits AS (
+  SELECT source, sheet_idx, row_idx, {_fits_sql()} AS fits, CAST(shift AS INTEGER) AS expected FROM shifted
+)
+SELECT source, sheet_idx, row_idx, fits, expected, list_contains(fits, expected) AS agrees FROM fits
+"""
+
+
+def _reconciles(cells: list[str]) -> str:
+    months = " + ".join(f"coalesce({c}, 0)" for c in cells[:12])
+    any_month = " OR ".join(f"{c} IS NOT NULL" for c in cells[:12])
+    total = cells[12]
+    return (f"NOT (({total} IS NOT NULL AND abs(({months}) - {total}) > 0.001) "
+            f"OR ({total} IS NULL AND ({any_month})))")
+
+
+# Rows reconciling before and after the repair, per workbook sheet.
+REPAIR_CHECK_SQL = f"""
+WITH {sql.shifted_rows()}, checked AS (
+  SELECT source, sheet_idx,
+    {_reconciles([sql.number(f"ring[{i + 1}]") for i in range(13)])} AS raw_ok,
+    {_reconciles([sql.number(f"ring[((({i} + shift) % 13) + 1)]") for i in range(13)])} AS repaired_ok
+  FROM shifted
+)
+SELECT source, sheet_idx, count(*) AS rows, count(*) FILTER (WHERE raw_ok) AS raw_ok,
+  count(*) FILTER (WHERE repaired_ok) AS repaired_ok,
+  count(*) FILTER (WHERE repaired_ok) / count(*) AS repaired_share
+FROM checked GROUP BY source, sheet_idx
+"""
+
+# Raw state spellings grouped by their normalised form.
+STATE_NAME_VARIANTS_SQL = """
+WITH spellings AS (
+  SELECT estado, count(*) AS n FROM sheet_rows WHERE estado IS NOT NULL GROUP BY estado
+)
+SELECT upper(trim(nfc_normalize(estado))) AS normalized, count(*) AS variants,
+  list_sort(list(estado)) AS spellings, sum(n) AS rows
+FROM spellings GROUP BY 1
+"""

@@ -116,3 +116,28 @@ def release_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_month_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest month each release reports per dataset and its lag behind publication."""
     return RL.latest_month_by_release(P.gold(spark, data_dir, keep=["source"]), P.releases(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, over the input tables)
+
+# Releases received more than 30 days after publication.
+LATE_RELEASES_SQL = """
+SELECT release_id, source, office, published_at, received_at,
+  (epoch_us(received_at) - epoch_us(published_at)) / 86400000000.0 AS delay_days,
+  CAST(last_year - first_year + 1 AS INTEGER) AS years_covered
+FROM releases
+WHERE received_at IS NOT NULL AND epoch_us(received_at) - epoch_us(published_at) > 30 * 86400000000
+"""
+
+# Per office: releases announced and received, publication span, rows delivered, worst delay.
+OFFICE_ACTIVITY_SQL = """
+WITH per_source AS (SELECT source, count(*) AS n FROM sheet_rows GROUP BY source),
+sources AS (SELECT DISTINCT office, source FROM releases),
+delivered AS (SELECT s.office, sum(p.n) AS rows FROM sources s JOIN per_source p USING (source) GROUP BY s.office)
+SELECT r.office, count(*) AS announced, count(r.received_at) AS received,
+  min(r.published_at) AS first_published, max(r.published_at) AS last_published,
+  CAST(coalesce(max(d.rows), 0) AS BIGINT) AS rows,
+  max((epoch_us(r.received_at) - epoch_us(r.published_at)) / 86400000000.0) AS max_delay_days
+FROM releases r LEFT JOIN delivered d ON d.office = r.office
+GROUP BY r.office
+"""

@@ -162,3 +162,102 @@ def volume_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve-month seasonal forecast of each dataset, state and product series."""
     return S.forecast_monthly_volume(_series(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, over a ``gold`` view)
+# ``gold`` holds the gold rows of both datasets with a ``dataset`` column.
+
+SALES_BY_UF_PRODUCT_SQL = """
+SELECT uf, product, unit, sum(volume) AS volume FROM gold WHERE dataset = 'oil_fuels' GROUP BY ALL
+"""
+
+SALES_BY_UF_PRODUCT_YEAR_SQL = """
+SELECT dataset, uf, product, unit, year, sum(volume) AS volume FROM gold GROUP BY ALL
+"""
+
+NATIONAL_MONTHLY_SERIES_SQL = """
+SELECT dataset, product, unit, year_month, sum(volume) AS volume, count(DISTINCT uf) AS states
+FROM gold WHERE volume IS NOT NULL AND year_month IS NOT NULL GROUP BY ALL
+"""
+
+TOP_STATES_SQL = """
+WITH v AS (
+  SELECT dataset, product, unit, year, uf, sum(volume) AS volume
+  FROM gold WHERE uf IS NOT NULL AND volume IS NOT NULL GROUP BY ALL
+), r AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY dataset, product, unit, year ORDER BY volume DESC) AS INTEGER) AS rank FROM v
+)
+SELECT * FROM r WHERE rank <= 5
+"""
+
+STATE_SHARE_SQL = """
+WITH v AS (
+  SELECT dataset, product, unit, year, uf, sum(volume) AS volume FROM gold WHERE volume IS NOT NULL GROUP BY ALL
+), n AS (SELECT *, sum(volume) OVER (PARTITION BY dataset, product, unit, year) AS national FROM v)
+SELECT *, CASE WHEN national <> 0 THEN volume / national END AS share FROM n
+"""
+
+MONTHLY_MATRIX_SQL = """
+WITH m AS (
+  SELECT dataset, uf, product, unit, year,
+    sum(volume) FILTER (WHERE month(year_month) = 1) AS jan, sum(volume) FILTER (WHERE month(year_month) = 2) AS fev,
+    sum(volume) FILTER (WHERE month(year_month) = 3) AS mar, sum(volume) FILTER (WHERE month(year_month) = 4) AS abr,
+    sum(volume) FILTER (WHERE month(year_month) = 5) AS mai, sum(volume) FILTER (WHERE month(year_month) = 6) AS jun,
+    sum(volume) FILTER (WHERE month(year_month) = 7) AS jul, sum(volume) FILTER (WHERE month(year_month) = 8) AS ago,
+    sum(volume) FILTER (WHERE month(year_month) = 9) AS "set", sum(volume) FILTER (WHERE month(year_month) = 10) AS "out",
+    sum(volume) FILTER (WHERE month(year_month) = 11) AS nov, sum(volume) FILTER (WHERE month(year_month) = 12) AS dez
+  FROM gold WHERE year_month IS NOT NULL GROUP BY ALL
+)
+SELECT *, CASE WHEN coalesce(jan, fev, mar, abr, mai, jun, jul, ago, "set", "out", nov, dez) IS NOT NULL THEN
+  coalesce(jan, 0) + coalesce(fev, 0) + coalesce(mar, 0) + coalesce(abr, 0) + coalesce(mai, 0) + coalesce(jun, 0)
+  + coalesce(jul, 0) + coalesce(ago, 0) + coalesce("set", 0) + coalesce("out", 0) + coalesce(nov, 0) + coalesce(dez, 0)
+  END AS annual
+FROM m
+"""
+
+_SERIES = """series AS (
+  SELECT dataset, uf, product, unit, year_month, sum(volume) AS volume,
+    year(year_month) * 12 + month(year_month) - 1 AS m
+  FROM gold WHERE year_month IS NOT NULL AND volume IS NOT NULL GROUP BY ALL
+)"""
+
+MOM_CHANGE_SQL = f"""
+WITH {_SERIES}
+SELECT s.dataset, s.uf, s.product, s.unit, s.year_month, s.volume, p.volume AS prev_volume, s.volume - p.volume AS change
+FROM series s LEFT JOIN series p ON p.dataset IS NOT DISTINCT FROM s.dataset AND p.uf IS NOT DISTINCT FROM s.uf
+  AND p.product IS NOT DISTINCT FROM s.product AND p.unit IS NOT DISTINCT FROM s.unit AND p.m = s.m - 1
+"""
+
+ROLLING_12M_SQL = f"""
+WITH {_SERIES}
+SELECT s.dataset, s.uf, s.product, s.unit, s.year_month, sum(p.volume) AS rolling, CAST(count(*) AS INTEGER) AS months_present
+FROM series s JOIN series p ON p.dataset IS NOT DISTINCT FROM s.dataset AND p.uf IS NOT DISTINCT FROM s.uf
+  AND p.product IS NOT DISTINCT FROM s.product AND p.unit IS NOT DISTINCT FROM s.unit AND p.m BETWEEN s.m - 11 AND s.m
+GROUP BY s.dataset, s.uf, s.product, s.unit, s.year_month
+"""
+
+PEAK_MONTH_SQL = f"""
+WITH {_SERIES}, p AS (
+  SELECT *, year(year_month) AS year, max(volume) OVER (PARTITION BY dataset, uf, product, unit, year(year_month)) AS peak
+  FROM series
+)
+SELECT dataset, uf, product, unit, year, month(year_month) AS month, peak AS volume FROM p WHERE volume = peak
+"""
+
+VOLUME_OUTLIERS_SQL = f"""
+WITH {_SERIES}, m AS (
+  SELECT *, year(year_month) AS year,
+    median(volume) OVER (PARTITION BY dataset, uf, product, unit, year(year_month)) AS median
+  FROM series
+)
+SELECT dataset, uf, product, unit, year, month(year_month) AS month, volume, median, volume / median AS ratio
+FROM m WHERE median > 0 AND volume > 5 * median
+"""
+
+COVERAGE_YEARS_SQL = f"""
+WITH {_SERIES}
+SELECT dataset, uf, product, unit, min(year(year_month)) AS first_year, max(year(year_month)) AS last_year,
+  CAST(count(DISTINCT year(year_month)) AS INTEGER) AS years,
+  CAST(max(year(year_month)) - min(year(year_month)) + 1 - count(DISTINCT year(year_month)) AS INTEGER) AS gaps
+FROM series GROUP BY ALL
+"""
