@@ -18,10 +18,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.datasets import DIESEL, MONTHS, OIL
+from salesflow.functions import year_month
+from salesflow.operators.reshape import month_volumes
 
 GRAIN = ["dataset", "uf", "product", "unit"]
 
 
+def monthly_rollup(silver: DataFrame, keys: list[str] = GRAIN) -> DataFrame:
+    """Gold-like long rows pre-aggregated to (keys, year, month), straight from wide silver rows.
+
+    Summing the twelve month columns per (keys, year) before unpivoting gives
+    the same sums as grouping the gold rows, because each gold row is one
+    month cell of one silver row; a month is NULL only when all its cells are.
+    The aggregation combines map-side on wide rows, so twelve times fewer rows
+    are generated and shuffled than when the reports start from gold.
+    """
+    wide = silver.groupBy(*keys, "year").agg(*[F.sum(f"`{m}`").alias(m) for m in MONTHS])
+    long = wide.select(*keys, "year", F.inline(month_volumes()))
+    return long.select(*keys, "volume", year_month("year", "month").alias("year_month"), "year")
+
+
 def _nonnull(gold: DataFrame) -> DataFrame:
     return gold.filter(F.col("volume").isNotNull())
 

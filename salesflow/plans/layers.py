@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.datasets import DATASETS, DIESEL, MEASURE_CELLS, MONTHS, OIL, Dataset
+from salesflow.datasets import BRONZE_SCHEMA, DATASETS, DIESEL, MEASURE_CELLS, MONTHS, OIL, SILVER_SCHEMA, Dataset
 from salesflow.functions.numbers import NUMBER_PATTERN as _NUMBER
 from salesflow.operators.conform import to_silver
 from salesflow.operators.reshape import to_gold
@@ -23,28 +23,34 @@ from salesflow.storage import new_run_dir
 
 # ---------------------------------------------------------------- jobs
 
+def _by_dataset(rows: DataFrame) -> DataFrame:
+    """Rows of the known datasets with their ``dataset`` name."""
+    known = [d.sheet_idx for d in DATASETS]
+    return rows.filter(F.col("sheet_idx").isin(known)).withColumn("dataset", P.dataset_of("sheet_idx"))
+
+
+def _written(root: str, layer: str) -> dict[str, str]:
+    return {d.name: T.layer_path(root, layer, d.name) for d in DATASETS}
+
+
 def run_bronze(spark: SparkSession, data_dir: str, root: str, carry: bool = True,
                layer: str = "bronze") -> dict[str, str]:
-    """Repair and cast both inputs and store one bronze table per dataset, replacing earlier copies."""
+    """Repair and cast both inputs and store one bronze table per dataset, replacing earlier copies.
+
+    Both tables are written by one job, partitioned by dataset, so the per-sheet
+    offsets and the workbook decode are computed once.
+    """
     rows = P.bronze_from_sheet_rows(P.sheet_rows(spark, data_dir), carry=carry).unionByName(
         P.bronze_from_workbooks(P.report_files(spark, data_dir)))
-    paths = {}
-    for d in DATASETS:
-        path = T.layer_path(root, layer, d.name)
-        T.write_table(P.bronze_of(rows, d.sheet_idx), path)
-        paths[d.name] = path
-    return paths
+    T.write_layer(_by_dataset(rows), root, layer, by_year=False)
+    return _written(root, layer)
 
 
 def run_bronze_from_sheet_rows(spark: SparkSession, data_dir: str, root: str, carry: bool = True,
                                layer: str = "bronze") -> dict[str, str]:
     rows = P.bronze_from_sheet_rows(P.sheet_rows(spark, data_dir), carry=carry)
-    paths = {}
-    for d in DATASETS:
-        path = T.layer_path(root, layer, d.name)
-        T.write_table(P.bronze_of(rows, d.sheet_idx), path)
-        paths[d.name] = path
-    return paths
+    T.write_layer(_by_dataset(rows), root, layer, by_year=False)
+    return _written(root, layer)
 
 
 def run_bronze_from_workbooks(spark: SparkSession, files: DataFrame, root: str) -> dict[str, str]:
@@ -52,13 +58,9 @@ def run_bronze_from_workbooks(spark: SparkSession, files: DataFrame, root: str)
 
     A bad file contributes no rows and does not stop the run.
     """
-    rows = P.bronze_from_workbooks(files)
-    paths = {}
-    for d in DATASETS:
-        path = T.layer_path(root, "bronze", d.name)
-        T.write_table(P.bronze_of(rows, d.sheet_idx), path)
-        paths[d.name] = path
-    rejected = f"{root.rstrip('/')}/bronze/rejected_files"
+    T.write_layer(_by_dataset(P.bronze_from_workbooks(files)), root, "bronze", by_year=False)
+    paths = _written(root, "bronze")
+    rejected = f"{root.rstrip('/')}/rejected_files"
     T.write_table(rejected_files(files), rejected)
     paths["rejected_files"] = rejected
     return paths
@@ -76,18 +78,31 @@ def run_gold(spark: SparkSession, root: str, dataset: Dataset, fmt: str = "parqu
     return T.write_gold(to_gold(silver, created_at=created_at), root, dataset.name, fmt)
 
 
+def run_silver_all(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, str]:
+    """Stored bronze of both datasets to their silver tables in one job, replacing them."""
+    bronze = spark.read.schema(BRONZE_SCHEMA + ", dataset string").parquet(T.layer_path(root, "bronze"))
+    T.write_layer(to_silver(bronze, keep=["dataset"]), root, "silver", by_year=True, fmt=fmt)
+    return _written(root, "silver")
+
+
+def run_gold_all(spark: SparkSession, root: str, fmt: str = "parquet", created_at: Column | None = None) -> dict[str, str]:
+    """Stored silver of both datasets to their gold tables in one job, replacing them."""
+    silver = spark.read.schema(SILVER_SCHEMA + ", dataset string").parquet(T.layer_path(root, "silver"))
+    T.write_layer(to_gold(silver, created_at=created_at, carry=["dataset"]), root, "gold", by_year=True, fmt=fmt)
+    return _written(root, "gold")
+
+
 def run_full_refresh(spark: SparkSession, data_dir: str, root: str, fmt: str = "parquet") -> list[tuple[str, str, str]]:
     """Rebuild bronze, then silver, then gold of both datasets; the first failure stops the run.
 
-    Returns (layer, dataset, path) of every table written, in write order.
+    Each layer is one job writing both datasets.  Returns (layer, dataset,
+    path) of every table written, in write order.
     """
     written = []
-    for name, path in run_bronze(spark, data_dir, root).items():
-        written.append(("bronze", name, path))
-    for d in DATASETS:
-        written.append(("silver", d.name, run_silver(spark, root, d, fmt)))
-    for d in DATASETS:
-        written.append(("gold", d.name, run_gold(spark, root, d, fmt)))
+    for layer, job in (("bronze", lambda: run_bronze(spark, data_dir, root)),
+                       ("silver", lambda: run_silver_all(spark, root, fmt)),
+                       ("gold", lambda: run_gold_all(spark, root, fmt))):
+        written += [(layer, name, path) for name, path in job().items()]
     return written
 
 

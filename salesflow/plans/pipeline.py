@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.datasets import DATASETS, DIESEL, MEASURE_CELLS, OIL, POSITION, RAW_CELLS, RING
+from salesflow.datasets import DATASETS, DIESEL, OIL, POSITION, RAW_CELLS, RING
 from salesflow.operators.conform import cast_bronze, to_silver
 from salesflow.operators.repair import repair_measures, repair_sheet_rows, shift_for
+from salesflow.operators.reports import monthly_rollup
 from salesflow.operators.reshape import to_gold
 from salesflow.sources.tables import read_input
 from salesflow.sources.workbooks import decode_workbooks
@@ -70,10 +71,17 @@ def bronze_from_workbooks(files: DataFrame) -> DataFrame:
     return cast_bronze(repaired_workbook_cells(files)).select(*BRONZE_ORDER)
 
 
-def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze rows of both inputs: decoded sheet rows and workbook files."""
-    return bronze_from_sheet_rows(sheet_rows(spark, data_dir)).unionByName(
-        bronze_from_workbooks(report_files(spark, data_dir)))
+def bronze(spark: SparkSession, data_dir: str, sheet_idx: int | None = None) -> DataFrame:
+    """Bronze rows of both inputs: decoded sheet rows and workbook files.
+
+    With ``sheet_idx`` only that sheet's rows are kept.  The filter is applied
+    to the repaired rows, never to the raw ones, because later sheets need the
+    earlier sheets' row counts; Catalyst still drops the offset computation
+    when only the first sheet is wanted.
+    """
+    rows = sheet_rows(spark, data_dir)
+    out = bronze_from_sheet_rows(rows).unionByName(bronze_from_workbooks(report_files(spark, data_dir)))
+    return out if sheet_idx is None else out.filter(F.col("sheet_idx") == sheet_idx)
 
 
 def bronze_of(df: DataFrame, sheet_idx: int) -> DataFrame:
@@ -82,28 +90,39 @@ def bronze_of(df: DataFrame, sheet_idx: int) -> DataFrame:
 
 # ---------------------------------------------------------------- silver and gold
 
-def silver(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
-    """Silver rows of both datasets with a ``dataset`` column and any ``keep`` bronze columns."""
-    b = bronze(spark, data_dir).filter(F.col("sheet_idx").isin([d.sheet_idx for d in DATASETS]))
+def silver(spark: SparkSession, data_dir: str, keep: list[str] | None = None, sheet_idx: int | None = None) -> DataFrame:
+    """Silver rows of both datasets (or one) with a ``dataset`` column and any ``keep`` bronze columns."""
+    b = bronze(spark, data_dir, sheet_idx).filter(F.col("sheet_idx").isin([d.sheet_idx for d in DATASETS]))
     b = b.withColumn("dataset", dataset_of("sheet_idx"))
     return to_silver(b, keep=["dataset"] + (keep or []))
 
 
-def gold(spark: SparkSession, data_dir: str, created_at: Column | None = None, keep: list[str] | None = None) -> DataFrame:
-    """Gold rows of both datasets with a ``dataset`` column in front."""
+def gold(spark: SparkSession, data_dir: str, created_at: Column | None = None, keep: list[str] | None = None,
+         sheet_idx: int | None = None) -> DataFrame:
+    """Gold rows of both datasets (or one) with a ``dataset`` column in front."""
     carry = ["dataset"] + (keep or [])
-    return to_gold(silver(spark, data_dir, keep=keep), created_at=created_at, carry=carry)
+    return to_gold(silver(spark, data_dir, keep=keep, sheet_idx=sheet_idx), created_at=created_at, carry=carry)
+
+
+def _index_of(dataset: str) -> int:
+    return next(d.sheet_idx for d in DATASETS if d.name == dataset)
 
 
 def silver_dataset(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     """Silver rows of one dataset, in the silver layout."""
-    s = silver(spark, data_dir).filter(F.col("dataset") == dataset)
-    return s.drop("dataset")
+    return silver(spark, data_dir, sheet_idx=_index_of(dataset)).drop("dataset")
 
 
 def gold_dataset(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    g = gold(spark, data_dir).filter(F.col("dataset") == dataset)
-    return g.drop("dataset")
+    return gold(spark, data_dir, sheet_idx=_index_of(dataset)).drop("dataset")
 
 
-MEASURES = MEASURE_CELLS
+def monthly(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
+    """Gold-like monthly rows pre-aggregated per (dataset, uf, product, unit, year, month).
+
+    Reports that only sum volumes use these instead of gold; see
+    :func:`salesflow.operators.reports.monthly_rollup`.
+    """
+    idx = None if dataset is None else _index_of(dataset)
+    return monthly_rollup(silver(spark, data_dir, sheet_idx=idx))
+

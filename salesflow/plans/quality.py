@@ -105,10 +105,10 @@ def run_quarantine(spark: SparkSession, data_dir: str, root: str) -> dict[str, s
     quarantine = f"{root.rstrip('/')}/quarantine/sheet_rows"
     T.write_table(marked.filter(F.size("reasons") > 0).select(*POSITION, "reasons"), quarantine)
     accepted = cast_bronze(marked.filter(F.size("reasons") == 0)).select(*P.BRONZE_ORDER)
+    accepted = accepted.filter(F.col("sheet_idx").isin([d.sheet_idx for d in DATASETS]))
+    T.write_layer(accepted.withColumn("dataset", P.dataset_of("sheet_idx")), root, "bronze_accepted", by_year=False)
     paths = {"quarantine": quarantine}
-    for d in DATASETS:
-        paths[d.name] = T.layer_path(root, "bronze_accepted", d.name)
-        T.write_table(P.bronze_of(accepted, d.sheet_idx), paths[d.name])
+    paths.update({d.name: T.layer_path(root, "bronze_accepted", d.name) for d in DATASETS})
     return paths
 
 

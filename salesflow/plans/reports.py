@@ -23,17 +23,23 @@ from salesflow.storage import new_run_dir
 
 
 def _gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly volumes of both datasets, pre-aggregated from silver (sums equal those over gold)."""
+    return P.monthly(spark, data_dir)
+
+
+def _gold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold rows themselves, for reports that look at single monthly values."""
     return P.gold(spark, data_dir)
 
 
 def sales_by_uf_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Oil-derivative sales volume by state and product."""
-    return R.sales_by_uf_product(P.gold_dataset(spark, data_dir, OIL.name))
+    return R.sales_by_uf_product(P.monthly(spark, data_dir, OIL.name))
 
 
 def diesel_by_uf_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diesel sales volume by state and diesel type."""
-    return R.diesel_by_uf_type(P.gold_dataset(spark, data_dir, DIESEL.name))
+    return R.diesel_by_uf_type(P.monthly(spark, data_dir, DIESEL.name))
 
 
 def sales_by_uf_product_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,12 +103,12 @@ def oil_vs_diesel_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame
 
 def missing_months_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold months without a volume per dataset and year."""
-    return R.missing_months_report(_gold(spark, data_dir))
+    return R.missing_months_report(_gold_rows(spark, data_dir))
 
 
 def negative_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold months with negative volume (returns) per dataset, state, product and month."""
-    return R.negative_volume_report(_gold(spark, data_dir))
+    return R.negative_volume_report(_gold_rows(spark, data_dir))
 
 
 def distinct_grains_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +118,7 @@ def distinct_grains_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of monthly volume per dataset and product."""
-    return R.approx_volume_quantiles(_gold(spark, data_dir))
+    return R.approx_volume_quantiles(_gold_rows(spark, data_dir))
 
 
 def approx_distinct_grains_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

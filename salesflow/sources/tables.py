@@ -1,7 +1,10 @@
 """Scans and sinks of the stored layers, and their registration in the catalog.
 
-Layers are stored as ``<root>/<layer>/<dataset>``.  Bronze is unpartitioned;
-silver and gold are partitioned by ``year``.  Every write replaces the whole
+A layer is stored as ``<root>/<layer>/dataset=<name>``: one folder per dataset,
+each a table of its own.  Bronze tables are unpartitioned; silver and gold are
+partitioned by ``year``.  Because the dataset folders use the partition naming,
+one job can write both datasets of a layer at once (partitioned by
+``dataset``), while a job for a single dataset writes its folder directly.  Every write replaces the whole
 table with a static overwrite, so years absent from the new data disappear,
 whatever the session's partition overwrite mode.  Before a partitioned write
 the rows are rebalanced by year, which keeps the number of files per year in
@@ -23,8 +26,20 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def layer_path(root: str, layer: str, dataset: str) -> str:
-    return f"{root.rstrip('/')}/{layer}/{dataset}"
+def layer_path(root: str, layer: str, dataset: str | None = None) -> str:
+    """Folder of one dataset's table in a layer, or of the whole layer when ``dataset`` is None."""
+    base = f"{root.rstrip('/')}/{layer}"
+    return base if dataset is None else f"{base}/dataset={dataset}"
+
+
+def write_layer(df: DataFrame, root: str, layer: str, by_year: bool, fmt: str = "parquet") -> str:
+    """Replace every dataset table of a layer in one job; ``df`` carries a ``dataset`` column."""
+    path = layer_path(root, layer)
+    parts = ["dataset", "year"] if by_year else ["dataset"]
+    writer_df = df.hint("rebalance", *parts) if by_year else df
+    (writer_df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*parts).save(path))
+    return path
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None, fmt: str = "parquet") -> None:

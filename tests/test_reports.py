@@ -63,3 +63,19 @@ def test_laws_between_reports(spark, sf0001):
             {"share": "sum"}).collect():
         if r[4] is not None:
             assert abs(r[4] - 1.0) < 1e-9
+
+
+def test_rollup_reports_equal_gold_reports(spark, odd_dir):
+    """Reports over the pre-aggregated monthly rows equal the same reports over gold rows."""
+    from salesflow.operators import reports as R
+    from tests.compare import multiset
+    gold = P.gold(spark, odd_dir)
+    for dataset, op in (("oil_fuels", R.sales_by_uf_product), ("diesel", R.diesel_by_uf_type)):
+        via_rollup = op(P.monthly(spark, odd_dir, dataset))
+        via_gold = op(gold.filter(gold.dataset == dataset))
+        assert multiset(via_rollup.collect(), 4) == multiset(via_gold.collect(), 4)
+    for op in (R.sales_by_uf_product_year, R.national_monthly_series, R.monthly_matrix_by_uf_year,
+               R.distinct_grains_per_year, R.oil_vs_diesel_by_state_year):
+        assert multiset(op(P.monthly(spark, odd_dir)).collect(), 4) == multiset(op(gold).collect(), 4)
+    assert multiset(S.rolling_12m_volume(S.monthly_series(P.monthly(spark, odd_dir))).collect(), 4) == \
+        multiset(S.rolling_12m_volume(S.monthly_series(gold)).collect(), 4)
