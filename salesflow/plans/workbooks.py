@@ -25,3 +25,8 @@ def workbook_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workbook file with whether it opens, its sheets, caches and fuel row counts."""
     inv = W.workbook_inventory(P.report_files(spark, data_dir))
     return inv.select("path", "length", "readable", "sheet_names", "n_caches", "oil_rows", "diesel_rows")
+
+
+def rejected_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workbook files the extraction sets aside, with the reason: unreadable, or no fuel sheet nor cache."""
+    return W.rejected_files(P.report_files(spark, data_dir))
