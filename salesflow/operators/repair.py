@@ -10,17 +10,21 @@ data row position within its sheet::
 
 The repair is a pure projection once every row carries its offset, so rows can
 be repaired in any partitioning and order.  Offsets come from a small
-per-sheet aggregate: one row per (workbook, sheet), never a window over data
-rows, so a workbook holding a large share of all rows does not end up in one
-task.
+per-sheet aggregate, one row per (workbook, sheet), joined only to the rows of
+later sheets; no window runs over data rows, so a workbook holding a large
+share of all rows never ends up in one task (the join is broadcast when the
+aggregate is small and split by adaptive skew handling when it is not).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.datasets import MEASURE_CELLS, RING
+from salesflow.datasets import DATASETS, MEASURE_CELLS, RING
+
+# Highest sheet index the pipeline extracts; later sheets' offsets need only the sheets before it.
+LAST_SHEET = max(d.sheet_idx for d in DATASETS)
 
 
 def shift_for(offset: Column, row_idx: Column) -> Column:
@@ -47,16 +51,19 @@ def sheet_row_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def sheet_offsets(rows: DataFrame) -> DataFrame:
-    """Offset of each sheet: rows of the sheets extracted before it in the same workbook.
+def sheet_offsets(rows: DataFrame, last_sheet: int = LAST_SHEET) -> DataFrame:
+    """Offset of every later sheet: rows of the sheets extracted before it in the same workbook.
 
-    Returns one row per (source, sheet_idx) with ``offset`` and the sheet's own
-    ``sheet_rows``.  The running sum runs over the per-sheet table, a handful of
-    rows per workbook.
+    Returns (source, sheet_idx, offset) for sheets 1..``last_sheet``.  Only
+    sheets that precede another one are counted, and each count is fanned out
+    to the sheets after it and summed, so there is no window at all and the
+    last sheet's rows are never scanned for positions.
     """
-    earlier = Window.partitionBy("source").orderBy("sheet_idx").rowsBetween(Window.unboundedPreceding, -1)
-    counts = sheet_row_counts(rows)
-    return counts.withColumn("offset", F.coalesce(F.sum("sheet_rows").over(earlier), F.lit(0)).cast("bigint"))
+    counts = sheet_row_counts(rows.filter(F.col("sheet_idx") < last_sheet))
+    later = F.explode(F.sequence(F.col("sheet_idx") + 1, F.lit(last_sheet))).alias("target")
+    fanned = counts.select("source", "sheet_rows", later)
+    return fanned.groupBy("source", F.col("target").alias("sheet_idx")).agg(
+        F.sum("sheet_rows").cast("bigint").alias("offset"))
 
 
 def with_shift(rows: DataFrame, carry: bool = True, offsets: DataFrame | None = None) -> DataFrame:

@@ -16,6 +16,8 @@ tables equal a full rebuild, apart from ``created_at``, which is per run.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,22 +62,31 @@ def refresh_gold(spark: SparkSession, landed_rows: DataFrame, landed_files: Data
     return new_count
 
 
-def arrival_wave(key: str, waves: int) -> F.Column:
-    """Arrival group of a workbook: its hash range among ``waves`` equal ranges (all groups are loaded)."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(waves))
+# Instants at which the landing area is refreshed when the whole history is replayed.
+DEFAULT_CUTOFFS = (datetime(2008, 1, 1, tzinfo=timezone.utc), datetime(2016, 1, 1, tzinfo=timezone.utc))
+
 
+def landed_by(rows: DataFrame, files: DataFrame, releases: DataFrame, cutoff: datetime | None):
+    """Sheet rows and files that had reached the landing area at ``cutoff`` (everything when None).
+
+    A file's arrival is its landing time; decoded sheet rows arrive when their
+    release was received.  Rows of workbooks with no known arrival land last.
+    """
+    if cutoff is None:
+        return rows, files
+    arrived = releases.filter(F.col("received_at") <= F.lit(cutoff)).select("source").distinct()
+    return (rows.join(arrived, "source", "left_semi"),
+            files.filter(F.col("modificationTime") <= F.lit(cutoff)))
 
-def incremental_gold_refresh(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
-    """Load the workbooks in ``waves`` arrival groups, refreshing gold incrementally, then once more with none new.
 
-    Returns the final rows of both gold tables with their dataset.
+def incremental_gold_refresh(spark: SparkSession, data_dir: str,
+                             cutoffs: tuple[datetime, ...] = DEFAULT_CUTOFFS) -> DataFrame:
+    """Replay the landing history: one incremental run per cutoff, a final one with everything,
+    and one more with nothing new.  Returns the final rows of both gold tables with their dataset.
     """
     root = new_run_dir(spark, "incremental")
-    rows = P.sheet_rows(spark, data_dir).withColumn("wave", arrival_wave("source", waves))
-    files = P.report_files(spark, data_dir).withColumn("wave", arrival_wave("path", waves))
-    for k in range(waves):
-        refresh_gold(spark, rows.filter(F.col("wave") <= k).drop("wave"),
-                     files.filter(F.col("wave") <= k).drop("wave"), root)
-    refresh_gold(spark, rows.drop("wave"), files.drop("wave"), root)
+    rows, files, releases = P.sheet_rows(spark, data_dir), P.report_files(spark, data_dir), P.releases(spark, data_dir)
+    for cutoff in (*cutoffs, None, None):
+        refresh_gold(spark, *landed_by(rows, files, releases, cutoff), root)
     parts = [T.read_gold(spark, root, d.name).select(F.lit(d.name).alias("dataset"), *GOLD_COLUMNS) for d in DATASETS]
     return parts[0].unionByName(parts[1])

@@ -77,5 +77,5 @@ def test_incremental_refresh_equals_full_rebuild(spark, sf0001):
     for d in DATASETS:
         for r in T.read_gold(spark, full_root, d.name).drop("created_at").collect():
             expected[(d.name, *r)] += 1
-    got = rows_of(incremental.incremental_gold_refresh(spark, sf0001, waves=3))
+    got = rows_of(incremental.incremental_gold_refresh(spark, sf0001))
     assert got == expected

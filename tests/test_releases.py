@@ -44,6 +44,7 @@ def test_as_of_after_every_arrival_equals_current_of_received(spark, sf0001):
 
 
 def test_latest_publication_wins_regardless_of_arrival(spark):
+    # Releases and figures made up for the test.
     schema = ("dataset string, office string, source string, release_id bigint, published_at timestamp, "
               "jan double, fev double, mar double, abr double, mai double, jun double, jul double, ago double, "
               "`set` double, `out` double, nov double, dez double, total double, product string, unit string, "

@@ -16,6 +16,7 @@ FILES_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 
 
 def clean_rows(n, label, seed):
+    """Fuel rows made up for the test, with totals that match their months."""
     rnd = random.Random(seed)
     rows = []
     for i in range(n):
