@@ -26,6 +26,20 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_narrow_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    A table written as one file with one row group is read by a single task,
+    which then does all the parsing alone.  Such a scan is redistributed round
+    robin over the default parallelism; a scan that already has enough splits,
+    as any large table has, is returned unchanged and costs no shuffle.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def layer_path(root: str, layer: str, dataset: str | None = None) -> str:
     """Folder of one dataset's table in a layer, or of the whole layer when ``dataset`` is None."""
     base = f"{root.rstrip('/')}/{layer}"
