@@ -247,7 +247,8 @@ WITH {_SERIES}, p AS (
   SELECT *, year(year_month) AS year, max(volume) OVER (PARTITION BY dataset, uf, product, unit, year(year_month)) AS peak
   FROM series
 )
-SELECT dataset, uf, product, unit, year, month(year_month) AS month, peak AS volume FROM p WHERE volume = peak
+SELECT dataset, uf, product, unit, year, month(year_month) AS month, peak AS volume FROM p
+WHERE volume >= peak - 1e-9 * greatest(1, abs(peak))
 """
 
 VOLUME_OUTLIERS_SQL = f"""
