@@ -12,6 +12,13 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def month_number(name: str | Column) -> Column:
+    """Month number 1..12 of a lower-case Portuguese month abbreviation ('jan'..'dez'); NULL otherwise."""
+    from salesflow.datasets import MONTHS
+    pairs = [x for i, m in enumerate(MONTHS) for x in (F.lit(m), F.lit(i + 1))]
+    return F.try_element_at(F.create_map(*pairs), _col(name))
+
+
 def year_month(year: str | Column, month: str | Column) -> Column:
     """First day of the month; NULL when a part is NULL or the year is outside 1000..9999."""
     y, m = _col(year), _col(month)

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.datasets import DIESEL, OIL, RAW_CELLS
-from salesflow.sources.xlsx import UnreadableWorkbook, iter_cache_records, iter_sheet_rows, open_workbook
+from salesflow.sources.xlsx import (UnreadableWorkbook, is_legacy_xls, iter_cache_records, iter_sheet_rows,
+                                   legacy_sheet_rows, open_workbook)
 
 CHUNK_ROWS = 20_000
 
@@ -62,6 +63,9 @@ def decode_file(path: str, content: bytes) -> Iterator[list]:
     sheets before theirs in this file (the oil sheet is extracted first, whatever
     the tab order), which is what the rotation counter has reached.
     """
+    if is_legacy_xls(content):
+        yield from _decode_legacy(path, content)
+        return
     try:
         book = open_workbook(content)
     except UnreadableWorkbook:
@@ -79,6 +83,19 @@ def decode_file(path: str, content: bytes) -> Iterator[list]:
             yield [path, "cache", None, dataset.sheet_idx, i, 0, *values]
 
 
+def _decode_legacy(path: str, content: bytes) -> Iterator[list]:
+    """Sheet rows of a legacy .xls workbook, when it can be read; nothing otherwise."""
+    offset = 0
+    for dataset in _FUEL_SHEETS:
+        try:
+            rows = legacy_sheet_rows(content, dataset.sheet)
+        except UnreadableWorkbook:
+            continue
+        for i, cells in enumerate(rows):
+            yield [path, "sheet", dataset.sheet, dataset.sheet_idx, i, offset, *cells]
+        offset += len(rows)
+
+
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows: list[list] = []
@@ -107,6 +124,19 @@ def inspect_file(path: str, length: int, content: bytes) -> dict:
     """Inventory entry of one file; ``reason`` says why it gives no bronze rows, if it does not."""
     entry = {"path": path, "length": length, "readable": False, "sheet_names": [], "n_caches": 0,
              "oil_rows": None, "diesel_rows": None, "reason": None}
+    if is_legacy_xls(content):
+        counts = []
+        for dataset in _FUEL_SHEETS:
+            try:
+                counts.append(len(legacy_sheet_rows(content, dataset.sheet)))
+            except UnreadableWorkbook as exc:
+                counts.append(None)
+                entry["reason"] = entry["reason"] or f"unreadable: {exc}"
+        # Not a zip package, so not "readable" as a workbook package, but its rows count.
+        entry["oil_rows"], entry["diesel_rows"] = counts
+        if counts[0] is not None:
+            entry["reason"] = None
+        return entry
     try:
         book = open_workbook(content)
     except UnreadableWorkbook as exc:

@@ -38,6 +38,33 @@ class UnreadableWorkbook(Exception):
     """The bytes are not a workbook package."""
 
 
+# First bytes of an OLE2 compound file: the container of legacy binary .xls workbooks.
+OLE2_MAGIC = bytes.fromhex("D0CF11E0A1B11AE1")
+
+
+def is_legacy_xls(content: bytes) -> bool:
+    return content[:8] == OLE2_MAGIC
+
+
+def legacy_sheet_rows(content: bytes, sheet_name: str, width: int = N_CELLS) -> list[list[str | None]]:
+    """Data rows of a sheet of a legacy .xls workbook, as text; needs the optional ``xlrd`` package.
+
+    Raises :class:`UnreadableWorkbook` when ``xlrd`` is missing or the sheet is absent.
+    """
+    try:
+        import pandas as pd
+        import xlrd  # optional: only legacy .xls workbooks need it
+    except ImportError as exc:
+        raise UnreadableWorkbook("legacy .xls workbook: install xlrd to read it") from exc
+    try:
+        frame = pd.read_excel(io.BytesIO(content), sheet_name=sheet_name, header=0, dtype=str, engine="xlrd")
+    except (ValueError, xlrd.XLRDError) as exc:
+        raise UnreadableWorkbook(f"legacy .xls workbook: {exc}") from exc
+    frame = frame.iloc[:, :width]
+    return [[None if pd.isna(v) else str(v) for v in row] + [None] * (width - len(row))
+            for row in frame.itertuples(index=False)]
+
+
 @dataclass
 class Workbook:
     """Parts of an opened workbook package."""

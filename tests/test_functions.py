@@ -62,3 +62,9 @@ def test_normalize_text():
     assert normalize_text("  Costa Do Sol") == "COSTA DO SOL"
     assert normalize_text("straße") == "STRASSE"
     assert normalize_text(None) is None
+
+
+def test_month_number(spark):
+    from salesflow.functions import month_number
+    df = spark.createDataFrame([("jan",), ("set",), ("dez",), ("Jan",), ("xyz",), (None,)], "m string")
+    assert [r[0] for r in df.select(month_number("m")).collect()] == [1, 9, 12, None, None, None]

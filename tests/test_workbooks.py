@@ -97,3 +97,13 @@ def test_real_files_decode_and_reconcile(spark, sf001):
     n = b.count()
     assert n > 0
     assert reconcile_totals(b).count() < 0.2 * n
+
+
+def test_legacy_xls_without_reader_is_rejected_with_reason(spark):
+    # A made-up file that only carries the legacy container signature.
+    from salesflow.sources.xlsx import OLE2_MAGIC
+    content = OLE2_MAGIC + b"\x00" * 512
+    files = spark.createDataFrame([("old.xls", dt.datetime(2020, 1, 1), len(content), content)], FILES_SCHEMA)
+    assert P.bronze_from_workbooks(files).count() == 0
+    rejected = {r.path: r.reason for r in W.rejected_files(files).collect()}
+    assert "old.xls" in rejected and "xls" in rejected["old.xls"]
