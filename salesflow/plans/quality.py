@@ -238,3 +238,46 @@ SELECT upper(trim(nfc_normalize(estado))) AS normalized, count(*) AS variants,
   list_sort(list(estado)) AS spellings, sum(n) AS rows
 FROM spellings GROUP BY 1
 """
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, over a ``bronze`` view)
+# ``bronze`` holds the bronze rows of both inputs (decoded sheet rows and workbook files).
+
+_RECONCILED = """checked AS (
+  SELECT *, coalesce(vol_jan, 0) + coalesce(vol_fev, 0) + coalesce(vol_mar, 0) + coalesce(vol_abr, 0) + coalesce(vol_mai, 0) + coalesce(vol_jun, 0) + coalesce(vol_jul, 0) + coalesce(vol_ago, 0) + coalesce(vol_set, 0) + coalesce(vol_out, 0) + coalesce(vol_nov, 0) + coalesce(vol_dez, 0) AS month_sum, (vol_jan IS NOT NULL OR vol_fev IS NOT NULL OR vol_mar IS NOT NULL OR vol_abr IS NOT NULL OR vol_mai IS NOT NULL OR vol_jun IS NOT NULL OR vol_jul IS NOT NULL OR vol_ago IS NOT NULL OR vol_set IS NOT NULL OR vol_out IS NOT NULL OR vol_nov IS NOT NULL OR vol_dez IS NOT NULL) AS any_month FROM bronze
+), failing AS (
+  SELECT * FROM checked
+  WHERE (vol_total IS NOT NULL AND abs(month_sum - vol_total) > 0.001) OR (vol_total IS NULL AND any_month)
+)"""
+
+# Bronze rows whose total differs from the sum of their months.
+RECONCILE_TOTALS_SQL = f"""
+WITH {_RECONCILED}
+SELECT source, sheet_idx, row_idx, month_sum, vol_total AS total, month_sum - vol_total AS diff FROM failing
+"""
+
+# Failing rows per dataset and year.
+TOTAL_MISMATCH_SQL = f"""
+WITH {_RECONCILED}
+SELECT sheet_idx, TRY_CAST(trunc(ano) AS INTEGER) AS year, count(*) AS flagged,
+  count(*) FILTER (WHERE vol_total IS NULL) AS null_total, coalesce(sum(abs(month_sum - vol_total)), 0) AS abs_diff
+FROM failing GROUP BY ALL
+"""
+
+# Grains on more than one row of a workbook sheet.
+DUPLICATE_GRAINS_SQL = """
+SELECT source, sheet_idx, combustivel, ano, estado, count(*) AS rows, count(DISTINCT row_idx) AS positions,
+  count(DISTINCT list_value(vol_jan, vol_fev, vol_mar, vol_abr, vol_mai, vol_jun, vol_jul, vol_ago, vol_set, vol_out, vol_nov, vol_dez, vol_total)) > 1 AS conflicting
+FROM bronze GROUP BY ALL HAVING count(*) > 1
+"""
+
+# Every distinct label with the product and unit of the silver rule.
+LABEL_PARSE_SQL = f"""
+SELECT sheet_idx, combustivel AS label,
+  CASE WHEN combustivel IS NULL THEN NULL WHEN length(combustivel) > 5
+       THEN left(combustivel, length(combustivel) - 5) ELSE '' END AS product,
+  substring(combustivel, greatest(length(combustivel) - 2, 1), length(combustivel) - greatest(length(combustivel) - 2, 1))
+    AS unit,
+  {sql.well_formed("combustivel")} AS well_formed, count(*) AS rows
+FROM bronze GROUP BY ALL
+"""

@@ -141,3 +141,81 @@ SELECT r.office, count(*) AS announced, count(r.received_at) AS received,
 FROM releases r LEFT JOIN delivered d ON d.office = r.office
 GROUP BY r.office
 """
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, over ``silver``, ``bronze`` and ``gold`` views)
+
+_WITH_RELEASES = """joined AS (
+  SELECT s.*, r.release_id, r.office, r.published_at FROM silver s JOIN releases r ON r.source = s.source
+)"""
+
+# Per office and grain, the rows of the latest-published release.
+CURRENT_SILVER_SQL = f"""
+WITH {_WITH_RELEASES}, ranked AS (
+  SELECT *, rank() OVER (PARTITION BY office, dataset, product, unit, year, uf
+                         ORDER BY published_at DESC, release_id DESC) AS rk
+  FROM joined
+)
+SELECT dataset, office, source, release_id, "jan", "fev", "mar", "abr", "mai", "jun", "jul", "ago", "set", "out", "nov", "dez", total, product, unit, year, uf, regiao
+FROM ranked WHERE rk = 1
+"""
+
+# Consecutive restatements of each grain.
+REVISION_DIFFS_SQL = f"""
+WITH {_WITH_RELEASES}, v AS (
+  SELECT office, dataset, product, unit, year, uf, release_id, published_at,
+    sum(CASE WHEN "jan" IS NOT NULL OR "fev" IS NOT NULL OR "mar" IS NOT NULL OR "abr" IS NOT NULL OR "mai" IS NOT NULL OR "jun" IS NOT NULL OR "jul" IS NOT NULL OR "ago" IS NOT NULL OR "set" IS NOT NULL OR "out" IS NOT NULL OR "nov" IS NOT NULL OR "dez" IS NOT NULL THEN coalesce("jan", 0) + coalesce("fev", 0) + coalesce("mar", 0) + coalesce("abr", 0) + coalesce("mai", 0) + coalesce("jun", 0) + coalesce("jul", 0) + coalesce("ago", 0) + coalesce("set", 0) + coalesce("out", 0) + coalesce("nov", 0) + coalesce("dez", 0) END) AS value
+  FROM joined GROUP BY ALL
+), l AS (
+  SELECT *, lag(release_id) OVER w AS old_release_id, lag(value) OVER w AS old_value
+  FROM v WINDOW w AS (PARTITION BY office, dataset, product, unit, year, uf ORDER BY published_at, release_id)
+)
+SELECT office, dataset, product, unit, year, uf, old_release_id, release_id AS new_release_id, old_value,
+  value AS new_value, value - old_value AS delta
+FROM l WHERE old_release_id IS NOT NULL
+"""
+
+# Claimed against found years of every release with bronze rows.
+RELEASE_YEAR_COVERAGE_SQL = """
+WITH b AS (SELECT source, TRY_CAST(trunc(ano) AS INTEGER) AS year FROM bronze),
+j AS (
+  SELECT r.release_id, r.source, r.first_year AS claimed_first, r.last_year AS claimed_last, b.year
+  FROM releases r JOIN b ON b.source = r.source
+)
+SELECT release_id, source, claimed_first, claimed_last, min(year) AS found_first, max(year) AS found_last,
+  count(*) FILTER (WHERE year IS NOT NULL AND NOT (year BETWEEN claimed_first AND claimed_last)) AS outside_rows,
+  CAST(greatest(claimed_last - claimed_first + 1, 0)
+       - count(DISTINCT year) FILTER (WHERE year BETWEEN claimed_first AND claimed_last) AS INTEGER) AS missing_years
+FROM j GROUP BY release_id, source, claimed_first, claimed_last
+"""
+
+# Latest month with a volume per release and dataset, and its lag behind publication.
+LATEST_MONTH_SQL = """
+WITH l AS (
+  SELECT source, dataset, max(year_month) AS latest_month
+  FROM gold WHERE volume IS NOT NULL AND year_month IS NOT NULL GROUP BY ALL
+), j AS (
+  SELECT r.release_id, l.dataset, r.published_at, max(l.latest_month) AS latest_month
+  FROM l JOIN releases r ON r.source = l.source GROUP BY ALL
+)
+SELECT *, CAST(12 * (year(published_at) - year(latest_month)) + month(published_at) - month(latest_month) AS INTEGER)
+  AS lag_months
+FROM j
+"""
+
+# Each workbook path from announcement through arrival to bronze.
+RELEASE_LINEAGE_SQL = """
+WITH paths AS (SELECT source FROM releases UNION SELECT source FROM sheet_rows UNION SELECT path FROM report_files),
+sr AS (SELECT source, count(*) AS n FROM sheet_rows GROUP BY source),
+bz AS (SELECT source, count(*) AS n FROM bronze GROUP BY source),
+rl AS (SELECT source, max(release_id) AS release_id, max(published_at) AS published_at,
+         max(received_at) AS received_at FROM releases GROUP BY source),
+f AS (SELECT DISTINCT path FROM report_files)
+SELECT p.source, rl.release_id, rl.published_at, rl.received_at, rl.source IS NOT NULL AS announced,
+  coalesce(sr.n, 0) AS sheet_rows_n, f.path IS NOT NULL AS file_present, coalesce(bz.n, 0) AS bronze_n,
+  CASE WHEN rl.source IS NULL THEN 'unannounced'
+       WHEN coalesce(sr.n, 0) = 0 AND f.path IS NULL THEN 'missing'
+       WHEN coalesce(bz.n, 0) = 0 THEN 'rejected' ELSE 'loaded' END AS status
+FROM paths p LEFT JOIN rl ON rl.source = p.source LEFT JOIN sr ON sr.source = p.source
+  LEFT JOIN bz ON bz.source = p.source LEFT JOIN f ON f.path = p.source
+"""

@@ -268,3 +268,78 @@ SELECT dataset, uf, product, unit, min(year(year_month)) AS first_year, max(year
   CAST(max(year(year_month)) - min(year(year_month)) + 1 - count(DISTINCT year(year_month)) AS INTEGER) AS gaps
 FROM series GROUP BY ALL
 """
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, over ``silver`` and ``gold`` views)
+
+REGION_YEAR_TOTALS_SQL = """
+SELECT dataset, regiao, year,
+  sum(CASE WHEN "jan" IS NOT NULL OR "fev" IS NOT NULL OR "mar" IS NOT NULL OR "abr" IS NOT NULL OR "mai" IS NOT NULL OR "jun" IS NOT NULL OR "jul" IS NOT NULL OR "ago" IS NOT NULL OR "set" IS NOT NULL OR "out" IS NOT NULL OR "nov" IS NOT NULL OR "dez" IS NOT NULL THEN coalesce("jan", 0) + coalesce("fev", 0) + coalesce("mar", 0) + coalesce("abr", 0) + coalesce("mai", 0) + coalesce("jun", 0) + coalesce("jul", 0) + coalesce("ago", 0) + coalesce("set", 0) + coalesce("out", 0) + coalesce("nov", 0) + coalesce("dez", 0) END) AS volume, sum(total) AS total_reported
+FROM silver GROUP BY ALL
+"""
+
+SEASONALITY_SQL = """
+WITH m AS (
+  SELECT dataset, product, unit, month(year_month) AS month, sum(volume) AS volume
+  FROM gold WHERE volume IS NOT NULL AND year_month IS NOT NULL GROUP BY ALL
+)
+SELECT *, CASE WHEN sum(volume) OVER w <> 0 THEN volume / sum(volume) OVER w END AS share
+FROM m WINDOW w AS (PARTITION BY dataset, product, unit)
+"""
+
+YTD_SQL = f"""
+WITH {_SERIES}
+SELECT dataset, uf, product, unit, year_month,
+  sum(volume) OVER (PARTITION BY dataset, uf, product, unit, year(year_month) ORDER BY year_month
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ytd
+FROM series
+"""
+
+YOY_SQL = f"""
+WITH {_SERIES}, a AS (
+  SELECT dataset, uf, product, unit, year(year_month) AS year, sum(volume) AS annual FROM series GROUP BY ALL
+)
+SELECT a.dataset, a.uf, a.product, a.unit, a.year, a.annual, p.annual AS prev_annual,
+  CASE WHEN p.annual <> 0 THEN (a.annual - p.annual) / p.annual END AS growth
+FROM a LEFT JOIN a p ON p.dataset IS NOT DISTINCT FROM a.dataset AND p.uf IS NOT DISTINCT FROM a.uf
+  AND p.product IS NOT DISTINCT FROM a.product AND p.unit IS NOT DISTINCT FROM a.unit AND p.year = a.year - 1
+"""
+
+HHI_SQL = f"""
+WITH shares AS ({STATE_SHARE_SQL})
+SELECT dataset, product, unit, year, count(*) AS states, sum(share * share) AS hhi
+FROM shares WHERE share IS NOT NULL GROUP BY ALL
+"""
+
+PRODUCT_RANKING_SQL = """
+WITH v AS (
+  SELECT dataset, year, product, unit, sum(volume) AS volume FROM gold WHERE volume IS NOT NULL GROUP BY ALL
+)
+SELECT *, CAST(rank() OVER (PARTITION BY dataset, year ORDER BY volume DESC) AS INTEGER) AS rank FROM v
+"""
+
+OIL_VS_DIESEL_SQL = """
+WITH v AS (
+  SELECT uf, year, sum(volume) FILTER (WHERE dataset = 'oil_fuels') AS oil,
+    sum(volume) FILTER (WHERE dataset = 'diesel') AS diesel
+  FROM gold GROUP BY ALL
+)
+SELECT *, CASE WHEN oil + diesel <> 0 THEN diesel / (oil + diesel) END AS diesel_share
+FROM v WHERE oil IS NOT NULL OR diesel IS NOT NULL
+"""
+
+MISSING_MONTHS_SQL = """
+SELECT dataset, year, count(*) AS rows, count(*) FILTER (WHERE volume IS NULL) AS null_rows,
+  count(*) FILTER (WHERE volume IS NULL) / count(*) AS null_share
+FROM gold GROUP BY ALL
+"""
+
+NEGATIVE_VOLUME_SQL = """
+SELECT dataset, uf, product, unit, year_month, count(*) AS negative_rows, sum(volume) AS negative_volume
+FROM gold WHERE volume < 0 GROUP BY ALL
+"""
+
+DISTINCT_GRAINS_SQL = """
+SELECT dataset, year, count(*) AS grains
+FROM (SELECT DISTINCT dataset, year, uf, product, unit FROM gold WHERE volume IS NOT NULL) GROUP BY ALL
+"""
