@@ -281,3 +281,13 @@ SELECT sheet_idx, combustivel AS label,
   {sql.well_formed("combustivel")} AS well_formed, count(*) AS rows
 FROM bronze GROUP BY ALL
 """
+
+# States reported under more than one region, both names normalised.
+STATE_REGION_CONFLICTS_SQL = """
+WITH pairs AS (
+  SELECT upper(trim(nfc_normalize(estado))) AS state, upper(trim(nfc_normalize(regiao))) AS region
+  FROM sheet_rows WHERE estado IS NOT NULL AND regiao IS NOT NULL
+)
+SELECT state, list_sort(list(DISTINCT region)) AS regions, count(*) AS rows
+FROM pairs GROUP BY state HAVING count(DISTINCT region) >= 2
+"""

@@ -219,3 +219,22 @@ SELECT p.source, rl.release_id, rl.published_at, rl.received_at, rl.source IS NO
 FROM paths p LEFT JOIN rl ON rl.source = p.source LEFT JOIN sr ON sr.source = p.source
   LEFT JOIN bz ON bz.source = p.source LEFT JOIN f ON f.path = p.source
 """
+
+
+# The current table as it stood on 2015-01-01, from the releases received by then.
+AS_OF_SILVER_SQL = CURRENT_SILVER_SQL.replace(
+    "FROM silver s JOIN releases r ON r.source = s.source",
+    "FROM silver s JOIN releases r ON r.source = s.source "
+    "WHERE r.received_at IS NOT NULL AND r.received_at <= TIMESTAMPTZ '2015-01-01 00:00:00+00'")
+
+_CURRENT_VOLUME = """sum(CASE WHEN "jan" IS NOT NULL OR "fev" IS NOT NULL OR "mar" IS NOT NULL OR "abr" IS NOT NULL OR "mai" IS NOT NULL OR "jun" IS NOT NULL OR "jul" IS NOT NULL OR "ago" IS NOT NULL OR "set" IS NOT NULL OR "out" IS NOT NULL OR "nov" IS NOT NULL OR "dez" IS NOT NULL THEN coalesce("jan", 0) + coalesce("fev", 0) + coalesce("mar", 0) + coalesce("abr", 0) + coalesce("mai", 0) + coalesce("jun", 0) + coalesce("jul", 0) + coalesce("ago", 0) + coalesce("set", 0) + coalesce("out", 0) + coalesce("nov", 0) + coalesce("dez", 0) END)"""
+
+# Oil-derivative and diesel sales from each office's latest figures only.
+CURRENT_SALES_SQL = f"""
+WITH cur AS ({CURRENT_SILVER_SQL})
+SELECT uf, product, unit, {_CURRENT_VOLUME} AS volume FROM cur WHERE dataset = 'oil_fuels' GROUP BY ALL
+"""
+CURRENT_DIESEL_SQL = f"""
+WITH cur AS ({CURRENT_SILVER_SQL})
+SELECT uf, product AS type, unit, {_CURRENT_VOLUME} AS volume FROM cur WHERE dataset = 'diesel' GROUP BY ALL
+"""

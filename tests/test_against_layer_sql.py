@@ -45,7 +45,20 @@ CASES = [
     ("distinct_grains_per_year", RQ.distinct_grains_per_year, RQ.DISTINCT_GRAINS_SQL),
     ("sales_by_uf_product", RQ.sales_by_uf_product, RQ.SALES_BY_UF_PRODUCT_SQL),
     ("national_monthly_series", RQ.national_monthly_series, RQ.NATIONAL_MONTHLY_SERIES_SQL),
+    ("top_states_per_product_year", RQ.top_states_per_product_year, RQ.TOP_STATES_SQL),
+    ("state_share_of_national", RQ.state_share_of_national, RQ.STATE_SHARE_SQL),
+    ("monthly_matrix_by_uf_year", RQ.monthly_matrix_by_uf_year, RQ.MONTHLY_MATRIX_SQL),
+    ("mom_change", RQ.mom_change, RQ.MOM_CHANGE_SQL),
+    ("rolling_12m_volume", RQ.rolling_12m_volume, RQ.ROLLING_12M_SQL),
+    ("peak_month_per_grain", RQ.peak_month_per_grain, RQ.PEAK_MONTH_SQL),
+    ("volume_outliers", RQ.volume_outliers, RQ.VOLUME_OUTLIERS_SQL),
+    ("coverage_years", RQ.coverage_years, RQ.COVERAGE_YEARS_SQL),
+    ("sales_by_uf_product_year", RQ.sales_by_uf_product_year, RQ.SALES_BY_UF_PRODUCT_YEAR_SQL),
+    ("state_region_conflicts", QP.state_region_conflicts, QP.STATE_REGION_CONFLICTS_SQL),
     ("upsert_current_silver", RP.upsert_current_silver, RP.CURRENT_SILVER_SQL),
+    ("as_of_silver", RP.as_of_silver, RP.AS_OF_SILVER_SQL),
+    ("current_sales_by_uf_product", RP.current_sales_by_uf_product, RP.CURRENT_SALES_SQL),
+    ("current_diesel_by_uf_type", RP.current_diesel_by_uf_type, RP.CURRENT_DIESEL_SQL),
     ("revision_diffs", RP.revision_diffs, RP.REVISION_DIFFS_SQL),
     ("release_year_coverage", RP.release_year_coverage, RP.RELEASE_YEAR_COVERAGE_SQL),
     ("latest_month_by_release", RP.latest_month_by_release, RP.LATEST_MONTH_SQL),
