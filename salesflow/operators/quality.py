@@ -32,17 +32,29 @@ def fails_to_reconcile(months: list[Column], total: Column, tolerance: float = T
     return F.coalesce(total.isNotNull() & off, F.lit(False)) | (total.isNull() & any_month)
 
 
+def where_once(df: DataFrame, condition: Column, columns: list[Column]) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, projected to ``columns``.
+
+    A plain ``filter`` on a condition over computed columns is pushed below
+    their projection, where every reference re-evaluates the expression that
+    computes the column (here the repair and the number rule of each cell).
+    Emitting the kept row from one generator over the projected columns
+    evaluates each cell once per row.
+    """
+    return df.select(F.inline(F.array_compact(F.array(F.when(condition, F.struct(*columns))))))
+
+
 def reconcile_totals(bronze: DataFrame, tolerance: float = TOLERANCE, keep: list[str] | None = None) -> DataFrame:
     """Bronze rows whose total differs from the sum of their months; copies each give a row.
 
     ``keep`` names bronze columns to carry along after the check's columns.
     """
     months = [F.col(c) for c in MONTH_CELLS]
-    flagged = bronze.filter(fails_to_reconcile(months, F.col("vol_total"), tolerance))
     s = month_sum(months)
-    return flagged.select("source", "sheet_idx", "row_idx", s.alias("month_sum"),
-                          F.col("vol_total").alias("total"), (s - F.col("vol_total")).alias("diff"),
-                          *[F.col(c) for c in (keep or [])])
+    columns = [F.col("source"), F.col("sheet_idx"), F.col("row_idx"), s.alias("month_sum"),
+               F.col("vol_total").alias("total"), (s - F.col("vol_total")).alias("diff"),
+               *[F.col(c) for c in (keep or [])]]
+    return where_once(bronze, fails_to_reconcile(months, F.col("vol_total"), tolerance), columns)
 
 
 def total_mismatch_by_year(flagged_with_ano: DataFrame) -> DataFrame:

@@ -103,7 +103,8 @@ def run_quarantine(spark: SparkSession, data_dir: str, root: str) -> dict[str, s
     """Write rows breaking a rule, with their reasons, to a quarantine table; the rest go to bronze."""
     marked = Q.quarantine_reasons(_rule_flags(spark, data_dir))
     quarantine = f"{root.rstrip('/')}/quarantine/sheet_rows"
-    T.write_table(marked.filter(F.size("reasons") > 0).select(*POSITION, "reasons"), quarantine)
+    flagged = Q.where_once(marked, F.size("reasons") > 0, [F.col(c) for c in POSITION] + [F.col("reasons")])
+    T.write_table(flagged, quarantine)
     accepted = cast_bronze(marked.filter(F.size("reasons") == 0)).select(*P.BRONZE_ORDER)
     accepted = accepted.filter(F.col("sheet_idx").isin([d.sheet_idx for d in DATASETS]))
     T.write_layer(accepted.withColumn("dataset", P.dataset_of("sheet_idx")), root, "bronze_accepted", by_year=False)
