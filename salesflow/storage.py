@@ -4,10 +4,13 @@ Jobs that store layers take a root folder.  Entry points that only receive a
 session find it in the session: ``salesflow.storage.dir`` when set, else the
 shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.  Each
 run gets a fresh sub-folder, so a run only ever replaces what it wrote itself.
+A session in local mode with neither setting gets a fresh local checkpoint
+folder; on a cluster a shared folder must be configured.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,6 +22,9 @@ def storage_root(spark: SparkSession) -> str:
     root = spark.conf.get(STORAGE_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"no storage folder: set {STORAGE_CONF} or spark.checkpoint.dir to a shared location")
