@@ -45,8 +45,6 @@ class Dataset:
 OIL = Dataset("oil_fuels", "DPCache_m3", 0, "oil-derivative fuel sales by state and product")
 DIESEL = Dataset("diesel", "DPCache_m3_2", 1, "diesel sales by state and type")
 DATASETS = (OIL, DIESEL)
-BY_SHEET = {d.sheet: d for d in DATASETS}
-BY_INDEX = {d.sheet_idx: d for d in DATASETS}
 
 SHEET_ROWS_SCHEMA = (
     "source string, sheet string, sheet_idx int, row_idx bigint, "
@@ -70,5 +68,3 @@ GOLD_SCHEMA = (
     "product string, unit string, uf string, volume double, year_month date, "
     "created_at timestamp, year int"
 )
-
-BRONZE_COLUMNS = POSITION + [c for c in RAW_CELLS]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.datasets import MEASURE_CELLS, MONTH_CELLS, MONTHS, POSITION, SILVER_COLUMNS
+from salesflow.datasets import MEASURE_CELLS, MONTH_CELLS, MONTHS, POSITION
 from salesflow.functions import parse_number, product_from_label, round_total, truncate_year, unit_from_label
 
 
@@ -42,7 +42,3 @@ def to_silver(bronze: DataFrame, keep: list[str] | None = None) -> DataFrame:
         F.col("estado").alias("uf"),
         F.col("regiao").alias("regiao"),
     )
-
-
-def silver_columns() -> list[str]:
-    return list(SILVER_COLUMNS)

@@ -109,15 +109,6 @@ def _index_of(dataset: str) -> int:
     return next(d.sheet_idx for d in DATASETS if d.name == dataset)
 
 
-def silver_dataset(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    """Silver rows of one dataset, in the silver layout."""
-    return silver(spark, data_dir, sheet_idx=_index_of(dataset)).drop("dataset")
-
-
-def gold_dataset(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    return gold(spark, data_dir, sheet_idx=_index_of(dataset)).drop("dataset")
-
-
 def monthly(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
     """Gold-like monthly rows pre-aggregated per (dataset, uf, product, unit, year, month).
 
@@ -126,4 +117,3 @@ def monthly(spark: SparkSession, data_dir: str, dataset: str | None = None) -> D
     """
     idx = None if dataset is None else _index_of(dataset)
     return monthly_rollup(silver(spark, data_dir, sheet_idx=idx))
-

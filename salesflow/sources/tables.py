@@ -71,12 +71,6 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str = "year", fmt
        .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).save(path))
 
 
-def write_bronze(df: DataFrame, root: str, dataset: str) -> str:
-    path = layer_path(root, "bronze", dataset)
-    write_table(df, path)
-    return path
-
-
 def write_silver(df: DataFrame, root: str, dataset: str, fmt: str = "parquet") -> str:
     path = layer_path(root, "silver", dataset)
     write_table(df.select(*[F.col(f"`{c}`") for c in SILVER_COLUMNS]), path, "year", fmt)

@@ -229,10 +229,6 @@ def _cache_shared_items(book: Workbook, definition: str) -> list[list[str | None
     return fields
 
 
-def cache_record_count(book: Workbook, index: int) -> int:
-    return sum(1 for _ in iter_cache_records(book, index))
-
-
 def iter_cache_records(book: Workbook, index: int, width: int = N_CELLS) -> Iterator[list[str | None]]:
     """Records of the ``index``-th pivot cache as ``width`` value texts (None when missing)."""
     definition, records = book.caches[index]

@@ -6,7 +6,6 @@ from __future__ import annotations
 import math
 from collections import Counter
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from salesflow.operators import series as S

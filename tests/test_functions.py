@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from salesflow.functions import (is_well_formed_label, parse_number, product_from_label, round_total,
                                  truncate_year, unit_from_label, year_month)

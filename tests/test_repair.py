@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from salesflow.datasets import MEASURE_CELLS, SHEET_ROWS_SCHEMA
 from salesflow.plans import pipeline as P
