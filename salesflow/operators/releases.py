@@ -57,10 +57,14 @@ def merge_release(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return keep_latest(current.unionByName(fresh.select(*current.columns)))
 
 
+def received_by(releases: DataFrame, as_of: datetime) -> DataFrame:
+    """Releases that had reached the landing area at ``as_of``."""
+    return releases.filter(F.col("received_at").isNotNull() & (F.col("received_at") <= F.lit(as_of)))
+
+
 def as_of_silver(silver: DataFrame, releases: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The current table as it stood at ``as_of``, from the releases received by then."""
-    received = releases.filter(F.col("received_at").isNotNull() & (F.col("received_at") <= F.lit(as_of)))
-    return current_silver(silver, received)
+    return current_silver(silver, received_by(releases, as_of))
 
 
 def release_values(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from salesflow.operators import reports as R
 from salesflow.operators.reshape import to_gold
 from salesflow.plans import pipeline as P
 from salesflow.sources import tables as T
-from salesflow.storage import new_run_dir
+from salesflow.storage import new_run_dir, storage_root
 
 OUTPUT_COLUMNS = [c for c in RL.CURRENT_COLUMNS if c != "published_at"]
 
@@ -22,9 +22,21 @@ def _silver_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.silver(spark, data_dir, keep=["source"])
 
 
+def _joined(spark: SparkSession, data_dir: str, releases: DataFrame | None = None) -> DataFrame:
+    """Silver rows joined to their release, stored once in the checkpoint folder.
+
+    The latest-publication rule reads these rows twice (for the winners and for
+    the rows kept); checkpointing them cuts the lineage, so the repair and casts
+    of the raw rows run once instead of twice.
+    """
+    storage_root(spark)
+    rel = P.releases(spark, data_dir) if releases is None else releases
+    return RL.with_releases(_silver_with_source(spark, data_dir), rel).checkpoint()
+
+
 def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current silver rows, lazily, with ``published_at`` kept for later merges."""
-    return RL.current_silver(_silver_with_source(spark, data_dir), P.releases(spark, data_dir))
+    """The current silver rows, with ``published_at`` kept for later merges."""
+    return RL.keep_latest(_joined(spark, data_dir)).select(*[F.col(f"`{c}`") for c in RL.CURRENT_COLUMNS])
 
 
 def run_upsert_current_silver(spark: SparkSession, data_dir: str, root: str) -> str:
@@ -47,8 +59,8 @@ def upsert_current_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def as_of_silver(spark: SparkSession, data_dir: str, as_of: datetime = RL.DEFAULT_AS_OF) -> DataFrame:
     """The current silver table as it stood at ``as_of``, from releases received by then."""
-    rows = RL.as_of_silver(_silver_with_source(spark, data_dir), P.releases(spark, data_dir), as_of)
-    return _select_output(rows)
+    received = RL.received_by(P.releases(spark, data_dir), as_of)
+    return _select_output(RL.keep_latest(_joined(spark, data_dir, received)))
 
 
 def _current_gold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
