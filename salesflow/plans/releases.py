@@ -13,7 +13,7 @@ from salesflow.operators import reports as R
 from salesflow.operators.reshape import to_gold
 from salesflow.plans import pipeline as P
 from salesflow.sources import tables as T
-from salesflow.storage import new_run_dir, storage_root
+from salesflow.storage import new_run_dir
 
 OUTPUT_COLUMNS = [c for c in RL.CURRENT_COLUMNS if c != "published_at"]
 
@@ -23,15 +23,17 @@ def _silver_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _joined(spark: SparkSession, data_dir: str, releases: DataFrame | None = None) -> DataFrame:
-    """Silver rows joined to their release, stored once in the checkpoint folder.
+    """Silver rows joined to their release, written once as a table in the storage folder.
 
     The latest-publication rule reads these rows twice (for the winners and for
-    the rows kept); checkpointing them cuts the lineage, so the repair and casts
-    of the raw rows run once instead of twice.
+    the rows kept); storing them cuts the lineage, so the repair and casts of
+    the raw rows run once instead of twice, and a lost executor recomputes from
+    the stored table rather than from the raw rows.
     """
-    storage_root(spark)
     rel = P.releases(spark, data_dir) if releases is None else releases
-    return RL.with_releases(_silver_with_source(spark, data_dir), rel).checkpoint()
+    path = f"{new_run_dir(spark, 'release-rows')}/joined"
+    RL.with_releases(_silver_with_source(spark, data_dir), rel).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
