@@ -34,10 +34,13 @@ def spread_narrow_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
     robin over the default parallelism; a scan that already has enough splits,
     as any large table has, is returned unchanged and costs no shuffle.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying RDD (for example remote ones) keep the scan as it is.
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)
 
 
 def layer_path(root: str, layer: str, dataset: str | None = None) -> str:
