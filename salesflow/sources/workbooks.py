@@ -120,12 +120,18 @@ def workbook_sheet_rows(files: DataFrame) -> DataFrame:
     return decoded.select("source", "sheet", "sheet_idx", "row_idx", *RAW_CELLS)
 
 
-def inspect_file(path: str, length: int, content: bytes) -> dict:
-    """Inventory entry of one file; ``reason`` says why it gives no bronze rows, if it does not."""
+def inspect_file(path: str, length: int, content: bytes, count_rows: bool = True) -> dict:
+    """Inventory entry of one file; ``reason`` says why it gives no bronze rows, if it does not.
+
+    Without ``count_rows`` only the package structure is read, which is all a
+    check for rejected files needs.
+    """
     entry = {"path": path, "length": length, "readable": False, "sheet_names": [], "n_caches": 0,
              "oil_rows": None, "diesel_rows": None, "reason": None}
     if is_legacy_xls(content):
         counts = []
+        if not count_rows:
+            return entry if _legacy_readable(content) else {**entry, "reason": "unreadable: legacy .xls workbook"}
         for dataset in _FUEL_SHEETS:
             try:
                 counts.append(len(legacy_sheet_rows(content, dataset.sheet)))
@@ -147,7 +153,9 @@ def inspect_file(path: str, length: int, content: bytes) -> dict:
     entry["n_caches"] = len(book.caches)
     counts = []
     for index, dataset in enumerate(_FUEL_SHEETS):
-        if book.sheet_part(dataset.sheet) is not None:
+        if not count_rows:
+            counts.append(None)
+        elif book.sheet_part(dataset.sheet) is not None:
             counts.append(sum(1 for _ in iter_sheet_rows(book, dataset.sheet)))
         elif index < len(book.caches):
             counts.append(sum(1 for _ in iter_cache_records(book, index)))
@@ -159,9 +167,18 @@ def inspect_file(path: str, length: int, content: bytes) -> dict:
     return entry
 
 
-def _inventory_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _legacy_readable(content: bytes) -> bool:
+    try:
+        legacy_sheet_rows(content, OIL.sheet)
+    except UnreadableWorkbook:
+        return False
+    return True
+
+
+def _inventory_batches(batches: Iterator[pd.DataFrame], count_rows: bool = True) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        entries = [inspect_file(p, n, bytes(c)) for p, n, c in zip(batch["path"], batch["length"], batch["content"])]
+        entries = [inspect_file(p, n, bytes(c), count_rows)
+                   for p, n, c in zip(batch["path"], batch["length"], batch["content"])]
         frame = pd.DataFrame(entries, columns=["path", "length", "readable", "sheet_names", "n_caches",
                                                "oil_rows", "diesel_rows", "reason"])
         frame["length"] = frame["length"].astype("int64")
@@ -176,6 +193,14 @@ def workbook_inventory(files: DataFrame) -> DataFrame:
     return files.select("path", "length", "content").mapInPandas(_inventory_batches, INVENTORY_SCHEMA)
 
 
+def _structure_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return _inventory_batches(batches, count_rows=False)
+
+
 def rejected_files(files: DataFrame) -> DataFrame:
-    """Files that give no bronze rows, with the reason: unreadable, or no fuel sheet nor caches."""
-    return workbook_inventory(files).filter(F.col("reason").isNotNull()).select("path", "reason")
+    """Files that give no bronze rows, with the reason: unreadable, or no fuel sheet nor caches.
+
+    Only the package structure is read; no sheet is parsed.
+    """
+    inv = files.select("path", "length", "content").mapInPandas(_structure_batches, INVENTORY_SCHEMA)
+    return inv.filter(F.col("reason").isNotNull()).select("path", "reason")
