@@ -49,11 +49,18 @@ def layer_path(root: str, layer: str, dataset: str | None = None) -> str:
     return base if dataset is None else f"{base}/dataset={dataset}"
 
 
-def write_layer(df: DataFrame, root: str, layer: str, by_year: bool, fmt: str = "parquet") -> str:
-    """Replace every dataset table of a layer in one job; ``df`` carries a ``dataset`` column."""
+def write_layer(df: DataFrame, root: str, layer: str, by_year: bool, fmt: str = "parquet",
+                rebalance: bool = True) -> str:
+    """Replace every dataset table of a layer in one job; ``df`` carries a ``dataset`` column.
+
+    A year-partitioned layer is rebalanced by (dataset, year) before writing,
+    so each partition gets files sized by its data rather than one file per
+    upstream task.  ``rebalance=False`` skips that shuffle when the input is
+    already read by year, as gold is from the year-partitioned silver.
+    """
     path = layer_path(root, layer)
     parts = ["dataset", "year"] if by_year else ["dataset"]
-    writer_df = df.hint("rebalance", *parts) if by_year else df
+    writer_df = df.hint("rebalance", *parts) if by_year and rebalance else df
     (writer_df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(*parts).save(path))
     return path
