@@ -26,13 +26,18 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+# A scan with fewer splits than this is small (a few row groups) and cheap to redistribute.
+NARROW_SCAN_SPLITS = 8
+
+
 def spread_narrow_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has cores.
+    """Spread a scan that yields only a handful of splits over the session's cores.
 
     A table written as one file with one row group is read by a single task,
-    which then does all the parsing alone.  Such a scan is redistributed round
-    robin over the default parallelism; a scan that already has enough splits,
-    as any large table has, is returned unchanged and costs no shuffle.
+    which then does all the parsing alone.  Such a scan (fewer than
+    :data:`NARROW_SCAN_SPLITS` splits, so at most a few row groups) is
+    redistributed round robin over the default parallelism.  Any larger scan
+    is returned unchanged and costs no shuffle, however many cores there are.
     """
     try:
         cores = spark.sparkContext.defaultParallelism
@@ -40,7 +45,7 @@ def spread_narrow_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without access to the underlying RDD (for example remote ones) keep the scan as it is.
         return df
-    return df if splits >= cores else df.repartition(cores)
+    return df if splits >= min(cores, NARROW_SCAN_SPLITS) else df.repartition(cores)
 
 
 def layer_path(root: str, layer: str, dataset: str | None = None) -> str:
