@@ -98,27 +98,34 @@ def write_gold(df: DataFrame, root: str, dataset: str, fmt: str = "parquet") ->
     return path
 
 
+def _load(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """A stored table; an empty one of ``schema`` when nothing was written there (a dataset without rows)."""
+    reader = spark.read.format(fmt)
+    if fmt == "parquet":
+        reader = reader.schema(schema)
+    try:
+        return reader.load(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _ordered(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in columns])
 
 
 def read_bronze(spark: SparkSession, root: str, dataset: str, layer: str = "bronze") -> DataFrame:
-    return spark.read.schema(BRONZE_SCHEMA).parquet(layer_path(root, layer, dataset))
+    return _load(spark, layer_path(root, layer, dataset), BRONZE_SCHEMA)
 
 
 def read_silver(spark: SparkSession, root: str, dataset: str, fmt: str = "parquet") -> DataFrame:
     """Silver in its declared column order (a partitioned read would move ``year`` last)."""
-    reader = spark.read.format(fmt)
-    if fmt == "parquet":
-        reader = reader.schema(SILVER_SCHEMA)
-    return _ordered(reader.load(layer_path(root, "silver", dataset)), SILVER_COLUMNS)
+    return _ordered(_load(spark, layer_path(root, "silver", dataset), SILVER_SCHEMA, fmt), SILVER_COLUMNS)
 
 
 def read_gold(spark: SparkSession, root: str, dataset: str, fmt: str = "parquet") -> DataFrame:
-    reader = spark.read.format(fmt)
-    if fmt == "parquet":
-        reader = reader.schema(GOLD_SCHEMA)
-    return _ordered(reader.load(layer_path(root, "gold", dataset)), GOLD_COLUMNS)
+    return _ordered(_load(spark, layer_path(root, "gold", dataset), GOLD_SCHEMA, fmt), GOLD_COLUMNS)
 
 
 def register_table(spark: SparkSession, name: str, path: str, partitioned: bool, fmt: str = "parquet") -> None:

@@ -79,3 +79,14 @@ def test_incremental_refresh_equals_full_rebuild(spark, sf0001):
             expected[(d.name, *r)] += 1
     got = rows_of(incremental.incremental_gold_refresh(spark, sf0001))
     assert got == expected
+
+
+def test_empty_input_gives_empty_readable_tables(spark, tmp_path):
+    from salesflow.datasets import SILVER_SCHEMA
+    root = str(tmp_path / "empty")
+    empty = spark.createDataFrame([], SILVER_SCHEMA + ", dataset string")
+    T.write_layer(empty, root, "silver", by_year=True)
+    assert spark.read.schema(SILVER_SCHEMA + ", dataset string").parquet(T.layer_path(root, "silver")).count() == 0
+    for d in DATASETS:
+        assert T.read_silver(spark, root, d.name).count() == 0
+        assert T.read_gold(spark, root, d.name).count() == 0
