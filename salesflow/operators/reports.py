@@ -201,3 +201,12 @@ def approx_distinct_grains_by_year(silver: DataFrame, rsd: float = 0.01) -> Data
     """Approximate distinct (source, product, uf) triples per year with a HyperLogLog++ sketch."""
     triple = F.struct("source", "product", "uf")
     return silver.groupBy("year").agg(F.approx_count_distinct(triple, rsd).alias("grains"))
+
+
+def diesel_type_share_by_state_year(gold_diesel: DataFrame) -> DataFrame:
+    """Each diesel type's share of a state's annual diesel volume (types with a volume only)."""
+    v = _nonnull(gold_diesel).groupBy("uf", "year", F.col("product").alias("type"), "unit").agg(
+        F.sum("volume").alias("volume"))
+    v = v.withColumn("state_total", F.sum("volume").over(Window.partitionBy("uf", "year")))
+    return v.select("uf", "year", "type", "unit", "volume", "state_total",
+                    F.when(F.col("state_total") != 0, F.col("volume") / F.col("state_total")).alias("share"))

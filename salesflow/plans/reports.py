@@ -42,6 +42,11 @@ def diesel_by_uf_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.diesel_by_uf_type(P.monthly(spark, data_dir, DIESEL.name))
 
 
+def diesel_type_share_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each diesel type's share of a state's annual diesel volume."""
+    return R.diesel_type_share_by_state_year(P.monthly(spark, data_dir, DIESEL.name))
+
+
 def sales_by_uf_product_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual sales volume per dataset, state, product and year."""
     return R.sales_by_uf_product_year(_gold(spark, data_dir))
@@ -343,3 +348,11 @@ DISTINCT_GRAINS_SQL = """
 SELECT dataset, year, count(*) AS grains
 FROM (SELECT DISTINCT dataset, year, uf, product, unit FROM gold WHERE volume IS NOT NULL) GROUP BY ALL
 """
+
+DIESEL_TYPE_SHARE_SQL = """
+WITH v AS (
+  SELECT uf, year, product AS type, unit, sum(volume) AS volume
+  FROM gold WHERE dataset = 'diesel' AND volume IS NOT NULL GROUP BY ALL
+), t AS (SELECT *, sum(volume) OVER (PARTITION BY uf, year) AS state_total FROM v)
+SELECT *, CASE WHEN state_total <> 0 THEN volume / state_total END AS share FROM t
+"""

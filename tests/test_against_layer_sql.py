@@ -44,6 +44,7 @@ CASES = [
     ("negative_volume_report", RQ.negative_volume_report, RQ.NEGATIVE_VOLUME_SQL),
     ("distinct_grains_per_year", RQ.distinct_grains_per_year, RQ.DISTINCT_GRAINS_SQL),
     ("sales_by_uf_product", RQ.sales_by_uf_product, RQ.SALES_BY_UF_PRODUCT_SQL),
+    ("diesel_type_share_by_state_year", RQ.diesel_type_share_by_state_year, RQ.DIESEL_TYPE_SHARE_SQL),
     ("national_monthly_series", RQ.national_monthly_series, RQ.NATIONAL_MONTHLY_SERIES_SQL),
     ("top_states_per_product_year", RQ.top_states_per_product_year, RQ.TOP_STATES_SQL),
     ("state_share_of_national", RQ.state_share_of_national, RQ.STATE_SHARE_SQL),
