@@ -292,3 +292,26 @@ WITH pairs AS (
 SELECT state, list_sort(list(DISTINCT region)) AS regions, count(*) AS rows
 FROM pairs GROUP BY state HAVING count(DISTINCT region) >= 2
 """
+
+# Best rotation offset per workbook sheet against the offset the repair carries.
+SHEET_OFFSET_SQL = f"""
+WITH fitted AS ({ROW_SHIFT_FITS_SQL}),
+offsets AS (SELECT * FROM range(13) AS t(c)),
+scores AS (
+  SELECT f.source, f.sheet_idx, o.c,
+    count(*) FILTER (WHERE list_contains(f.fits, CAST(((o.c + f.row_idx) % 13) + 1 AS INTEGER))) AS score
+  FROM fitted f, offsets o GROUP BY f.source, f.sheet_idx, o.c
+),
+best AS (
+  SELECT source, sheet_idx, CAST(first(c ORDER BY score DESC, c ASC) AS INTEGER) AS best_offset,
+    max(score) AS best_score
+  FROM scores GROUP BY source, sheet_idx
+),
+sizes AS (SELECT source, sheet_idx, count(*) AS rows FROM sheet_rows GROUP BY source, sheet_idx),
+oil AS (SELECT source, count(DISTINCT row_idx) AS n FROM sheet_rows WHERE sheet_idx = 0 GROUP BY source)
+SELECT b.source, b.sheet_idx, s.rows, b.best_offset, b.best_score,
+  CAST(CASE WHEN b.sheet_idx = 1 THEN coalesce(o.n, 0) % 13 ELSE 0 END AS INTEGER) AS carried,
+  b.best_offset = CAST(CASE WHEN b.sheet_idx = 1 THEN coalesce(o.n, 0) % 13 ELSE 0 END AS INTEGER) AS matches
+FROM best b JOIN sizes s ON s.source = b.source AND s.sheet_idx = b.sheet_idx
+  LEFT JOIN oil o ON o.source = b.source
+"""

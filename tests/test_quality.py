@@ -15,6 +15,7 @@ CASES = [
     ("detect_row_shift", QP.ROW_SHIFT_FITS_SQL),
     ("repair_check_by_source", QP.REPAIR_CHECK_SQL),
     ("state_name_variants", QP.STATE_NAME_VARIANTS_SQL),
+    ("infer_sheet_offset", QP.SHEET_OFFSET_SQL),
 ]
 
 
