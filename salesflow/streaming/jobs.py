@@ -17,6 +17,8 @@ from its checkpoint.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,7 +139,12 @@ def _national_partials(bronze: DataFrame) -> DataFrame:
 
 
 def publish_national(spark: SparkSession, root: str) -> None:
-    """Recompute the published totals from the partials (small) and replace the published table."""
+    """Recompute the totals from the partials (small) and publish them as a new version.
+
+    Each publication is a new ``version=<n>`` folder, written and committed
+    before readers can pick it, so a reader never sees a half-written or
+    missing table; :func:`read_national` reads the newest version.
+    """
     parts = []
     for name in ("national_sheet_rows", "national_workbooks"):
         try:
@@ -153,8 +160,15 @@ def publish_national(spark: SparkSession, root: str) -> None:
         return
     allp = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     totals = allp.groupBy(*NATIONAL_KEYS).agg(F.sum("volume").alias("volume"), F.count_distinct("uf").alias("states"))
-    version = f"{root}/national_published"
-    totals.write.mode("overwrite").parquet(version)
+    version = time.time_ns() // 1000
+    totals.write.parquet(f"{root}/national_published/version={version}")
+
+
+def read_national(spark: SparkSession, root: str) -> DataFrame:
+    """The newest published national totals."""
+    published = spark.read.parquet(f"{root}/national_published")
+    newest = published.agg(F.max("version")).first()[0]
+    return published.filter(F.col("version") == newest).drop("version").select(*NATIONAL_KEYS, "volume", "states")
 
 
 def national_from_sheet_rows(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,

@@ -54,7 +54,7 @@ def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stream-national")
     J.national_from_sheet_rows(spark, rows, root, f"{root}/_checkpoint/rows")
     J.national_from_workbooks(spark, files, root, f"{root}/_checkpoint/files")
-    return spark.read.parquet(f"{root}/national_published")
+    return J.read_national(spark, root)
 
 
 def stream_upsert_latest_release(spark: SparkSession, data_dir: str) -> DataFrame:

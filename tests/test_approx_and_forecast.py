@@ -72,7 +72,7 @@ def test_streamed_national_totals_equal_batch(spark, sf0001, tmp_path):
     J.national_from_sheet_rows(spark, J.sheet_rows_stream(spark, landing), root, f"{root}/c1", buckets=4)
     J.national_from_workbooks(spark, J.files_stream(spark, flanding), root, f"{root}/c2")
     got = Counter((r.dataset, r.product, r.unit, r.year_month, round(r.volume, 6), r.states)
-                  for r in spark.read.parquet(f"{root}/national_published").collect())
+                  for r in J.read_national(spark, root).collect())
     want = Counter((r.dataset, r.product, r.unit, r.year_month, round(r.volume, 6), r.states)
                    for r in RQ.national_monthly_series(spark, sf0001).collect())
     assert got == want
