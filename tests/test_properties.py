@@ -53,3 +53,23 @@ def test_unpivot_keeps_twelve_rows_and_the_volume(spark, silver_rows):
     assert got == total
     valid = [y for _, y in silver_rows if y is not None and 1000 <= y <= 9999]
     assert gold.filter(F.col("year_month").isNotNull()).count() == 12 * len(valid)
+
+
+number_text = st.text(alphabet="0123456789+-.eE ,\t\nxdfNaIny", max_size=12)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(texts=st.lists(number_text, min_size=50, max_size=200))
+def test_number_rule_equals_its_pattern(spark, texts):
+    """The cheap number check agrees with the decimal-number pattern it implements."""
+    import re
+
+    from salesflow.functions import NUMBER_PATTERN, parse_number
+
+    def by_pattern(t):
+        m = re.fullmatch(NUMBER_PATTERN.replace(r"\s", r"[ \t\n\x0b\f\r]"), t)
+        return float(m.group(1)) if m else None
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_number("t")).collect()]
+    assert got == [by_pattern(t) for t in texts]
