@@ -132,7 +132,7 @@ def approx_distinct_grains_by_year(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.monthly_series(_gold(spark, data_dir))
+    return S.series_from_rollup(_gold(spark, data_dir))
 
 
 def mom_change(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,3 +79,5 @@ def test_rollup_reports_equal_gold_reports(spark, odd_dir):
         assert multiset(op(P.monthly(spark, odd_dir)).collect(), 4) == multiset(op(gold).collect(), 4)
     assert multiset(S.rolling_12m_volume(S.monthly_series(P.monthly(spark, odd_dir))).collect(), 4) == \
         multiset(S.rolling_12m_volume(S.monthly_series(gold)).collect(), 4)
+    assert multiset(S.series_from_rollup(P.monthly(spark, odd_dir)).collect(), 4) == \
+        multiset(S.monthly_series(gold).collect(), 4)
