@@ -1,13 +1,14 @@
 """Find every window of a fixed width that occurs more than once in a corpus.
 
-A corpus has a window at nearly every position, far too many to exchange one by one.  So each window
-gets a key that depends on nothing but its content, chosen so that neighbouring windows mostly share
-it.  A *range* is a stretch of neighbouring windows with one key; equal passages fall into equal
-ranges except at their ends.  Three passes follow:
+A corpus has a window at nearly every position, far too many to exchange one by one.  So each window is
+anchored at a position inside it that depends on nothing but its content; neighbouring windows mostly
+share their anchor.  Windows meet in three passes, each taking up only what the one before left open:
 
-1. Ranges meet by key.  One that is alone there has no repeated window, and most ranges drop out.
-2. Ranges of one key whose whole text agrees are repeats of each other.
-3. Only ranges that share a key with a different text are opened, and their windows meet one by one.
+1. *Ranges*, all neighbouring windows of one anchor, meet by what stands at the anchor.  Ranges whose
+   whole text agrees repeat each other; a range that is alone drops out, and most are.
+2. Ranges that share an anchor but not their text are cut into *pieces* of a few windows, at fixed
+   distances from the anchor.  They meet by the text that all windows of a piece have in common.
+3. Pieces that share this and still differ are compared window by window, where they have met.
 
 Copies within a block of texts are settled where they are read, so a passage that very many documents
 share sends one row per block through each exchange and not one per document.
@@ -16,45 +17,59 @@ share sends one row per block through each exchange and not one per document.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from salesflow.llm.textblocks import Block, Rolling, blocks, mix
 from salesflow.storage import stage
 
-#: Takes a block; gives the items' rolling hash, the items' bounds by text, the starts of all windows,
-#: their keys, and flags of the windows that the thing they are keyed by stands at the very beginning
-#: of.  There a range ends: the next window may have the same key, but from another place.
-KeyedWindows = Callable[[Block], tuple[Rolling, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+#: Windows in a piece.
+PIECE = 8
 
-#: What is known of a range before it meets others: nothing; it repeats; it stands for several copies.
+#: What is known of a row before it meets others: nothing; it repeats; it stands for several copies.
 NEW, REPEATS, STANDS_FOR_COPIES = 0, 1, 2
 
+#: ``place`` holds the first window in its upper half and the number of windows in its lower one.
+ROWS = "key long, content long, doc long, place long, state byte"
 
-def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
-    """At i, the least of values[i:i + width]; short at the end by width - 1."""
-    have, out = 1, values
+
+class Anchored(NamedTuple):
+    """The windows of a block: ``starts``, their ``anchors`` and what stands there (``keys``)."""
+
+    items: Rolling
+    bounds: np.ndarray
+    starts: np.ndarray
+    anchors: np.ndarray
+    keys: np.ndarray
+
+
+def leftmost_min(values: np.ndarray, width: int) -> np.ndarray:
+    """At i, the position of the first least value in values[i:i + width]; short at the end by width - 1."""
+    have, at = 1, np.arange(len(values))
     while have < width:
         step = min(have, width - have)
-        out = np.minimum(out[:-step], out[step:]) if len(out) > step else out[:0]
+        if len(values) <= step:
+            return at[:0]
+        left = values[:-step] <= values[step:]
+        values, at = np.where(left, values[:-step], values[step:]), np.where(left, at[:-step], at[step:])
         have += step
-    return out
+    return at
 
 
-def _settle_copies(first: np.ndarray, second: np.ndarray, doc: np.ndarray, start: np.ndarray,
-                   every: bool) -> np.ndarray:
-    """States of the ranges or windows of one block, those equal in both hashes being copies.
+def _settle_copies(key: np.ndarray, content: np.ndarray, doc: np.ndarray, start: np.ndarray, every: bool) -> np.ndarray:
+    """States of the rows of one block, those equal in key and content being copies.
 
     The earliest copy goes on for the others.  The same place met twice (a repeated row) is no copy.
     """
-    both = mix(first + mix(second))
+    both = mix(key + mix(content))
     order = np.argsort(both)
     same = both[order][1:] == both[order][:-1]
-    state = np.zeros(len(both), np.int8)
-    member = np.zeros(len(both), bool)
+    state, member = np.zeros(len(both), np.int8), np.zeros(len(both), bool)
     member[order[1:][same]] = True
     member[order[:-1][same]] = True
     at = np.flatnonzero(member)
@@ -79,91 +94,123 @@ def _joined(doc: np.ndarray, start: np.ndarray, n: np.ndarray) -> tuple[np.ndarr
     return doc[head], start[head], np.maximum.reduceat(end, head) - start[head]
 
 
-def _rows(first: np.ndarray, second: np.ndarray, doc: np.ndarray, start: np.ndarray, n: np.ndarray,
-          every: bool) -> pa.RecordBatch:
-    state = _settle_copies(first, second, doc, start, every)
-    known, going = state == REPEATS, state != REPEATS
+def _rows(key: np.ndarray, content: np.ndarray, doc: np.ndarray, start: np.ndarray, n: np.ndarray, every: bool,
+          windows: Callable[[np.ndarray], pa.Array] | None = None) -> pa.RecordBatch:
+    state = _settle_copies(key, content, doc, start, every)
+    # A later copy is needed no more, except that its document has to lose it.
+    going, known = np.flatnonzero(state != REPEATS), state == REPEATS
     k_doc, k_start, k_n = _joined(doc[known], start[known], n[known])
     lone = mix(k_doc.astype(np.uint64) + mix(k_start.astype(np.uint64)))  # meets nothing, spreads evenly
     both = lambda a, b: np.concatenate([a[going], b])
     columns = {
-        "key": both(first, lone).view(np.int64), "content": both(second, lone).view(np.int64),
-        "doc": both(doc, k_doc), "start": both(start, k_start), "n": both(n, k_n),
-        "state": np.concatenate([state[going], np.full(len(k_doc), REPEATS, np.int8)]),
+        "key": both(key, lone).view(np.int64), "content": both(content, lone).view(np.int64), "doc": both(doc, k_doc),
+        "place": both(start << 32 | n, k_start << 32 | k_n),
+        "state": both(state, np.full(len(k_doc), REPEATS, np.int8)),
     }
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns.values()], list(columns))
+    arrays = {name: pa.array(x) for name, x in columns.items()}
+    if windows:
+        arrays["windows"] = pa.concat_arrays([windows(going), pa.nulls(len(k_doc), pa.list_(pa.int64()))])
+    return pa.RecordBatch.from_arrays(list(arrays.values()), list(arrays))
 
 
-ROWS = "key long, content long, doc long, start long, n long, state byte"
-
-
-def _ranges(keyed: KeyedWindows, width: int, every: bool):
+def _ranges(anchored: Callable[[Block], Anchored | None], width: int, every: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for block in blocks(batch.column(1)):
-                items, bounds, at, keys, last = keyed(block)
-                if not len(at):
+                if (found := anchored(block)) is None:
                     continue
-                text = np.searchsorted(bounds, at, "right") - 1
-                head = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (at[1:] != at[:-1] + 1)
-                                                | (text[1:] != text[:-1]) | last[:-1]))
-                n = np.diff(np.append(head, len(at)))
-                lo, text = at[head], text[head]
-                yield _rows(keys[head], items.of(lo, lo + n - 1 + width), ids[block.first_row + text],
-                            lo - bounds[text], n, every)
+                head = np.flatnonzero(np.append(True, found.anchors[1:] != found.anchors[:-1]))
+                n, lo = np.diff(np.append(head, len(found.starts))), found.starts[head]
+                text = np.searchsorted(found.bounds, lo, "right") - 1
+                yield _rows(found.keys[head], found.items.of(lo, lo + n - 1 + width), ids[block.first_row + text],
+                            lo - found.bounds[text], n, every)
     return run
 
 
-def _windows(keyed: KeyedWindows, width: int, every: bool):
+def _pieces(anchored: Callable[[Block], Anchored | None], width: int, every: bool):
+    size = min(PIECE, width)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            starts, counts = batch.column(2), batch.column(3)
             for block in blocks(batch.column(1)):
-                items, bounds, at, keys, _ = keyed(block)
-                rows = slice(block.first_row, block.first_row + block.n_texts)
-                lists = starts[rows]
-                per_text = np.diff(lists.offsets.to_numpy()) if len(lists) else np.zeros(0, np.int64)
-                lo = lists.flatten().to_numpy() + np.repeat(bounds[:-1], per_text)
-                n = counts[rows].flatten().to_numpy()
-                if not len(lo):
+                if (found := anchored(block)) is None:
                     continue
-                order = np.repeat(np.cumsum(n) - n, n)
-                each = np.repeat(lo, n) + np.arange(n.sum()) - order
-                text = np.repeat(np.repeat(np.arange(block.n_texts), per_text), n)
-                yield _rows(keys[np.searchsorted(at, each)], items.of(each, each + width),
-                            ids[block.first_row + text], each - bounds[text], np.ones(len(each), np.int64), every)
+                places = batch.column(2).slice(block.first_row, block.n_texts)
+                per_text = np.diff(places.offsets.to_numpy())
+                places = places.flatten().to_numpy()
+                lo, n = (places >> 32) + np.repeat(found.bounds[:-1], per_text), places & 0xFFFFFFFF
+                each = np.repeat(lo, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                each = np.unique(each)  # of repeated rows
+                if not len(each):
+                    continue
+                anchor = found.anchors[np.searchsorted(found.starts, each)]
+                piece = (anchor - each) // size
+                head = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (piece[1:] != piece[:-1])))
+                lo, n = each[head], np.diff(np.append(head, len(each)))
+                last = anchor[head] - piece[head] * size  # where the last window of a whole piece starts
+                text = np.searchsorted(found.bounds, lo, "right") - 1
+                windows = found.items.of(each, each + width).view(np.int64)
+
+                def windows_of(rows: np.ndarray, head=head, n=n, windows=windows) -> pa.Array:
+                    offsets = np.append(0, np.cumsum(n[rows]))
+                    at = np.repeat(head[rows] - offsets[:-1], n[rows]) + np.arange(offsets[-1])
+                    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(windows[at]))
+
+                yield _rows(found.items.of(last, last - size + 1 + width), found.items.of(lo, lo + n - 1 + width),
+                            ids[block.first_row + text], lo - found.bounds[text], n, every, windows_of)
     return run
 
 
-def _meet(rows: DataFrame, every: bool) -> DataFrame:
-    """Mark the rows that are repeated (``repeats``) and those whose key has other content (``open``)."""
-    same = Window.partitionBy("key", "content").orderBy("doc", "start")
-    whole = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    place = F.struct("doc", "start")
-    other = F.first(place).over(same) != place
+def _elsewhere(every: bool) -> Column:
+    """Is there an equal row at an earlier place (or at any other)?"""
+    same = Window.partitionBy("key", "content").orderBy("doc", "place")
+    start = F.struct("doc", F.shiftright("place", 32))
+    other = F.first(start).over(same) != start
     if every:
-        other = other | (F.last(place).over(whole) != place) | (F.col("state") == STANDS_FOR_COPIES)
+        whole = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        other = other | (F.last(start).over(whole) != start)
+    return other
+
+
+def _meet(rows: DataFrame, every: bool) -> DataFrame:
+    """Keep the rows that are repeated (``repeats``) or share their key with other content (``open``)."""
     by_key = Window.partitionBy("key")
-    return (rows.withColumn("repeats", other | (F.col("state") == REPEATS))
-            .withColumn("open", F.min("content").over(by_key) != F.max("content").over(by_key)))
+    return (rows.withColumn("repeats", _elsewhere(every) | (F.col("state") != NEW))
+            .withColumn("open", F.min("content").over(by_key) != F.max("content").over(by_key))
+            .where("repeats OR open"))
+
+
+def with_long_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` itself where that is so: a renamed column would keep later joins from sharing an exchange."""
+    return docs if docs.schema["doc_id"].dataType == LongType() else docs.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
-def repeated_windows(docs: DataFrame, keyed: KeyedWindows, width: int, every: bool) -> DataFrame:
-    """Stretches of repeated windows by document: ``doc``, ``starts`` and ``counts`` (arrays).
+def repeated_windows(docs: DataFrame, anchored: Callable[[Block], Anchored | None], width: int, every: bool) -> DataFrame:
+    """``docs`` (long ``doc_id``, ``text``, ``rest``) with ``places``: its stretches of repeated windows, null if none.
 
-    ``docs`` has a long ``doc_id`` and a ``text``.  With ``every``, all occurrences of a repeated
-    window count; without, only those after the first by (doc_id, start).  Rows without an id are not
-    searched.  Rows that share an id are taken as copies of one row and don't repeat each other.
+    With ``every``, all occurrences of a repeated window count; without, only those after the first by
+    (doc_id, start).  Rows without an id are not searched.  Rows that share an id are taken as copies of
+    one row and don't repeat each other.
     """
-    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    ranges = _meet(docs.mapInArrow(_ranges(keyed, width, every), ROWS), every)
-    found = stage(ranges.where("repeats OR open").select("doc", "start", "n", "repeats", "open"), "ranges")
-    # A later copy of a range is settled; the first one still stands for its text in the last pass.
-    opened = (found.where("open AND NOT repeats" if not every else "open")
-              .groupBy("doc").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts")))
-    inside = docs.join(opened, docs["doc_id"] == opened["doc"]).select("doc_id", "text", "starts", "counts")
-    windows = _meet(inside.mapInArrow(_windows(keyed, width, every), ROWS), every).where("repeats")
-    return (found.where("repeats").select("doc", "start", "n").union(windows.select("doc", "start", "n"))
-            .groupBy("doc").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts")))
+    named = docs.where("doc_id IS NOT NULL")
+    # The first of equal rows still stands for its text in later passes, and so do all with ``every``.
+    needed = F.col("open") if every else F.col("open") & ~F.col("repeats")
+    ranges = stage(_meet(named.select("doc_id", "text").mapInArrow(_ranges(anchored, width, every), ROWS), every)
+                   .select("doc", "place", "repeats", needed.alias("open")), "ranges")
+    gather = lambda rows: rows.groupBy("doc").agg(F.collect_list("place").alias("places"))
+
+    # This join takes all columns so that it shares the exchange of the texts with the last one.
+    inside = (named.join(gather(ranges.where("open")), F.col("doc_id") == F.col("doc"))
+              .select("doc_id", "text", "places", "rest"))
+    pieces = _meet(inside.mapInArrow(_pieces(anchored, width, every), f"{ROWS}, windows array<long>"), every)
+    one_by_one = F.transform("windows", lambda content, i: F.struct(
+        content.alias("content"), (F.shiftleft(F.shiftright("place", 32) + i, 32) + 1).alias("place")))
+    whole = F.array(F.struct("content", "place"))
+    windows = (pieces.select("key", "doc", "repeats", F.explode(F.when(needed & F.col("windows").isNotNull(), one_by_one).otherwise(whole)).alias("w"))
+               .select("key", "doc", "repeats", "w.content", "w.place")
+               .withColumn("repeats", F.col("repeats") | _elsewhere(every)))
+    found = gather(ranges.where("repeats").select("doc", "place").union(windows.where("repeats").select("doc", "place")))
+    return (named.join(found, F.col("doc_id") == F.col("doc"), "left").select("doc_id", "text", "places", "rest")
+            .union(docs.where("doc_id IS NULL").select("doc_id", "text", F.lit(None).cast("array<long>"), "rest")))

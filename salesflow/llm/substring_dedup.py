@@ -7,8 +7,8 @@ without exchanging a table of names.  A name depends only on the symbols beside
 rounds, whether a symbol begins at a word is decided by the seven words on either side.  Equal passages
 therefore have equal symbols except near their ends.
 
-Every window of ``width`` words is keyed by the least of the symbol borders in its interior, together
-with the words that decided them.  Shared keys reveal repeats; the text of what shares a key verifies
+Every window of ``width`` words is anchored at one of the symbol borders in its interior, the least by
+hash of the words that decided it.  Shared symbol borders reveal repeats, and the text around them verifies
 them (see ``repeats``).
 """
 
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm.repeats import repeated_windows, sliding_min
+from salesflow.llm.repeats import Anchored, leftmost_min, repeated_windows, with_long_ids
 from salesflow.llm.textblocks import SPACE_SEPARATED, Block, Rolling, blocks, covered, mix
 
 ROUNDS = 3
@@ -59,24 +59,25 @@ def symbol_starts(words: np.ndarray, bounds: np.ndarray, rounds: int = ROUNDS) -
     return starts
 
 
-def _keyed_by_symbols(width: int):
+def _anchored_at_symbols(width: int):
     reach = min(REACH, (width - 1) // 2)
 
-    def keyed(block: Block):
+    def anchored(block: Block) -> Anchored | None:
         block.find_words(SPACE_SEPARATED)
+        starts = block.window_starts(width)
+        if not len(starts):
+            return None
         words = block.word_hashes()
-        items, at = Rolling(words, "words"), block.window_starts(width)
-        if not len(at):
-            return items, block.word_bounds, at, np.zeros(0, np.uint64), np.zeros(0, bool)
-        values = np.full(len(words), NO_BORDER)
+        items, values = Rolling(words, "words"), np.full(len(words), NO_BORDER)
         border = symbol_starts(words, block.word_bounds)
         border = border[(border >= reach) & (border + reach <= len(words))]
         values[border] = items.of(border - reach, border + reach)
-        keys = sliding_min(values, width - 2 * reach + 1)[at + reach]
-        bare = keys == NO_BORDER  # one run from end to end: such a window is its own key
-        keys[bare] = items.of(at[bare], at[bare] + width)
-        return items, block.word_bounds, at, keys, bare | (values[at + reach] == keys)
-    return keyed
+        anchors = leftmost_min(values, width - 2 * reach + 1)[starts + reach]
+        keys = values[anchors]
+        bare = keys == NO_BORDER  # one run from end to end: such a window is anchored at its own start
+        anchors[bare], keys[bare] = starts[bare], items.of(starts[bare], starts[bare] + width)
+        return Anchored(items, block.word_bounds, starts, anchors, keys)
+    return anchored
 
 
 def _cut(width: int):
@@ -88,12 +89,12 @@ def _cut(width: int):
                 n_words = np.diff(block.word_bounds)
                 removed = np.zeros(block.n_texts, np.int64)
                 kept = batch.column(1)[rows].to_pylist()
-                lists = zip(batch.column(2)[rows], batch.column(3)[rows])
-                for i, (starts, counts) in enumerate(lists):
-                    if not starts.is_valid:
+                for i, places in enumerate(batch.column(2)[rows]):
+                    if not places.is_valid:
                         continue
                     first, n = block.word_bounds[i], int(n_words[i])
-                    gone = covered(starts.values.to_numpy(), counts.values.to_numpy() - 1 + width, n)
+                    places = places.values.to_numpy()
+                    gone = covered(places >> 32, (places & 0xFFFFFFFF) - 1 + width, n)
                     removed[i] = gone.sum()
                     # A removed run takes the white space behind it along, so kept words stay apart.
                     edge = np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8))
@@ -102,9 +103,8 @@ def _cut(width: int):
                     edges = [block.bounds[i], *cuts, block.bounds[i + 1]]
                     kept[i] = b"".join(block.data[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2])).decode()
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[rows], pa.array(kept, pa.string()), pa.array(n_words), pa.array(removed),
-                     *(batch.column(i)[rows] for i in range(4, batch.num_columns))],
-                    ["__doc", "text", "n_words", "n_removed", *batch.schema.names[4:]])
+                    [pa.array(kept, pa.string()), batch.column(3)[rows], pa.array(n_words), pa.array(removed)],
+                    ["text", "rest", "n_words", "n_removed"])
     return run
 
 
@@ -117,17 +117,13 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
     an id stay whole; rows that share an id are taken as copies of one row, which don't repeat each
     other.  An empty table gives an empty table.
     """
-    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_words", "n_removed")]
-    found = repeated_windows(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"),
-                             _keyed_by_symbols(width), width, every=True)
-    rest = F.struct("doc_id", *others).alias("__rest")
-    joined = (docs.select(F.col("doc_id").cast("long").alias("__doc"), "text", rest)
-              .join(found, F.col("__doc") == found["doc"], "left")
-              .select("__doc", "text", "starts", "counts", "__rest"))
-    kind = joined.schema["__rest"].dataType.simpleString()
-    cut = joined.mapInArrow(_cut(width), f"__doc long, text string, n_words long, n_removed long, __rest {kind}")
-    return cut.select(*(c if c == "text" else F.col("__rest")[c].alias(c) for c in docs.columns
-                        if c not in ("n_words", "n_removed")), "n_words", "n_removed")
+    added = ("n_words", "n_removed")
+    others = [c for c in docs.columns if c != "text" and c not in added]
+    slim = with_long_ids(docs.withColumn("rest", F.struct(*others))).select("doc_id", "text", "rest")
+    found = repeated_windows(slim, _anchored_at_symbols(width), width, every=True)
+    rest = slim.schema["rest"].dataType.simpleString()
+    cut = found.mapInArrow(_cut(width), f"text string, rest {rest}, n_words long, n_removed long")
+    return cut.select(*(c if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns if c not in added), *added)
 
 
 def repeated_passages_by_document(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,10 @@ Two documents share a passage of at least ``width`` bytes exactly where two suff
 first ``width`` bytes, so suffixes need ordering only to that depth.  The sort goes digit by digit, the
 most significant first, and a suffix leaves it as soon as nothing else has its digits:
 
-* the first digit of a suffix is the least (by hash) of the 32-byte strings in its first ``width`` bytes.
+* the first digit of a suffix is the least (by hash) of the 24-byte strings in its first ``width`` bytes.
   Neighbouring suffixes mostly share it, so a whole range of them is dealt out as one row;
-* the second digit is the text of the range; ranges that agree in both are settled together;
-* only suffixes of ranges that still disagree are ordered one by one, by all their ``width`` bytes.
+* the second digit is most of the ``width`` bytes, dealt out for a few neighbouring suffixes at a time;
+* only suffixes that still have company are ordered one by one, by all their ``width`` bytes.
 
 Groups that are equal at full depth are the repeated strings.
 """
@@ -21,41 +21,40 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm.repeats import repeated_windows, sliding_min
+from salesflow.llm.repeats import Anchored, leftmost_min, repeated_windows, with_long_ids
 from salesflow.llm.textblocks import Block, window_starts
 
-DIGIT_BYTES = 32
+DIGIT_BYTES = 24
 
 
 def _first_digits(width: int):
     digit = min(DIGIT_BYTES, width)
 
-    def keyed(block: Block):
-        items = block.byte_hashes()
-        at = window_starts(block.bounds, width)
-        if not len(at):
-            return items, block.bounds, at, np.zeros(0, np.uint64), np.zeros(0, bool)
-        begin = np.arange(len(block.data) - digit + 1)
+    def anchored(block: Block) -> Anchored | None:
+        starts = window_starts(block.bounds, width)
+        if not len(starts):
+            return None
+        items, begin = block.byte_hashes(), np.arange(len(block.data) - digit + 1)
         strings = items.of(begin, begin + digit)
-        least = sliding_min(strings, width - digit + 1)[at]
-        return items, block.bounds, at, least, strings[at] == least
-    return keyed
+        anchors = leftmost_min(strings, width - digit + 1)[starts]
+        return Anchored(items, block.bounds, starts, anchors, strings[anchors])
+    return anchored
 
 
 def _cut(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, kept, sizes, spans = batch.column(0), [], [], []
-            for text, starts, counts in zip(*(batch.column(i) for i in (1, 2, 3))):
+            for text, places in zip(batch.column(1), batch.column(2)):
                 data = (text.as_py() or "").encode()
                 sizes.append(len(data))
-                if not starts.is_valid:
+                if not places.is_valid:
                     kept.append(data)
                     spans.append([])
                     continue
-                lo, n = starts.values.to_numpy(), counts.values.to_numpy()
-                order = np.argsort(lo)
-                lo, hi = lo[order], np.maximum.accumulate((lo + n - 1 + width)[order])
+                places = np.sort(places.values.to_numpy())
+                lo = places >> 32
+                hi = np.maximum.accumulate(lo + (places & 0xFFFFFFFF) - 1 + width)
                 head = np.flatnonzero(np.append(True, lo[1:] > hi[:-1]))
                 lo, hi = lo[head], np.append(hi[head[1:] - 1], hi[-1])
                 edges = [0, *np.stack([lo, hi], 1).ravel().tolist(), len(data)]
@@ -77,11 +76,10 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100) -> DataFrame:
     columns are ignored.  A null text is empty.  Rows without an id stay whole; rows that share an id
     are taken as copies of one row and get the same result.  An empty table gives an empty table.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = with_long_ids(docs).select("doc_id", "text", F.lit(True).alias("rest"))
     found = repeated_windows(docs, _first_digits(width), width, every=False)
-    return (docs.join(found, docs["doc_id"] == found["doc"], "left")
-            .select("doc_id", "text", "starts", "counts")
-            .mapInArrow(_cut(width), "doc_id long, n_bytes long, kept binary, removed array<struct<start:long,end:long>>"))
+    return found.mapInArrow(
+        _cut(width), "doc_id long, n_bytes long, kept binary, removed array<struct<start:long,end:long>>")
 
 
 def repeated_bytes_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
