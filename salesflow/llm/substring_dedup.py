@@ -117,6 +117,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
     an id stay whole; rows that share an id are taken as copies of one row, which don't repeat each
     other.  An empty table gives an empty table.
     """
+    if width < 3:
+        raise ValueError("a passage has three words or more")
     added = ("n_words", "n_removed")
     others = [c for c in docs.columns if c != "text" and c not in added]
     slim = with_long_ids(docs.withColumn("rest", F.struct(*others))).select("doc_id", "text", "rest")
