@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 UNIT_SUFFIX_WIDTH = 5  # ' (' + two unit characters + ')'
 
 # A label with at least one character before a ' (xx)' unit suffix.
-WELL_FORMED_LABEL = r"(?s)^.+ \(..\)$"
+WELL_FORMED_LABEL = r"(?s)^.+ \(..\)\z"
 
 
 def _col(c: str | Column) -> Column:

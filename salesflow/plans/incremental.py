@@ -3,12 +3,11 @@
 Each run compares the workbooks that have landed (decoded sheet rows and
 workbook files) with the ones already loaded, and for the new ones only:
 
-1. builds their bronze rows (exact, since a workbook arrives whole) and appends
-   their silver rows to the year-partitioned silver tables;
+1. builds their bronze rows (exact, since a workbook arrives whole) and writes
+   their silver rows to a folder with the number of the run;
 2. recomputes gold for the years those rows carry, from the stored silver of
-   those years (a semi-join on year, so only those partitions are read), and
-   replaces just those gold partitions;
-3. records the workbooks as loaded.
+   those years, and replaces just those gold partitions;
+3. records the workbooks as loaded, which makes the run count.
 
 A run with nothing new changes nothing.  After the last arrival the gold
 tables equal a full rebuild, apart from ``created_at``, which is per run.
@@ -18,12 +17,12 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.datasets import DATASETS, GOLD_COLUMNS, SILVER_COLUMNS
+from salesflow.datasets import DATASETS, GOLD_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
 from salesflow.operators.conform import to_silver
-from salesflow.operators.keys import join_null_safe
 from salesflow.operators.reshape import to_gold
 from salesflow.plans import pipeline as P
 from salesflow.sources import tables as T
@@ -31,17 +30,24 @@ from salesflow.storage import new_run_dir
 
 
 def _loaded(spark: SparkSession, root: str) -> DataFrame:
+    """Workbooks of finished runs, with the number of the run that loaded each."""
     try:
-        return spark.read.parquet(f"{root}/loaded_sources")
-    except Exception as exc:
+        return spark.read.schema("source string, load int").parquet(f"{root}/loaded_sources")
+    except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], "source string")
+            return spark.createDataFrame([], "source string, load int")
         raise
 
 
 def refresh_gold(spark: SparkSession, landed_rows: DataFrame, landed_files: DataFrame, root: str) -> int:
-    """One incremental run over everything landed so far; returns the number of new workbooks."""
-    loaded = _loaded(spark, root)
+    """One incremental run over everything landed so far; returns the number of new workbooks.
+
+    A run that was stopped anywhere is made good by the next one, which has its number and overwrites
+    what it left.
+    """
+    recorded = _loaded(spark, root)
+    load = (recorded.agg(F.max("load")).first()[0] or 0) + 1
+    loaded = recorded.select("source")
     new_rows = landed_rows.join(loaded, "source", "left_anti")
     new_files = landed_files.join(loaded.withColumnRenamed("source", "path"), "path", "left_anti")
     new_sources = (new_rows.select("source").distinct()
@@ -50,15 +56,19 @@ def refresh_gold(spark: SparkSession, landed_rows: DataFrame, landed_files: Data
     if new_count == 0:
         return 0
     bronze = P.bronze_from_sheet_rows(new_rows).unionByName(P.bronze_from_workbooks(new_files))
+    columns = [F.col(f"`{c}`") for c in SILVER_COLUMNS]
     for d in DATASETS:
-        silver = to_silver(P.bronze_of(bronze, d.sheet_idx)).select(*[F.col(f"`{c}`") for c in SILVER_COLUMNS])
         silver_path = T.layer_path(root, "silver", d.name)
-        silver.write.mode("append").partitionBy("year").parquet(silver_path)
-        touched = silver.select("year").distinct()
-        stored = T.read_silver(spark, root, d.name)
-        years = join_null_safe(stored, touched, ["year"], "left_semi")
-        T.replace_partitions(to_gold(years).select(*GOLD_COLUMNS), T.layer_path(root, "gold", d.name))
-    new_sources.write.mode("append").parquet(f"{root}/loaded_sources")
+        silver = to_silver(P.bronze_of(bronze, d.sheet_idx)).select(*columns)
+        silver.write.mode("overwrite").partitionBy("year").parquet(f"{silver_path}/load={load}")
+        stored = spark.read.schema(f"{SILVER_SCHEMA}, load int").parquet(silver_path)
+        # Years are few; as literals they let the scan skip all other partitions.
+        years = [r[0] for r in stored.filter(F.col("load") == load).select("year").distinct().collect()]
+        touched = F.col("year").isin([y for y in years if y is not None])
+        touched = touched | F.col("year").isNull() if None in years else touched
+        T.replace_partitions(to_gold(stored.filter(touched & (F.col("load") <= load)).select(*columns)).select(*GOLD_COLUMNS),
+                             T.layer_path(root, "gold", d.name))
+    new_sources.write.mode("overwrite").parquet(f"{root}/loaded_sources/load={load}")
     return new_count
 
 

@@ -15,7 +15,7 @@ from salesflow.operators.conform import cast_bronze, to_silver
 from salesflow.operators.repair import repair_measures, repair_sheet_rows, shift_for
 from salesflow.operators.reports import monthly_rollup
 from salesflow.operators.reshape import to_gold
-from salesflow.sources.tables import read_input, spread_narrow_scan
+from salesflow.sources.tables import read_input
 from salesflow.sources.workbooks import decode_workbooks
 
 BRONZE_ORDER = POSITION + RAW_CELLS
@@ -30,8 +30,8 @@ def dataset_of(sheet_idx: str | Column = "sheet_idx") -> Column:
 # ---------------------------------------------------------------- inputs
 
 def sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded sheet rows; the parsing-heavy input, so a single-split file is spread over the cores."""
-    return spread_narrow_scan(spark, read_input(spark, data_dir, "sheet_rows"))
+    """Decoded sheet rows."""
+    return read_input(spark, data_dir, "sheet_rows")
 
 
 def report_files(spark: SparkSession, data_dir: str) -> DataFrame:

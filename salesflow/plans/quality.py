@@ -126,8 +126,8 @@ def cast_failure_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_redelivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per workbook sheet position; re-delivered copies collapse map-side before the shuffle."""
-    return P.sheet_rows(spark, data_dir).dropDuplicates(["source", "sheet", "row_idx"])
+    """One row per workbook sheet position; re-delivered copies are equal in every column."""
+    return P.sheet_rows(spark, data_dir).distinct()
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB, over the input tables)

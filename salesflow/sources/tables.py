@@ -13,6 +13,7 @@ line with the data instead of with the number of upstream tasks.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,28 +27,6 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-# A scan with fewer splits than this is small (a few row groups) and cheap to redistribute.
-NARROW_SCAN_SPLITS = 8
-
-
-def spread_narrow_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a scan that yields only a handful of splits over the session's cores.
-
-    A table written as one file with one row group is read by a single task,
-    which then does all the parsing alone.  Such a scan (fewer than
-    :data:`NARROW_SCAN_SPLITS` splits, so at most a few row groups) is
-    redistributed round robin over the default parallelism.  Any larger scan
-    is returned unchanged and costs no shuffle, however many cores there are.
-    """
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the underlying RDD (for example remote ones) keep the scan as it is.
-        return df
-    return df if splits >= min(cores, NARROW_SCAN_SPLITS) else df.repartition(cores)
-
-
 def layer_path(root: str, layer: str, dataset: str | None = None) -> str:
     """Folder of one dataset's table in a layer, or of the whole layer when ``dataset`` is None."""
     base = f"{root.rstrip('/')}/{layer}"
@@ -98,15 +77,24 @@ def write_gold(df: DataFrame, root: str, dataset: str, fmt: str = "parquet") ->
     return path
 
 
+def _layer_was_written(spark: SparkSession, path: str) -> bool:
+    """Has one job written the whole layer that the dataset folder ``path`` belongs to?"""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rpartition('/')[0]}/_SUCCESS")
+    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
+
+
 def _load(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
-    """A stored table; an empty one of ``schema`` when nothing was written there (a dataset without rows)."""
+    """A stored table; raises if it was never written.
+
+    A layer written as a whole has no folder for a dataset without rows; that one reads as empty.
+    """
     reader = spark.read.format(fmt)
     if fmt == "parquet":
         reader = reader.schema(schema)
     try:
         return reader.load(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) or not _layer_was_written(spark, path):
             raise
         return spark.createDataFrame([], schema)
 
@@ -131,8 +119,11 @@ def read_gold(spark: SparkSession, root: str, dataset: str, fmt: str = "parquet"
 def register_table(spark: SparkSession, name: str, path: str, partitioned: bool, fmt: str = "parquet") -> None:
     """Make a stored table queryable by ``name``; existing year partitions become visible.
 
-    Registering again replaces the definition and leaves the data alone.
+    Registering again replaces the definition and leaves the data alone.  A managed table of that name is
+    not touched, since dropping it would delete its data.
     """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table")
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
     spark.catalog.createTable(name, path=path, source=fmt)
     if partitioned:

@@ -14,6 +14,8 @@ files.
 
 from __future__ import annotations
 
+import contextlib
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.datasets import DIESEL, OIL, RAW_CELLS
-from salesflow.sources.xlsx import (UnreadableWorkbook, is_legacy_xls, iter_cache_records, iter_sheet_rows,
+from salesflow.sources.xlsx import (DAMAGES, NoFuelData, UnreadableWorkbook, is_legacy_xls, iter_cache_records, iter_sheet_rows,
                                    legacy_sheet_rows, open_workbook)
 
 CHUNK_ROWS = 20_000
@@ -56,55 +58,51 @@ def _frame(rows: list[list]) -> pd.DataFrame:
     return frame
 
 
-def decode_file(path: str, content: bytes) -> Iterator[list]:
-    """Decoded rows of one workbook file; nothing for a file that cannot be opened.
+def decode_file(path: str, content: bytes) -> list[list]:
+    """All decoded rows of one workbook file; raises :class:`UnreadableWorkbook` if any part is damaged.
 
-    Sheet rows carry ``offset``, the number of rows extracted from the fuel
-    sheets before theirs in this file (the oil sheet is extracted first, whatever
-    the tab order), which is what the rotation counter has reached.
+    A file counts whole or not at all, so its rows (a worksheet holds about a million at most) are
+    gathered before any is passed on.  Sheet rows carry ``offset``, the number of rows extracted from the
+    fuel sheets before theirs in this file (the oil sheet is extracted first, whatever the tab order),
+    which is what the rotation counter has reached.
     """
     if is_legacy_xls(content):
-        yield from _decode_legacy(path, content)
-        return
-    try:
-        book = open_workbook(content)
-    except UnreadableWorkbook:
-        return
-    offset = 0
-    for dataset in _FUEL_SHEETS:
-        if book.sheet_part(dataset.sheet) is None:
-            continue
-        n = 0
-        for n, cells in enumerate(iter_sheet_rows(book, dataset.sheet), start=1):
-            yield [path, "sheet", dataset.sheet, dataset.sheet_idx, n - 1, offset, *cells]
-        offset += n
-    for dataset, index in zip(_FUEL_SHEETS, range(len(book.caches))):
-        for i, values in enumerate(iter_cache_records(book, index)):
-            yield [path, "cache", None, dataset.sheet_idx, i, 0, *values]
-
-
-def _decode_legacy(path: str, content: bytes) -> Iterator[list]:
-    """Sheet rows of a legacy .xls workbook, when it can be read; nothing otherwise."""
-    offset = 0
-    for dataset in _FUEL_SHEETS:
+        oil = legacy_sheet_rows(content, OIL.sheet)
         try:
-            rows = legacy_sheet_rows(content, dataset.sheet)
+            diesel = legacy_sheet_rows(content, DIESEL.sheet)
         except UnreadableWorkbook:
-            continue
-        for i, cells in enumerate(rows):
-            yield [path, "sheet", dataset.sheet, dataset.sheet_idx, i, offset, *cells]
-        offset += len(rows)
+            diesel = []
+        return [[path, "sheet", d.sheet, d.sheet_idx, i, offset, *cells]
+                for d, rows, offset in ((OIL, oil, 0), (DIESEL, diesel, len(oil))) for i, cells in enumerate(rows)]
+    book = open_workbook(content)
+    if book.damage:
+        raise UnreadableWorkbook(book.damage)
+    if book.sheet_part(OIL.sheet) is None and not book.caches:
+        raise NoFuelData(f"no {OIL.sheet} sheet and no pivot caches")
+    out: list[list] = []
+    try:
+        for dataset in _FUEL_SHEETS:
+            offset = len(out)
+            if book.sheet_part(dataset.sheet) is not None:
+                out += ([path, "sheet", dataset.sheet, dataset.sheet_idx, i, offset, *cells]
+                        for i, cells in enumerate(iter_sheet_rows(book, dataset.sheet)))
+        for dataset, index in zip(_FUEL_SHEETS, range(len(book.caches))):
+            out += ([path, "cache", None, dataset.sheet_idx, i, 0, *values]
+                    for i, values in enumerate(iter_cache_records(book, index)))
+    except DAMAGES as exc:
+        raise UnreadableWorkbook(f"{type(exc).__name__}: {exc}") from exc
+    return out
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows: list[list] = []
         for path, content in zip(batch["path"], batch["content"]):
-            for row in decode_file(path, bytes(content)):
-                rows.append(row)
-                if len(rows) >= CHUNK_ROWS:
-                    yield _frame(rows)
-                    rows = []
+            with contextlib.suppress(UnreadableWorkbook):  # listed by rejected_files
+                rows += decode_file(path, bytes(content))
+            while len(rows) >= CHUNK_ROWS:
+                yield _frame(rows[:CHUNK_ROWS])
+                del rows[:CHUNK_ROWS]
         if rows:
             yield _frame(rows)
 
@@ -120,65 +118,37 @@ def workbook_sheet_rows(files: DataFrame) -> DataFrame:
     return decoded.select("source", "sheet", "sheet_idx", "row_idx", *RAW_CELLS)
 
 
-def inspect_file(path: str, length: int, content: bytes, count_rows: bool = True) -> dict:
-    """Inventory entry of one file; ``reason`` says why it gives no bronze rows, if it does not.
-
-    Without ``count_rows`` only the package structure is read, which is all a
-    check for rejected files needs.
-    """
+def inspect_file(path: str, length: int, content: bytes) -> dict:
+    """Inventory entry of one file; ``reason`` says why it gives no bronze rows, if it does not."""
     entry = {"path": path, "length": length, "readable": False, "sheet_names": [], "n_caches": 0,
              "oil_rows": None, "diesel_rows": None, "reason": None}
-    if is_legacy_xls(content):
-        counts = []
-        if not count_rows:
-            return entry if _legacy_readable(content) else {**entry, "reason": "unreadable: legacy .xls workbook"}
-        for dataset in _FUEL_SHEETS:
-            try:
-                counts.append(len(legacy_sheet_rows(content, dataset.sheet)))
-            except UnreadableWorkbook as exc:
-                counts.append(None)
-                entry["reason"] = entry["reason"] or f"unreadable: {exc}"
-        # Not a zip package, so not "readable" as a workbook package, but its rows count.
-        entry["oil_rows"], entry["diesel_rows"] = counts
-        if counts[0] is not None:
-            entry["reason"] = None
-        return entry
+    if not is_legacy_xls(content):
+        try:
+            book = open_workbook(content)
+        except UnreadableWorkbook as exc:
+            return entry | {"reason": f"unreadable: {exc}"}
+        entry |= {"readable": True, "sheet_names": book.sheet_names, "n_caches": len(book.caches)}
     try:
-        book = open_workbook(content)
-    except UnreadableWorkbook as exc:
-        entry["reason"] = f"unreadable: {exc}"
+        rows = Counter((r[1], r[3]) for r in decode_file(path, content))
+    except NoFuelData as exc:
+        entry["reason"] = str(exc)
+        if book.sheet_part(DIESEL.sheet) is not None:
+            with contextlib.suppress(*DAMAGES):
+                entry["diesel_rows"] = sum(1 for _ in iter_sheet_rows(book, DIESEL.sheet))
         return entry
-    entry["readable"] = True
-    entry["sheet_names"] = book.sheet_names
-    entry["n_caches"] = len(book.caches)
-    counts = []
-    for index, dataset in enumerate(_FUEL_SHEETS):
-        if not count_rows:
-            counts.append(None)
-        elif book.sheet_part(dataset.sheet) is not None:
-            counts.append(sum(1 for _ in iter_sheet_rows(book, dataset.sheet)))
+    except UnreadableWorkbook as exc:
+        return entry | {"reason": f"unreadable: {exc}"}
+    for column, index, dataset in (("oil_rows", 0, OIL), ("diesel_rows", 1, DIESEL)):
+        if is_legacy_xls(content) or book.sheet_part(dataset.sheet) is not None:
+            entry[column] = rows["sheet", dataset.sheet_idx]
         elif index < len(book.caches):
-            counts.append(sum(1 for _ in iter_cache_records(book, index)))
-        else:
-            counts.append(None)
-    entry["oil_rows"], entry["diesel_rows"] = counts
-    if book.sheet_part(OIL.sheet) is None and not book.caches:
-        entry["reason"] = f"no {OIL.sheet} sheet and no pivot caches"
+            entry[column] = rows["cache", dataset.sheet_idx]
     return entry
 
 
-def _legacy_readable(content: bytes) -> bool:
-    try:
-        legacy_sheet_rows(content, OIL.sheet)
-    except UnreadableWorkbook:
-        return False
-    return True
-
-
-def _inventory_batches(batches: Iterator[pd.DataFrame], count_rows: bool = True) -> Iterator[pd.DataFrame]:
+def _inventory_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        entries = [inspect_file(p, n, bytes(c), count_rows)
-                   for p, n, c in zip(batch["path"], batch["length"], batch["content"])]
+        entries = [inspect_file(p, n, bytes(c)) for p, n, c in zip(batch["path"], batch["length"], batch["content"])]
         frame = pd.DataFrame(entries, columns=["path", "length", "readable", "sheet_names", "n_caches",
                                                "oil_rows", "diesel_rows", "reason"])
         frame["length"] = frame["length"].astype("int64")
@@ -193,14 +163,6 @@ def workbook_inventory(files: DataFrame) -> DataFrame:
     return files.select("path", "length", "content").mapInPandas(_inventory_batches, INVENTORY_SCHEMA)
 
 
-def _structure_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    return _inventory_batches(batches, count_rows=False)
-
-
 def rejected_files(files: DataFrame) -> DataFrame:
-    """Files that give no bronze rows, with the reason: unreadable, or no fuel sheet nor caches.
-
-    Only the package structure is read; no sheet is parsed.
-    """
-    inv = files.select("path", "length", "content").mapInPandas(_structure_batches, INVENTORY_SCHEMA)
-    return inv.filter(F.col("reason").isNotNull()).select("path", "reason")
+    """Files that give no bronze rows, with the reason: damaged, or no oil sheet nor caches."""
+    return workbook_inventory(files).filter(F.col("reason").isNotNull()).select("path", "reason")

@@ -18,6 +18,7 @@ from __future__ import annotations
 import io
 import posixpath
 import zipfile
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from xml.etree import ElementTree as ET
@@ -38,6 +39,14 @@ class UnreadableWorkbook(Exception):
     """The bytes are not a workbook package."""
 
 
+class NoFuelData(UnreadableWorkbook):
+    """A workbook without the sheets and caches that fuel rows come from."""
+
+
+#: What reading a damaged package, part or cell can raise.
+DAMAGES = (zipfile.BadZipFile, zlib.error, ET.ParseError, LookupError, ValueError, EOFError, OSError, NotImplementedError)
+
+
 # First bytes of an OLE2 compound file: the container of legacy binary .xls workbooks.
 OLE2_MAGIC = bytes.fromhex("D0CF11E0A1B11AE1")
 
@@ -72,6 +81,7 @@ class Workbook:
     package: zipfile.ZipFile
     sheets: list[tuple[str, str]] = field(default_factory=list)   # (name, part) in tab order
     caches: list[tuple[str, str | None]] = field(default_factory=list)  # (definition, records) in order
+    damage: str | None = None  # what is wrong with the list of parts
     _shared: list[str] | None = None
 
     @property
@@ -111,14 +121,20 @@ def _relationships(package: zipfile.ZipFile, part: str) -> dict[str, str]:
 
 
 def open_workbook(content: bytes) -> Workbook:
-    """Open a package and list its sheets and pivot caches; raises :class:`UnreadableWorkbook`."""
+    """Open a package and list its sheets and pivot caches; raises :class:`UnreadableWorkbook`.
+
+    A package that opens but has a damaged list of parts is returned with ``damage`` set.
+    """
     try:
         package = zipfile.ZipFile(io.BytesIO(content))
         root = ET.fromstring(package.read(WORKBOOK_PART))
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, EOFError, OSError) as exc:
+    except DAMAGES as exc:
         raise UnreadableWorkbook(f"{type(exc).__name__}: {exc}") from exc
-    rels = _relationships(package, WORKBOOK_PART)
     book = Workbook(package)
+    try:
+        rels = _relationships(package, WORKBOOK_PART)
+    except DAMAGES as exc:
+        rels, book.damage = {}, f"{type(exc).__name__}: {exc}"
     sheets = root.find(_tag("sheets"))
     for sheet in (sheets if sheets is not None else []):
         part = rels.get(sheet.get(f"{{{REL_NS}}}id"))
@@ -128,8 +144,10 @@ def open_workbook(content: bytes) -> Workbook:
         definition = rels.get(cache.get(f"{{{REL_NS}}}id"))
         records = None
         if definition is not None:
-            def_rels = _relationships(package, definition)
-            records = next(iter(def_rels.values()), None)
+            try:
+                records = next(iter(_relationships(package, definition).values()), None)
+            except DAMAGES as exc:
+                book.damage = f"{type(exc).__name__}: {exc}"
         book.caches.append((definition, records))
     return book
 

@@ -78,7 +78,7 @@ class BucketedRebuild:
     def output_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _staged(self, name: str, touched: DataFrame) -> DataFrame | None:
+    def _staged(self, name: str, touched: list[int]) -> DataFrame | None:
         path = self.stage_path(name)
         try:
             staged = self.spark.read.parquet(path)
@@ -86,7 +86,7 @@ class BucketedRebuild:
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return None
             raise
-        return staged.join(F.broadcast(touched), "bucket", "left_semi").drop("batch_id")
+        return staged.filter(F.col("bucket").isin(touched)).drop("batch_id")  # reads only these partitions
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.prepare(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -98,7 +98,7 @@ class BucketedRebuild:
         if not touched_ids:
             return
         touched = self.spark.createDataFrame([(b,) for b in touched_ids], "bucket int")
-        staged = {name: df for name in self.stages if (df := self._staged(name, touched)) is not None}
+        staged = {name: df for name in self.stages if (df := self._staged(name, touched_ids)) is not None}
         for name, out in self.rebuild(staged).items():
             markers = touched.select("bucket")
             for field in out.schema.fields:

@@ -60,7 +60,7 @@ def files_stream(spark: SparkSession, folder: str, pattern: str | None = None,
 
 def landing_stream(spark: SparkSession, glob: str) -> DataFrame:
     """Workbook files as they land in a folder, read by Spark's ``binaryFile`` source."""
-    return spark.readStream.format("binaryFile").load(glob)
+    return spark.readStream.format("binaryFile").schema(FILES_SCHEMA).load(glob)
 
 
 def _with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:

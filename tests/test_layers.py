@@ -87,6 +87,7 @@ def test_empty_input_gives_empty_readable_tables(spark, tmp_path):
     empty = spark.createDataFrame([], SILVER_SCHEMA + ", dataset string")
     T.write_layer(empty, root, "silver", by_year=True)
     assert spark.read.schema(SILVER_SCHEMA + ", dataset string").parquet(T.layer_path(root, "silver")).count() == 0
+    layers.run_gold_all(spark, root)
     for d in DATASETS:
         assert T.read_silver(spark, root, d.name).count() == 0
         assert T.read_gold(spark, root, d.name).count() == 0
