@@ -59,12 +59,27 @@ class BenchmarkSuffixes:
         self.depths[which] = depths
         pairs = np.unique(np.stack([which, owners], 1), axis=0)
         self.owners, self.owner_bounds = pairs[:, 1], np.searchsorted(pairs[:, 0], np.arange(len(self.rows) + 1))
+        self._mark_beginnings()
+
+    def _mark_beginnings(self) -> None:
         self.prefix = min(PREFIX_WORDS, int(self.depths.min())) if len(self.rows) else PREFIX_WORDS
         self.begins = np.zeros(1 << PREFIX_BITS, bool)
         if len(self.rows):
-            flat, at = Rolling(self.rows.ravel(), "words"), np.arange(len(self.rows)) * width
+            flat, at = Rolling(self.rows.ravel(), "words"), np.arange(len(self.rows)) * self.width
             self.begins[flat.of(at, at + self.prefix) >> np.uint64(64 - PREFIX_BITS)] = True
 
+    def __getstate__(self) -> dict:
+        """Each word once, as most stand in ``width`` windows, and without what is quickly made anew."""
+        words, at = np.unique(self.rows, return_inverse=True)
+        state = {k: v for k, v in self.__dict__.items() if k not in ("rows", "begins")}
+        return state | {"words": words, "at": at.ravel().astype(np.min_scalar_type(max(1, len(words))))}
+
+    def __setstate__(self, state: dict) -> None:
+        words, at = state.pop("words"), state.pop("at")
+        self.__dict__.update(state)
+        self.rows = words[at].reshape(-1, self.width)
+        self._mark_beginnings()
+
     def _search(self, shard: np.ndarray, after: bool) -> np.ndarray:
         """For each window, the first sorted suffix that is not before it (or that is after it)."""
         low, high = np.zeros(len(self.rows), np.int64), np.full(len(self.rows), len(shard))
