@@ -87,7 +87,10 @@ def run_silver_all(spark: SparkSession, root: str, fmt: str = "parquet") -> dict
 
 def run_gold_all(spark: SparkSession, root: str, fmt: str = "parquet", created_at: Column | None = None) -> dict[str, str]:
     """Stored silver of both datasets to their gold tables in one job, replacing them."""
-    silver = spark.read.schema(SILVER_SCHEMA + ", dataset string").parquet(T.layer_path(root, "silver"))
+    reader = spark.read.format(fmt)
+    if fmt == "parquet":
+        reader = reader.schema(SILVER_SCHEMA + ", dataset string")
+    silver = reader.load(T.layer_path(root, "silver"))
     # Silver is read split by split from its year folders, so each task writes few gold partitions.
     T.write_layer(to_gold(silver, created_at=created_at, carry=["dataset"]), root, "gold", by_year=True, fmt=fmt,
                   rebalance=False)
