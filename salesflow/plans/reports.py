@@ -253,7 +253,7 @@ WITH {_SERIES}, p AS (
   FROM series
 )
 SELECT dataset, uf, product, unit, year, month(year_month) AS month, peak AS volume FROM p
-WHERE volume >= peak - 1e-9 * greatest(1, abs(peak))
+WHERE volume >= peak - 1e-4
 """
 
 VOLUME_OUTLIERS_SQL = f"""
