@@ -49,9 +49,12 @@ def repaired_sheet_rows(rows: DataFrame, carry: bool = True, keep_shift: bool =
     return repair_sheet_rows(rows, carry=carry, keep_shift=keep_shift)
 
 
-def bronze_from_sheet_rows(rows: DataFrame, carry: bool = True) -> DataFrame:
-    """Typed bronze rows from decoded sheet cells: repair, then cast.  Copies stay copies."""
-    return cast_bronze(repaired_sheet_rows(rows, carry=carry)).select(*BRONZE_ORDER)
+def bronze_from_sheet_rows(rows: DataFrame, carry: bool = True, offsets: DataFrame | None = None) -> DataFrame:
+    """Typed bronze rows from decoded sheet cells: repair, then cast.  Copies stay copies.
+
+    ``offsets`` gives the rotation offsets of later sheets when ``rows`` does not hold whole workbooks.
+    """
+    return cast_bronze(repair_sheet_rows(rows, carry=carry, offsets=offsets)).select(*BRONZE_ORDER)
 
 
 def repaired_workbook_cells(files: DataFrame) -> DataFrame:

@@ -1,120 +1,99 @@
-"""Exactly-once micro-batch maintenance of derived tables, keyed by hash buckets.
-
-Some streamed rows cannot be finished on their own: a diesel row's rotation
-depends on how many oil rows its workbook has, and a current figure depends on
-every release of the office.  Such streams are handled with ``foreachBatch``
-in two steps per micro-batch:
-
-1. **Stage.** The batch's rows are written under
-   ``<root>/staging/<name>/bucket=<b>/batch_id=<id>``, where the bucket is a
-   hash of the key that keeps dependent rows together (the workbook, or the
-   office).  A replayed batch has the same id and overwrites exactly its own
-   partitions, so staging is idempotent.
-2. **Rebuild.** For the buckets the batch touched, every output is recomputed
-   from all staged rows of those buckets and replaces those bucket partitions
-   (dynamic partition overwrite).  Each touched bucket also gets a marker row,
-   so a bucket whose output became empty is still replaced; readers drop the
-   markers.
-
-Progress lives in the stream's checkpoint; the output tables are a pure
-function of the staged rows, so stopping and restarting at any point neither
-loses nor repeats a row.  Work per batch grows with the rows of the touched
-buckets, not with the whole table.
+"""Micro-batch loads whose rows are each published once, and only when they are final.
+
+Every batch writes its own folder, ``<root>/<table>/input=<name>/batch_id=<id>``, in one job.  A batch
+that is replayed after a stop has the same id and replaces exactly what it left, so stopping and
+restarting at any point neither loses nor repeats a row, and the work of a batch grows with the batch
+and not with what arrived before.
+
+Decoded sheet rows need more care.  Rows of a workbook's first sheet are final as they arrive.  The
+rotation of a later sheet's rows depends on how many rows the sheets before it have, which no single
+batch can tell, so these rows are held until the caller says that the input is complete.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MARKER = "_marker"
-DEFAULT_BUCKETS = 64
-
-
-def bucket_of(key: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+from salesflow.datasets import SHEET_ROWS_SCHEMA
+from salesflow.operators.repair import LAST_SHEET, sheet_offsets
+from salesflow.plans import pipeline as P
 
+# Batch id of the held rows, which are finished together; batches of a stream count from 0.
+COMPLETED = -1
 
-def write_batch_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Idempotent write: replaces only the partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))
 
+def write_batch(df: DataFrame, table: str, source: str, batch_id: int, by: str | None = None) -> None:
+    """Store one batch of the input ``source``, replacing what an earlier attempt at it left."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if by:
+        writer = writer.partitionBy(by)
+    writer.parquet(f"{table}/input={source}/batch_id={batch_id}")
 
-def read_output(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """A maintained table without its marker rows and bookkeeping columns."""
-    df = spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
-    if MARKER in df.columns:
-        df = df.filter(~F.col(MARKER))
-    return df.drop(MARKER, "bucket", "batch_id")
 
+def read_batches(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
+    """All batches of a table; with a ``schema``, a table without any batch reads as empty."""
+    try:
+        reader = spark.read.schema(schema) if schema else spark.read
+        return reader.parquet(table).drop("input", "batch_id")
+    except AnalysisException as exc:
+        if schema and "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
 
-class BucketedRebuild:
-    """``foreachBatch`` handler that stages a batch and rebuilds outputs for its buckets.
 
-    ``prepare`` turns the raw batch into the rows to stage, with an int
-    ``bucket`` column.  ``outputs`` maps an output folder name to a function of
-    the staged rows of the touched buckets (all staging names unioned by
-    column name when several streams feed the same outputs).
-    """
-
-    def __init__(self, spark: SparkSession, root: str, stage: str,
-                 prepare: Callable[[DataFrame], DataFrame],
-                 rebuild: Callable[[dict[str, DataFrame]], dict[str, DataFrame]],
-                 stages: list[str], after: Callable[[], None] | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.stage = stage
-        self.prepare = prepare
-        self.rebuild = rebuild
-        self.stages = stages
-        self.after = after
-
-    def stage_path(self, name: str) -> str:
-        return f"{self.root}/staging/{name}"
-
-    def output_path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _staged(self, name: str, touched: list[int]) -> DataFrame | None:
-        path = self.stage_path(name)
-        try:
-            staged = self.spark.read.parquet(path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
-        return staged.filter(F.col("bucket").isin(touched)).drop("batch_id")  # reads only these partitions
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.prepare(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        write_batch_partitions(rows, self.stage_path(self.stage), ["bucket", "batch_id"])
-        # The touched buckets are at most the configured bucket count.
-        touched_ids = sorted({r[0] for r in
-                              self.spark.read.parquet(self.stage_path(self.stage))
-                              .filter(F.col("batch_id") == batch_id).select("bucket").distinct().collect()})
-        if not touched_ids:
-            return
-        touched = self.spark.createDataFrame([(b,) for b in touched_ids], "bucket int")
-        staged = {name: df for name in self.stages if (df := self._staged(name, touched_ids)) is not None}
-        for name, out in self.rebuild(staged).items():
-            markers = touched.select("bucket")
-            for field in out.schema.fields:
-                if field.name != "bucket":
-                    markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
-            full = (out.withColumn(MARKER, F.lit(False))
-                    .unionByName(markers.select(*out.columns).withColumn(MARKER, F.lit(True))))
-            write_batch_partitions(full, self.output_path(name), ["bucket"])
-        if self.after is not None:
-            self.after()
-
-
-def run_available(stream: DataFrame, handler, checkpoint: str, max_files: int | None = None) -> None:
+def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now through ``handler``, then stop; resumable from ``checkpoint``."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def load_workbooks(stream: DataFrame, table: str, checkpoint: str, derive: Callable[[DataFrame], DataFrame],
+                   by: str | None = None) -> None:
+    """Append what ``derive`` makes of the bronze rows of arriving workbook files.
+
+    A file is decoded whole inside one batch, so all its rows are final and appear together.
+    """
+    run_available(stream, lambda batch, batch_id: write_batch(
+        derive(P.bronze_from_workbooks(batch)), table, "workbooks", batch_id, by), checkpoint)
+
+
+class SheetRowLoad:
+    """Appends to ``table`` what ``derive`` makes of the bronze rows of arriving sheet rows.
+
+    ``staging`` is a folder for the rows held back.
+    """
+
+    def __init__(self, spark: SparkSession, table: str, staging: str, derive: Callable[[DataFrame], DataFrame],
+                 by: str | None = None):
+        self.spark, self.table, self.derive, self.by = spark, table, derive, by
+        self.positions, self.held = f"{staging}/positions", f"{staging}/held"
+
+    def arrive(self, batch: DataFrame, batch_id: int) -> None:
+        """Publish the first-sheet rows of a batch and hold the others."""
+        counted = batch.filter(F.col("sheet_idx") < LAST_SHEET).select("source", "sheet_idx", "row_idx")
+        write_batch(counted, self.positions, "sheet_rows", batch_id)
+        write_batch(batch.filter(F.col("sheet_idx") > 0), self.held, "sheet_rows", batch_id)
+        first = P.bronze_from_sheet_rows(batch.filter(F.col("sheet_idx") == 0), carry=False)
+        write_batch(self.derive(first), self.table, "sheet_rows", batch_id, self.by)
+
+    def complete(self) -> None:
+        """Publish the held rows, now that every workbook that has arrived is whole.
+
+        All held rows are written anew, so it may be repeated after a stop or after more workbooks.
+        """
+        positions = read_batches(self.spark, self.positions, "source string, sheet_idx int, row_idx bigint")
+        held = read_batches(self.spark, self.held, SHEET_ROWS_SCHEMA)
+        later = P.bronze_from_sheet_rows(held, offsets=sheet_offsets(positions))
+        write_batch(self.derive(later), self.table, "sheet_rows", COMPLETED, self.by)
+
+    def run(self, stream: DataFrame, checkpoint: str, complete: bool) -> None:
+        run_available(stream, self.arrive, checkpoint)
+        if complete:
+            self.complete()

@@ -1,18 +1,11 @@
 """Streaming jobs: bronze ingestion, reconciliation alerts, national totals, current silver.
 
-Two kinds of input streams feed them:
-
-* **sheet rows**, decoded cells in any order and batch sizes.  Their rotation
-  needs the whole oil sheet of the workbook, so they go through
-  :class:`~salesflow.streaming.engine.BucketedRebuild`, bucketed by workbook
-  (or by office when the output is per office).
-* **workbook files**, one row per file.  A file is decoded whole inside one
-  batch, so its rows are final at once; each batch writes its own partition,
-  which makes replays idempotent and keeps the rows of a file together.
-
-Every job can run continuously or, as the query functions here do,
-process what is available and stop (``availableNow``); either way it resumes
-from its checkpoint.
+Two kinds of input streams feed them: decoded **sheet rows**, in any order and batch size, and
+**workbook files**, one row per file.  :mod:`salesflow.streaming.engine` says when their rows are final.
+
+Each job processes what is available and stops, and resumes from its checkpoint.  Jobs over sheet rows
+take ``complete``: true says that every workbook that has arrived is whole, which releases the rows of
+later sheets (diesel).  Until then these stay unpublished.
 """
 
 from __future__ import annotations
@@ -22,15 +15,15 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.datasets import DATASETS, SHEET_ROWS_SCHEMA
+from salesflow.datasets import BRONZE_SCHEMA, DATASETS, SHEET_ROWS_SCHEMA
 from salesflow.operators import quality as Q
 from salesflow.operators import releases as RL
 from salesflow.operators.conform import to_silver
 from salesflow.operators.reshape import to_gold
 from salesflow.plans import pipeline as P
+from salesflow.sources.tables import write_table
 from salesflow.sources.workbooks import rejected_files
-from salesflow.streaming.engine import (DEFAULT_BUCKETS, MARKER, BucketedRebuild, bucket_of, read_output,
-                                        run_available, write_batch_partitions)
+from salesflow.streaming.engine import SheetRowLoad, load_workbooks, read_batches, run_available, write_batch
 
 FILES_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 NATIONAL_KEYS = ["dataset", "product", "unit", "year_month"]
@@ -63,105 +56,70 @@ def landing_stream(spark: SparkSession, glob: str) -> DataFrame:
     return spark.readStream.format("binaryFile").schema(FILES_SCHEMA).load(glob)
 
 
-def _with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn("bucket", bucket_of(key, buckets))
-
-
-def _stage_sheet_rows(buckets: int):
-    def prepare(batch: DataFrame) -> DataFrame:
-        return _with_bucket(batch, "source", buckets)
-    return prepare
-
-
-def _bronze_of_staged(staged: dict[str, DataFrame]) -> DataFrame:
-    return P.bronze_from_sheet_rows(staged["sheet_rows"].drop("bucket"))
+def _known_datasets(bronze: DataFrame) -> DataFrame:
+    """Rows of the known datasets with their ``dataset`` name."""
+    known = bronze.filter(F.col("sheet_idx").isin([d.sheet_idx for d in DATASETS]))
+    return known.withColumn("dataset", P.dataset_of("sheet_idx"))
 
 
 # ---------------------------------------------------------------- bronze ingestion
 
 def ingest_sheet_rows(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,
-                      buckets: int = DEFAULT_BUCKETS) -> None:
-    """Maintain ``<root>/bronze_<dataset>`` from a stream of decoded sheet rows."""
-    def rebuild(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        b = _with_bucket(_bronze_of_staged(staged), "source", buckets)
-        return {f"bronze_{d.name}": P.bronze_of(b, d.sheet_idx) for d in DATASETS}
-    handler = BucketedRebuild(spark, root, "sheet_rows", _stage_sheet_rows(buckets), rebuild, ["sheet_rows"])
-    run_available(stream, handler, checkpoint)
+                      complete: bool = False) -> None:
+    """Append arriving sheet rows to the bronze tables."""
+    load = SheetRowLoad(spark, f"{root}/bronze", f"{root}/staging/bronze", _known_datasets, by="dataset")
+    load.run(stream, checkpoint, complete)
 
 
 def ingest_workbooks(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str) -> None:
-    """Decode each batch of arriving workbook files into ``<root>/bronze_<dataset>`` and ``rejected_files``."""
+    """Append the rows of arriving workbook files to the bronze tables, and list the rejected files."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = P.bronze_from_workbooks(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        for d in DATASETS:
-            write_batch_partitions(P.bronze_of(rows, d.sheet_idx), f"{root}/bronze_{d.name}", ["batch_id"])
-        rejected = rejected_files(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        write_batch_partitions(rejected, f"{root}/rejected_files", ["batch_id"])
+        write_batch(rejected_files(batch), f"{root}/rejected_files", "workbooks", batch_id)
+        write_batch(_known_datasets(P.bronze_from_workbooks(batch)), f"{root}/bronze", "workbooks", batch_id, "dataset")
     run_available(stream, handle, checkpoint)
 
 
 def read_bronze_tables(spark: SparkSession, root: str) -> DataFrame:
-    parts = [read_output(spark, f"{root}/bronze_{d.name}") for d in DATASETS]
-    return parts[0].unionByName(parts[1]).select(*P.BRONZE_ORDER)
+    """Rows of both bronze tables that have been published so far."""
+    return read_batches(spark, f"{root}/bronze", BRONZE_SCHEMA).select(*P.BRONZE_ORDER)
 
 
 # ---------------------------------------------------------------- reconciliation alerts
 
 def alerts_from_sheet_rows(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,
-                           buckets: int = DEFAULT_BUCKETS) -> None:
-    def rebuild(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        return {"alerts_sheet_rows": _with_bucket(Q.reconcile_totals(_bronze_of_staged(staged)), "source", buckets)}
-    handler = BucketedRebuild(spark, root, "sheet_rows", _stage_sheet_rows(buckets), rebuild, ["sheet_rows"])
-    run_available(stream, handler, checkpoint)
+                           complete: bool = False) -> None:
+    """Append an alert for each arriving sheet row whose total differs from its months."""
+    load = SheetRowLoad(spark, f"{root}/alerts", f"{root}/staging/alerts", Q.reconcile_totals)
+    load.run(stream, checkpoint, complete)
 
 
 def alerts_from_workbooks(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str) -> None:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        alerts = Q.reconcile_totals(P.bronze_from_workbooks(batch)).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        write_batch_partitions(alerts, f"{root}/alerts_workbooks", ["batch_id"])
-    run_available(stream, handle, checkpoint)
+    """Append an alert for each such row of arriving workbook files."""
+    load_workbooks(stream, f"{root}/alerts", checkpoint, Q.reconcile_totals)
 
 
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:
-    cols = ["source", "sheet_idx", "row_idx", "month_sum", "total", "diff"]
-    return (read_output(spark, f"{root}/alerts_sheet_rows").select(*cols)
-            .unionByName(read_output(spark, f"{root}/alerts_workbooks").select(*cols)))
+    return read_batches(spark, f"{root}/alerts")
 
 
 # ---------------------------------------------------------------- national monthly totals
 
-def _national_partials(bronze: DataFrame) -> DataFrame:
-    """Per (keys, uf) partial sums of non-NULL volumes: combinable across buckets and batches."""
-    g = to_gold(to_silver(bronze.withColumn("dataset", P.dataset_of("sheet_idx")), keep=["dataset", "source"]),
-                carry=["dataset", "source"])
-    g = g.filter(F.col("year_month").isNotNull() & F.col("volume").isNotNull())
-    return g.groupBy("source", *NATIONAL_KEYS, "uf").agg(F.sum("volume").alias("volume"))
+def _state_totals(bronze: DataFrame) -> DataFrame:
+    """Sums of the non-NULL volumes per month and state, which add up across batches."""
+    gold = to_gold(to_silver(_known_datasets(bronze), keep=["dataset"]), carry=["dataset"])
+    gold = gold.filter(F.col("year_month").isNotNull() & F.col("volume").isNotNull())
+    return gold.groupBy(*NATIONAL_KEYS, "uf").agg(F.sum("volume").alias("volume"))
 
 
 def publish_national(spark: SparkSession, root: str) -> None:
-    """Recompute the totals from the partials (small) and publish them as a new version.
+    """Add up the state totals of all batches and publish them as a new version.
 
-    Each publication is a new ``version=<n>`` folder, written and committed
-    before readers can pick it, so a reader never sees a half-written or
-    missing table; :func:`read_national` reads the newest version.
+    Each publication is a new ``version=<n>`` folder, written and committed before readers can pick it,
+    so a reader never sees a half-written or missing table; :func:`read_national` reads the newest.
     """
-    parts = []
-    for name in ("national_sheet_rows", "national_workbooks"):
-        try:
-            df = spark.read.parquet(f"{root}/{name}")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc):
-                continue
-            raise
-        if MARKER in df.columns:
-            df = df.filter(~F.col(MARKER))
-        parts.append(df.select(*NATIONAL_KEYS, "uf", "volume"))
-    if not parts:
-        return
-    allp = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    totals = allp.groupBy(*NATIONAL_KEYS).agg(F.sum("volume").alias("volume"), F.count_distinct("uf").alias("states"))
-    version = time.time_ns() // 1000
-    totals.write.parquet(f"{root}/national_published/version={version}")
+    totals = read_batches(spark, f"{root}/state_totals").groupBy(*NATIONAL_KEYS).agg(
+        F.sum("volume").alias("volume"), F.count_distinct("uf").alias("states"))
+    totals.write.parquet(f"{root}/national_published/version={time.time_ns() // 1000}")
 
 
 def read_national(spark: SparkSession, root: str) -> DataFrame:
@@ -172,56 +130,34 @@ def read_national(spark: SparkSession, root: str) -> DataFrame:
 
 
 def national_from_sheet_rows(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,
-                             buckets: int = DEFAULT_BUCKETS) -> None:
-    def rebuild(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        p = _national_partials(_bronze_of_staged(staged))
-        return {"national_sheet_rows": _with_bucket(p, "source", buckets).drop("source")}
-    handler = BucketedRebuild(spark, root, "sheet_rows", _stage_sheet_rows(buckets), rebuild, ["sheet_rows"],
-                              after=lambda: publish_national(spark, root))
-    run_available(stream, handler, checkpoint)
+                             complete: bool = False) -> None:
+    """Add arriving sheet rows to the national totals."""
+    load = SheetRowLoad(spark, f"{root}/state_totals", f"{root}/staging/state_totals", _state_totals)
+    load.run(stream, checkpoint, complete)
+    publish_national(spark, root)
 
 
 def national_from_workbooks(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str) -> None:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        p = _national_partials(P.bronze_from_workbooks(batch)).drop("source")
-        write_batch_partitions(p.withColumn("batch_id", F.lit(batch_id).cast("long")),
-                               f"{root}/national_workbooks", ["batch_id"])
-        publish_national(spark, root)
-    run_available(stream, handle, checkpoint)
+    """Add arriving workbook files to the national totals."""
+    load_workbooks(stream, f"{root}/state_totals", checkpoint, _state_totals)
+    publish_national(spark, root)
 
 
 # ---------------------------------------------------------------- current silver by release
 
-def _office_bucketed(rows: DataFrame, releases: DataFrame, buckets: int) -> DataFrame:
-    """Rows of announced sources with their office's bucket; unannounced sources never count."""
-    office = releases.select("source", "office").dropDuplicates(["source"])
-    return rows.join(office, "source", "inner").withColumn("bucket", bucket_of("office", buckets)).drop("office")
+def _silver_with_source(bronze: DataFrame) -> DataFrame:
+    return to_silver(_known_datasets(bronze), keep=["dataset", "source"])
 
 
-def upsert_from_streams(spark: SparkSession, rows_stream: DataFrame, files: DataFrame, releases: DataFrame,
-                        root: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def upsert_from_streams(spark: SparkSession, rows: DataFrame, files: DataFrame, releases: DataFrame, root: str,
+                        checkpoint: str, complete: bool = False) -> None:
     """Merge arriving sheet rows and workbook files into ``<root>/current_silver`` by the latest-publication rule.
 
-    Both streams stage into buckets by office, so every grain's releases meet
-    in one bucket; the current rows of a touched bucket are rebuilt from all
-    staged rows of it, which makes late and out-of-order releases exact.
+    Arriving rows are stored as silver once; the merge then picks each grain's latest release among all
+    of them, which makes late and out-of-order releases exact.
     """
-    def rebuild(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        parts = []
-        if "sheet_rows" in staged:
-            parts.append(P.bronze_from_sheet_rows(staged["sheet_rows"].drop("bucket")))
-        if "workbook_bronze" in staged:
-            parts.append(staged["workbook_bronze"].drop("bucket").select(*P.BRONZE_ORDER))
-        bronze = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        silver = to_silver(bronze.withColumn("dataset", P.dataset_of("sheet_idx")), keep=["dataset", "source"])
-        current = RL.current_silver(silver, releases)
-        return {"current_silver": current.withColumn("bucket", bucket_of("office", buckets))}
-
-    stages = ["sheet_rows", "workbook_bronze"]
-    rows_handler = BucketedRebuild(spark, root, "sheet_rows",
-                                   lambda b: _office_bucketed(b, releases, buckets), rebuild, stages)
-    run_available(rows_stream, rows_handler, f"{checkpoint}/sheet_rows")
-    files_handler = BucketedRebuild(spark, root, "workbook_bronze",
-                                    lambda b: _office_bucketed(P.bronze_from_workbooks(b), releases, buckets),
-                                    rebuild, stages)
-    run_available(files, files_handler, f"{checkpoint}/files")
+    table = f"{root}/release_rows"
+    SheetRowLoad(spark, table, f"{root}/staging/release_rows", _silver_with_source).run(
+        rows, f"{checkpoint}/sheet_rows", complete)
+    load_workbooks(files, table, f"{checkpoint}/files", _silver_with_source)
+    write_table(RL.current_silver(read_batches(spark, table), releases), f"{root}/current_silver", "year")

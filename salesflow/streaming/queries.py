@@ -2,8 +2,7 @@
 
 Each function streams the stored input tables, processes everything available
 (``availableNow``) from a fresh checkpoint under the session's storage root,
-and returns the maintained result table.  Pointed at a landing folder and run
-with a continuous trigger, the same jobs keep their tables current.
+declares the input complete and returns the maintained result table.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from salesflow.plans import pipeline as P
 from salesflow.plans.releases import OUTPUT_COLUMNS
 from salesflow.storage import new_run_dir
 from salesflow.streaming import jobs as J
-from salesflow.streaming.engine import read_output
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -27,7 +25,7 @@ def stream_ingest_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming bronze load of decoded sheet rows, restartable from its checkpoint."""
     rows, _ = _inputs(spark, data_dir)
     root = new_run_dir(spark, "stream-ingest-rows")
-    J.ingest_sheet_rows(spark, rows, root, f"{root}/_checkpoint")
+    J.ingest_sheet_rows(spark, rows, root, f"{root}/_checkpoint", complete=True)
     return J.read_bronze_tables(spark, root)
 
 
@@ -43,7 +41,7 @@ def stream_reconcile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconciliation failures emitted as sheet rows and workbook files stream in."""
     rows, files = _inputs(spark, data_dir)
     root = new_run_dir(spark, "stream-alerts")
-    J.alerts_from_sheet_rows(spark, rows, root, f"{root}/_checkpoint/rows")
+    J.alerts_from_sheet_rows(spark, rows, root, f"{root}/_checkpoint/rows", complete=True)
     J.alerts_from_workbooks(spark, files, root, f"{root}/_checkpoint/files")
     return J.read_alerts(spark, root)
 
@@ -52,7 +50,7 @@ def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """National monthly totals kept current as sheet rows and workbook files stream in."""
     rows, files = _inputs(spark, data_dir)
     root = new_run_dir(spark, "stream-national")
-    J.national_from_sheet_rows(spark, rows, root, f"{root}/_checkpoint/rows")
+    J.national_from_sheet_rows(spark, rows, root, f"{root}/_checkpoint/rows", complete=True)
     J.national_from_workbooks(spark, files, root, f"{root}/_checkpoint/files")
     return J.read_national(spark, root)
 
@@ -61,6 +59,5 @@ def stream_upsert_latest_release(spark: SparkSession, data_dir: str) -> DataFram
     """Streaming merge of arriving rows and files into the current silver table."""
     rows, files = _inputs(spark, data_dir)
     root = new_run_dir(spark, "stream-upsert")
-    J.upsert_from_streams(spark, rows, files,
-                          P.releases(spark, data_dir), root, f"{root}/_checkpoint")
-    return read_output(spark, f"{root}/current_silver").select(*[f"`{c}`" for c in OUTPUT_COLUMNS])
+    J.upsert_from_streams(spark, rows, files, P.releases(spark, data_dir), root, f"{root}/_checkpoint", complete=True)
+    return spark.read.parquet(f"{root}/current_silver").select(*[f"`{c}`" for c in OUTPUT_COLUMNS])

@@ -69,7 +69,7 @@ def test_streamed_national_totals_equal_batch(spark, sf0001, tmp_path):
     rows.write.parquet(landing)
     files.write.parquet(flanding)
     root = str(tmp_path / "national")
-    J.national_from_sheet_rows(spark, J.sheet_rows_stream(spark, landing), root, f"{root}/c1", buckets=4)
+    J.national_from_sheet_rows(spark, J.sheet_rows_stream(spark, landing), root, f"{root}/c1", complete=True)
     J.national_from_workbooks(spark, J.files_stream(spark, flanding), root, f"{root}/c2")
     got = Counter((r.dataset, r.product, r.unit, r.year_month, round(r.volume, 6), r.states)
                   for r in J.read_national(spark, root).collect())

@@ -10,7 +10,7 @@ from salesflow.operators import quality as Q
 from salesflow.plans import pipeline as P
 from salesflow.plans.releases import OUTPUT_COLUMNS, current_rows
 from salesflow.streaming import jobs as J
-from salesflow.streaming.engine import read_output
+from salesflow.streaming.engine import SheetRowLoad, read_batches
 
 
 def multiset(df):
@@ -31,35 +31,34 @@ def test_ingest_sheet_rows_survives_restarts(spark, sf0001, tmp_path):
     landing, root = str(tmp_path / "landing"), str(tmp_path / "out")
     land = land_in_pieces(rows, landing, 4)
     checkpoint = f"{root}/_checkpoint"
+    want = multiset(P.bronze_from_sheet_rows(rows))
     for k in range(4):
         land(k)
-        stream = J.sheet_rows_stream(spark, landing, max_files=1)
-        J.ingest_sheet_rows(spark, stream, root, checkpoint, buckets=8)
-    got = multiset(J.read_bronze_tables(spark, root))
-    assert got == multiset(P.bronze_from_sheet_rows(rows))
-    # A restart with nothing new changes nothing.
-    J.ingest_sheet_rows(spark, J.sheet_rows_stream(spark, landing), root, checkpoint, buckets=8)
-    assert multiset(J.read_bronze_tables(spark, root)) == got
+        J.ingest_sheet_rows(spark, J.sheet_rows_stream(spark, landing, max_files=1), root, checkpoint)
+        published = multiset(J.read_bronze_tables(spark, root))
+        # Rows of the first sheet are final at once; later sheets wait for whole workbooks.
+        assert published <= want and all(row[1] == 0 for row in published)
+    # Completing twice, as after a stop, changes nothing.
+    for _ in range(2):
+        J.ingest_sheet_rows(spark, J.sheet_rows_stream(spark, landing), root, checkpoint, complete=True)
+        assert multiset(J.read_bronze_tables(spark, root)) == want
 
 
 def test_replayed_batch_is_idempotent(spark, sf0001, tmp_path):
-    from salesflow.streaming.engine import BucketedRebuild
     rows = P.sheet_rows(spark, sf0001)
-    root = str(tmp_path / "replay")
-    buckets = 8
-
-    def rebuild(staged):
-        b = P.bronze_from_sheet_rows(staged["sheet_rows"].drop("bucket"))
-        return {"bronze": b.withColumn("bucket", J.bucket_of("source", buckets))}
-    handler = BucketedRebuild(spark, root, "sheet_rows",
-                              lambda b: b.withColumn("bucket", J.bucket_of("source", buckets)), rebuild, ["sheet_rows"])
-    half_a = rows.filter(F.col("sheet_idx") == 1)
-    half_b = rows.filter(F.col("sheet_idx") == 0)
-    handler(half_a, 0)
-    handler(half_b, 1)
-    handler(half_b, 1)
-    got = multiset(read_output(spark, f"{root}/bronze").select(*P.BRONZE_ORDER))
-    assert got == multiset(P.bronze_from_sheet_rows(rows))
+    load = SheetRowLoad(spark, str(tmp_path / "bronze"), str(tmp_path / "staging"), lambda bronze: bronze)
+    load.arrive(rows.filter("sheet_idx = 1"), 0)
+    load.arrive(rows.filter("sheet_idx = 0"), 1)
+    load.arrive(rows.filter("sheet_idx = 0"), 1)
+    load.complete()
+    got = read_batches(spark, load.table).select(*P.BRONZE_ORDER)
+    assert multiset(got) == multiset(P.bronze_from_sheet_rows(rows))
+
+
+def test_completing_a_load_without_rows_gives_an_empty_table(spark, tmp_path):
+    load = SheetRowLoad(spark, str(tmp_path / "bronze"), str(tmp_path / "staging"), lambda bronze: bronze)
+    load.complete()
+    assert read_batches(spark, load.table).count() == 0
 
 
 def test_workbook_stream_matches_batch(spark, sf001, tmp_path):
@@ -81,12 +80,13 @@ def test_alerts_and_upsert_streams_match_batch(spark, sf0001, tmp_path):
         land(k)
     files.write.parquet(flanding)
     root = str(tmp_path / "alerts")
-    J.alerts_from_sheet_rows(spark, J.sheet_rows_stream(spark, landing, max_files=1), root, f"{root}/c1", buckets=4)
+    J.alerts_from_sheet_rows(spark, J.sheet_rows_stream(spark, landing, max_files=1), root, f"{root}/c1",
+                             complete=True)
     J.alerts_from_workbooks(spark, J.files_stream(spark, flanding), root, f"{root}/c2")
     assert multiset(J.read_alerts(spark, root)) == multiset(Q.reconcile_totals(P.bronze(spark, sf0001)))
     up = str(tmp_path / "upsert")
     J.upsert_from_streams(spark, J.sheet_rows_stream(spark, landing, max_files=1), J.files_stream(spark, flanding),
-                          P.releases(spark, sf0001), up, f"{up}/c", buckets=4)
-    got = multiset(read_output(spark, f"{up}/current_silver").select(*[f"`{c}`" for c in OUTPUT_COLUMNS]))
+                          P.releases(spark, sf0001), up, f"{up}/c", complete=True)
+    got = multiset(spark.read.parquet(f"{up}/current_silver").select(*[f"`{c}`" for c in OUTPUT_COLUMNS]))
     want = multiset(current_rows(spark, sf0001).select(*[f"`{c}`" for c in OUTPUT_COLUMNS]))
     assert got == want
