@@ -174,12 +174,13 @@ def duplicate_grains(flags: DataFrame) -> DataFrame:
 
 
 def validate_source(flags: DataFrame) -> DataFrame:
-    """Violations per rule, always all four rules."""
-    row_rules = flags.agg(*[F.count_if(F.col(r)).alias(r) for r in RULES[:3]])
-    long = row_rules.select(F.inline(F.array(*[
-        F.struct(F.lit(r).alias("rule"), F.col(r).cast("long").alias("violations")) for r in RULES[:3]])))
-    dup = duplicate_grains(flags).agg(F.coalesce(F.sum("grain_rows"), F.lit(0)).cast("long").alias("violations"))
-    return long.unionByName(dup.select(F.lit("duplicate_grain").alias("rule"), "violations"))
+    """Violations per rule, always all four rules; the rows are read once and combined per grain."""
+    grains = flags.groupBy(*GRAIN_KEYS).agg(
+        F.count(F.lit(1)).alias("grain_rows"), *[F.count_if(F.col(r)).alias(r) for r in RULES[:3]])
+    repeated = F.when(F.col("grain_rows") > 1, F.col("grain_rows"))
+    sums = grains.agg(*[F.sum(r).alias(r) for r in RULES[:3]], F.sum(repeated).alias(RULES[3]))
+    return sums.select(F.inline(F.array(*[
+        F.struct(F.lit(r).alias("rule"), F.coalesce(r, F.lit(0)).cast("long").alias("violations")) for r in RULES])))
 
 
 def quarantine_reasons(flags: DataFrame) -> DataFrame:

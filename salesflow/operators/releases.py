@@ -29,17 +29,37 @@ CURRENT_COLUMNS = ["dataset", "office", "source", "release_id", "published_at"]
 DEFAULT_AS_OF = datetime(2015, 1, 1, tzinfo=timezone.utc)
 
 
-def with_releases(silver: DataFrame, releases: DataFrame) -> DataFrame:
-    """Silver rows (with dataset and source) joined to their release; unannounced sources drop out."""
-    r = releases.select("source", "release_id", "office", "published_at")
+def with_releases(silver: DataFrame, releases: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Silver rows (with dataset and source) joined to their release; unannounced sources drop out.
+
+    ``keep`` names further release columns to carry along.
+    """
+    r = releases.select("source", "release_id", "office", "published_at", *keep)
     return silver.join(r, "source", "inner")
 
 
-def keep_latest(rows: DataFrame) -> DataFrame:
+def keep_latest(rows: DataFrame, grain: list[str] = GRAIN) -> DataFrame:
     """Rows of the latest-published release of every grain, copies included."""
-    winners = rows.groupBy(*GRAIN).agg(F.max(F.struct("published_at", "release_id")).alias("w"))
-    winners = winners.select(*GRAIN, F.col("w.release_id").alias("release_id"))
-    return join_null_safe(rows, winners, GRAIN + ["release_id"], "left_semi")
+    winners = rows.groupBy(*grain).agg(F.max(F.struct("published_at", "release_id")).alias("w"))
+    winners = winners.select(*grain, F.col("w.release_id").alias("release_id"))
+    return join_null_safe(rows, winners, grain + ["release_id"], "left_semi")
+
+
+def validity_periods(rows: DataFrame) -> DataFrame:
+    """Every figure with the period in which it was the current one; ``rows`` carry ``received_at``.
+
+    A release counts from its arrival until the first arrival of one published later for the same grain.
+    Figures that were outdated on arrival are left out, and so are releases that never arrived.  The
+    window runs over one row per grain and release, not over the figures.
+    """
+    arrived = rows.filter(F.col("received_at").isNotNull())
+    versions = arrived.select(*GRAIN, "release_id", "published_at", "received_at").distinct()
+    later = (Window.partitionBy(*GRAIN).orderBy(F.desc("published_at"), F.desc("release_id"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    versions = versions.withColumn("valid_to", F.min("received_at").over(later))
+    versions = versions.filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("received_at")))
+    periods = versions.select(*GRAIN, "release_id", F.col("received_at").alias("valid_from"), "valid_to")
+    return join_null_safe(arrived, periods, GRAIN + ["release_id"])
 
 
 def current_silver(silver: DataFrame, releases: DataFrame) -> DataFrame:
@@ -75,6 +95,12 @@ def release_values(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*GRAIN, "release_id", "published_at").agg(F.sum(row_sum).alias("value"))
 
 
+def latest_values(rows: DataFrame) -> DataFrame:
+    """Per grain, the ``volume`` stated by its latest-published release; one shuffle per aggregation, no join."""
+    newest = F.max_by("value", F.struct("published_at", "release_id"))
+    return release_values(rows).groupBy(*GRAIN).agg(newest.alias("volume"))
+
+
 def revision_diffs(rows: DataFrame) -> DataFrame:
     """Consecutive restatements of each grain: old and new release, values and delta."""
     v = release_values(rows)

@@ -13,7 +13,7 @@ from salesflow.operators.repair import sheet_offsets, with_shift
 from salesflow.plans import pipeline as P
 from salesflow.plans import sqltext as sql
 from salesflow.sources import tables as T
-from salesflow.storage import new_run_dir
+from salesflow.storage import new_run_dir, stage
 
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,22 +90,24 @@ def state_region_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.filter(F.size("regions") >= 2)
 
 
-def _rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.rule_flags(P.repaired_sheet_rows(P.sheet_rows(spark, data_dir)))
-
-
 def validate_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bad source rows per validation rule, counted before anything is cast or stored."""
-    return Q.validate_source(_rule_flags(spark, data_dir))
+    """Bad source rows per validation rule, counted before anything is cast or stored.
+
+    The repair only moves cells within a row, which no rule depends on, so the rows are checked as they are.
+    """
+    return Q.validate_source(Q.rule_flags(P.sheet_rows(spark, data_dir)))
 
 
 def run_quarantine(spark: SparkSession, data_dir: str, root: str) -> dict[str, str]:
-    """Write rows breaking a rule, with their reasons, to a quarantine table; the rest go to bronze."""
-    marked = Q.quarantine_reasons(_rule_flags(spark, data_dir))
+    """Write rows breaking a rule, with their reasons, to a quarantine table; the rest go to bronze.
+
+    The rules are applied once, in a stored table that both writes read.
+    """
+    marked = Q.quarantine_reasons(Q.rule_flags(P.repaired_sheet_rows(P.sheet_rows(spark, data_dir))))
+    checked = stage(marked.drop(*Q.RULES, "year_key"), "checked-rows")
     quarantine = f"{root.rstrip('/')}/quarantine/sheet_rows"
-    flagged = Q.where_once(marked, F.size("reasons") > 0, [F.col(c) for c in POSITION] + [F.col("reasons")])
-    T.write_table(flagged, quarantine)
-    accepted = cast_bronze(marked.filter(F.size("reasons") == 0)).select(*P.BRONZE_ORDER)
+    T.write_table(checked.filter(F.size("reasons") > 0).select(*POSITION, "reasons"), quarantine)
+    accepted = cast_bronze(checked.filter(F.size("reasons") == 0)).select(*P.BRONZE_ORDER)
     accepted = accepted.filter(F.col("sheet_idx").isin([d.sheet_idx for d in DATASETS]))
     T.write_layer(accepted.withColumn("dataset", P.dataset_of("sheet_idx")), root, "bronze_accepted", by_year=False)
     paths = {"quarantine": quarantine}

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.datasets import DIESEL, OIL
+from salesflow.datasets import DIESEL, OIL, Dataset
 from salesflow.operators import releases as RL
 from salesflow.operators import reports as R
 from salesflow.operators.reshape import to_gold
 from salesflow.plans import pipeline as P
 from salesflow.sources import tables as T
-from salesflow.storage import new_run_dir
+from salesflow.storage import new_run_dir, stage
 
 OUTPUT_COLUMNS = [c for c in RL.CURRENT_COLUMNS if c != "published_at"]
 
@@ -42,9 +43,23 @@ def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_upsert_current_silver(spark: SparkSession, data_dir: str, root: str) -> str:
-    """Merge every release into the stored current silver table, partitioned by year."""
-    path = f"{root.rstrip('/')}/current/silver"
-    T.write_table(current_rows(spark, data_dir), path, "year")
+    """Merge every release into the current silver table stored under ``root``, if there is one yet.
+
+    Each merge writes a new version beside the one it reads, partitioned by year; returns its folder.
+    """
+    table = f"{root.rstrip('/')}/current/silver"
+    rows = current_rows(spark, data_dir)
+    try:
+        versions = spark.read.parquet(table)
+        newest = versions.agg(F.max("version")).first()[0]
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        newest = 0
+    else:
+        rows = RL.merge_release(versions.filter(F.col("version") == newest).select(*rows.columns), rows)
+    path = f"{table}/version={newest + 1}"
+    T.write_table(rows, path, "year")
     return path
 
 
@@ -65,6 +80,18 @@ def as_of_silver(spark: SparkSession, data_dir: str, as_of: datetime = RL.DEFAUL
     return _select_output(RL.keep_latest(_joined(spark, data_dir, received)))
 
 
+def silver_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure with the period in which it was current, stored by year and read back.
+
+    The rows with ``valid_from <= t`` and ``valid_to`` after ``t`` or NULL are the current table as of ``t``.
+    """
+    rows = stage(RL.with_releases(_silver_with_source(spark, data_dir), P.releases(spark, data_dir), ("received_at",)),
+                 "release-rows")
+    path = f"{new_run_dir(spark, 'history')}/silver_history"
+    T.write_table(RL.validity_periods(rows), path, "year")
+    return spark.read.parquet(path).select(*[F.col(f"`{c}`") for c in OUTPUT_COLUMNS], "valid_from", "valid_to")
+
+
 def _current_gold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_gold(current_rows(spark, data_dir), carry=["dataset", "office", "release_id"])
 
@@ -83,16 +110,23 @@ def current_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*cols)
 
 
+def _current_volumes(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
+    """Yearly volume per office, state and product as its latest release states it.
+
+    Volumes are summed per grain and release before the latest release is picked.
+    """
+    silver = P.silver(spark, data_dir, keep=["source"], sheet_idx=dataset.sheet_idx)
+    return RL.latest_values(RL.with_releases(silver, P.releases(spark, data_dir)))
+
+
 def current_sales_by_uf_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Oil-derivative sales by state and product from each office's latest figures only."""
-    g = _current_gold_rows(spark, data_dir).filter(F.col("dataset") == OIL.name)
-    return R.sales_by_uf_product(g)
+    return R.sales_by_uf_product(_current_volumes(spark, data_dir, OIL))
 
 
 def current_diesel_by_uf_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diesel sales by state and type from each office's latest figures only."""
-    g = _current_gold_rows(spark, data_dir).filter(F.col("dataset") == DIESEL.name)
-    return R.diesel_by_uf_type(g)
+    return R.diesel_by_uf_type(_current_volumes(spark, data_dir, DIESEL))
 
 
 def revision_diffs(spark: SparkSession, data_dir: str) -> DataFrame:

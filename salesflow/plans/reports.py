@@ -175,6 +175,11 @@ def forecast_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.forecast_monthly_volume(_series(spark, data_dir))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the forecast would have been off in every past year, with and without its growth factor."""
+    return S.forecast_backtest(_series(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB, over a ``gold`` view)
 # ``gold`` holds the gold rows of both datasets with a ``dataset`` column.
 
