@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,12 +30,7 @@ from salesflow.storage import new_run_dir
 
 def _loaded(spark: SparkSession, root: str) -> DataFrame:
     """Workbooks of finished runs, with the number of the run that loaded each."""
-    try:
-        return spark.read.schema("source string, load int").parquet(f"{root}/loaded_sources")
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], "source string, load int")
-        raise
+    return T.read_or_empty(spark, f"{root}/loaded_sources", "source string, load int")
 
 
 def refresh_gold(spark: SparkSession, landed_rows: DataFrame, landed_files: DataFrame, root: str) -> int:

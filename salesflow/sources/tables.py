@@ -77,6 +77,16 @@ def write_gold(df: DataFrame, root: str, dataset: str, fmt: str = "parquet") ->
     return path
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, which is empty as long as nothing has been written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _layer_was_written(spark: SparkSession, path: str) -> bool:
     """Has one job written the whole layer that the dataset folder ``path`` belongs to?"""
     done = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rpartition('/')[0]}/_SUCCESS")

@@ -14,13 +14,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.datasets import SHEET_ROWS_SCHEMA
 from salesflow.operators.repair import LAST_SHEET, sheet_offsets
 from salesflow.plans import pipeline as P
+from salesflow.sources.tables import read_or_empty
 
 # Batch id of the held rows, which are finished together; batches of a stream count from 0.
 COMPLETED = -1
@@ -36,13 +36,8 @@ def write_batch(df: DataFrame, table: str, source: str, batch_id: int, by: str |
 
 def read_batches(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
     """All batches of a table; with a ``schema``, a table without any batch reads as empty."""
-    try:
-        reader = spark.read.schema(schema) if schema else spark.read
-        return reader.parquet(table).drop("input", "batch_id")
-    except AnalysisException as exc:
-        if schema and "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    rows = read_or_empty(spark, table, schema) if schema else spark.read.parquet(table)
+    return rows.drop("input", "batch_id")
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
