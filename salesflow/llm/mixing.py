@@ -25,6 +25,8 @@ MAX_ITERATIONS = 40
 STEPS = 1 << 14
 
 EXACT = "decimal(38,6)"
+#: A tilt at which every document with words has the highest rate.
+FULL_TILT = 1e12
 
 
 def n_words(text: str = "text") -> Column:
@@ -60,9 +62,13 @@ def _tilts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """``targets`` with the ``mean`` size and the ``tilt`` of each source."""
     counts = sizes.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("n")).checkpoint()
     means = counts.groupBy("source").agg((F.sum(F.col("n") * F.col("size")) / F.sum("n")).cast("double").alias("mean"))
+    # A source that is wanted whole at the highest rate needs no search: no finite tilt is its exact solution.
+    # The others start at what would be right if all their documents had the mean size.
+    full = F.col("target") >= MAX_COPIES * F.col("source_size")
+    start = F.when(full, FULL_TILT).otherwise(F.coalesce(F.ln(F.col("target") / F.col("source_size")), F.lit(0.0)))
     state = (targets.join(means, targets["source"].eqNullSafe(means["source"])).drop(means["source"])
-             .select("source", "source_size", "target", "mean", F.lit(0.0).alias("tilt"),
-                     F.lit(None).cast("double").alias("low"), F.lit(None).cast("double").alias("high"), F.lit(False).alias("done"))
+             .select("source", "source_size", "target", "mean", start.alias("tilt"),
+                     F.lit(None).cast("double").alias("low"), F.lit(None).cast("double").alias("high"), full.alias("done"))
              .checkpoint())
     for _ in range(MAX_ITERATIONS):
         c, s = counts.alias("c"), state.alias("s")
