@@ -3,9 +3,12 @@
 Recompression shortens a sequence in rounds.  A round first names each run of one symbol, then each
 pair of neighbours whose first symbol is a *left* and whose second is a *right* symbol.  Names are
 hashes of what they stand for, so all tasks of a Spark job give the same name to the same stretch
-without exchanging a table of names.  A name depends only on the symbols beside it: after three
-rounds, whether a symbol begins at a word is decided by the seven words on either side.  Equal passages
-therefore have equal symbols except near their ends.
+without exchanging a table of names.
+
+A run can reach out of a passage and be longer in one copy than in another.  So recompression is
+restricted: only symbols of up to 1, 2, 4 ... words take part in a round, and a longer run stays as it is.
+Whether a symbol begins at a word is then decided by a fixed number of words on either side (``reach_of``),
+whatever stands beyond them, and equal passages have equal symbols except near their ends.
 
 Every window of ``width`` words is anchored at one of the symbol borders in its interior, the least by
 hash of the words that decided it.  Shared symbol borders reveal repeats, and the text around them verifies
@@ -24,12 +27,19 @@ from pyspark.sql import functions as F
 from salesflow.llm.repeats import Anchored, leftmost_min, repeated_windows, with_long_ids
 from salesflow.llm.textblocks import SPACE_SEPARATED, Block, Rolling, blocks, covered, mix
 
-ROUNDS = 3
-#: Words on either side that decide a symbol border after ROUNDS rounds.
-REACH = 2**ROUNDS - 1
+#: A third round would be decided by 14 words on either side, which leaves few places for an anchor in 35 words.
+ROUNDS = 2
 NO_BORDER = np.uint64(2**64 - 1)
 
 
+def reach_of(rounds: int) -> int:
+    """Words on either side that decide a symbol border after some rounds.
+
+    Each of the two steps of a round looks at one more symbol of up to 2**round words.
+    """
+    return 2 * (2**rounds - 1)
+
+
 def symbol_starts(words: np.ndarray, bounds: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
     """Positions at which a symbol begins after some rounds; texts are compressed apart.
 
@@ -41,16 +51,16 @@ def symbol_starts(words: np.ndarray, bounds: np.ndarray, rounds: int = ROUNDS) -
     for turn in range(rounds):
         if len(names) < 2:
             break
-        inner = ~breaks[starts[1:]]
-        joins = inner & (names[1:] == names[:-1])
+        short = np.diff(starts, append=len(words)) <= 2**turn
+        joins = ~breaks[starts[1:]] & short[1:] & short[:-1] & (names[1:] == names[:-1])
         if joins.any():
             head = np.flatnonzero(np.append(True, ~joins))
             length = np.diff(np.append(head, len(names))).astype(np.uint64)
             names = np.where(length > 1, mix(names[head] + length * np.uint64(0xC2B2AE3D27D4EB4F)), names[head])
             starts = starts[head]
-            inner = ~breaks[starts[1:]]
+            short = np.diff(starts, append=len(words)) <= 2**turn
         side = (mix(names + np.uint64(turn + 1)) >> np.uint64(63)).astype(bool)
-        pairs = np.flatnonzero(inner & ~side[:-1] & side[1:])
+        pairs = np.flatnonzero(~breaks[starts[1:]] & short[1:] & short[:-1] & ~side[:-1] & side[1:])
         names = names.copy()
         names[pairs] = mix(names[pairs] * np.uint64(3) + mix(names[pairs + 1]))
         stay = np.ones(len(names), bool)
@@ -60,7 +70,8 @@ def symbol_starts(words: np.ndarray, bounds: np.ndarray, rounds: int = ROUNDS) -
 
 
 def _anchored_at_symbols(width: int):
-    reach = min(REACH, (width - 1) // 2)
+    reach = min(reach_of(ROUNDS), (width - 1) // 2)
+    rounds = max(r for r in range(ROUNDS + 1) if reach_of(r) <= reach)
 
     def anchored(block: Block) -> Anchored | None:
         block.find_words(SPACE_SEPARATED)
@@ -69,12 +80,12 @@ def _anchored_at_symbols(width: int):
             return None
         words = block.word_hashes()
         items, values = Rolling(words, "words"), np.full(len(words), NO_BORDER)
-        border = symbol_starts(words, block.word_bounds)
+        border = symbol_starts(words, block.word_bounds, rounds)
         border = border[(border >= reach) & (border + reach <= len(words))]
         values[border] = items.of(border - reach, border + reach)
         anchors = leftmost_min(values, width - 2 * reach + 1)[starts + reach]
         keys = values[anchors]
-        bare = keys == NO_BORDER  # one run from end to end: such a window is anchored at its own start
+        bare = keys == NO_BORDER  # a run all through the middle: such a window is anchored at its own start
         anchors[bare], keys[bare] = starts[bare], items.of(starts[bare], starts[bare] + width)
         return Anchored(items, block.word_bounds, starts, anchors, keys)
     return anchored

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from salesflow.llm.substring_dedup import remove_repeated_passages, symbol_starts
+from salesflow.llm.substring_dedup import reach_of, remove_repeated_passages, symbol_starts
 from salesflow.llm.suffix_dedup import remove_repeated_bytes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -64,6 +64,34 @@ def test_repeated_rows_are_one_document_and_rows_without_id_stay(spark):
     assert {bytes(r["kept"]) for r in remove_repeated_bytes(docs).collect()} == {text.encode()}
 
 
+def test_passages_beside_runs_of_different_length_equal_brute_force(spark):
+    rng = np.random.default_rng(8)
+    texts = []
+    for i in range(150):
+        # Made-up tables and rulers: runs of a word or of a group of words reach into the passage.
+        before, after = (["x", "| 0", "a b c", "- - = ="][k] for k in rng.integers(0, 4, 2))
+        shared = " ".join(f"p{i}w{k}" for k in range(rng.integers(5, 30)))
+        for copy in range(2):
+            n, m = rng.integers(10, 40, 2)
+            texts.append(" ".join([f"head{i}.{copy}", *[before] * n, shared, *[after] * m, f"tail{i}.{copy}"]))
+    texts += [" ".join(["x"] * n + [f"s{k}" for k in range(20)]) for n in (20, 30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r["doc_id"]: r["text"] for r in remove_repeated_passages(docs).collect()}
+    assert [WORD.findall(rows[i]) for i in range(len(texts))] == words_left(texts, 35)
+
+
+@pytest.mark.parametrize("rounds", [1, 2, 3])
+def test_symbol_borders_depend_on_the_words_in_reach_alone(rounds):
+    reach, rng, seen = reach_of(rounds), np.random.default_rng(4), {}
+    for n_words in (2, 3, 5) * 40:
+        words = np.repeat(rng.integers(1, n_words + 1, 400), rng.integers(1, 4, 400)).astype(np.uint64)
+        words = np.concatenate([words, np.tile(words[:rng.integers(1, 6)], 20), words[:200]])
+        starts = set(symbol_starts(words, np.array([0, len(words)]), rounds).tolist())
+        for i in range(reach, len(words) - reach):
+            around = words[i - reach:i + reach].tobytes()
+            assert seen.setdefault(around, i in starts) == (i in starts)
+
+
 def test_equal_passages_have_equal_symbols_inside():
     rng = np.random.default_rng(3)
     shared = rng.integers(1, 6, 400).astype(np.uint64)
