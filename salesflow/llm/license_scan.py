@@ -11,16 +11,20 @@ scan first marks those shingles, and builds windows only around them.  All of it
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesflow.llm.license_texts import LICENSE_TEXTS
+
 SHINGLE_WORDS = 5
 BANDS = 32
 MIN_CONTAINMENT = 0.8
 #: Notices are a list that someone keeps by hand; beyond this many they would need a join of their own.
 MAX_NOTICES = 2000
 
-#: Notices as they commonly stand in texts, by SPDX identifier.
+#: One short notice for each of some licences, by SPDX identifier.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted "
@@ -28,7 +32,7 @@ NOTICES = {
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "GPL-3.0": "This work is licensed under the {GNU General Public License, version 3}.",
     "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
            "is hereby granted",
     "MIT": "Released under the MIT License.",
@@ -36,6 +40,9 @@ NOTICES = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+#: All that is searched for: the short notices, standard headers and permission texts.
+ALL_NOTICES = {name: [*filter(None, [NOTICES.get(name)]), *texts] for name, texts in LICENSE_TEXTS.items()}
+
 
 def _shingles(text: Column) -> Column:
     """Hashes of all runs of SHINGLE_WORDS words, in order; shorter texts have none."""
@@ -55,39 +62,49 @@ def _minima(shingles: str) -> Column:
     return F.array(*map(least, range(BANDS)))
 
 
-def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataFrame:
+def scan_licenses(docs: DataFrame, notices: dict[str, str | list[str]] = ALL_NOTICES) -> DataFrame:
     """``doc_id``, ``license``, ``containment`` and ``n_windows`` for every notice found in a document.
 
-    ``containment`` is the largest share of the notice's shingles in one window, at least 0.8.  Notices
-    need five words or more.  Null or short texts hold no notice.  Rows that share an id are reported
+    A licence has one notice or several; what a notice has in braces (five words or more) must be there word
+    for word.  ``containment`` is the largest share of a notice's shingles in one window, at least 0.8, and
+    ``n_windows`` counts the windows of all notices.  Notices need five words or more.  Null or short texts hold no notice.  Rows that share an id are reported
     together; other columns are ignored, and an empty table gives an empty table.
     """
-    if not 0 < len(notices) <= MAX_NOTICES:
+    texts = [(name, text) for name, some in notices.items() for text in ([some] if isinstance(some, str) else some)]
+    if not 0 < len(texts) <= MAX_NOTICES:
         raise ValueError(f"between 1 and {MAX_NOTICES} notices can be searched for")
     spark = docs.sparkSession
-    known = (spark.createDataFrame(list(notices.items()), "license string, notice string")
-             .select("license", _shingles(F.col("notice")).alias("wanted")).where(F.size("wanted") > 0)
-             .select("license", "wanted", F.size("wanted").alias("length"), _minima("wanted").alias("minima")))
-    rows = known.select("length", "minima.shingle").collect()
-    if not rows:
+    listed = [(i, name, text, re.findall(r"\{(.*?)\}", text)) for i, (name, text) in enumerate(texts)]
+    known = (spark.createDataFrame(listed, "notice int, license string, text string, fixed array<string>")
+             .select("notice", "license", _shingles(F.col("text")).alias("wanted"),
+                     F.flatten(F.transform("fixed", _shingles)).alias("fixed")).where(F.size("wanted") > 0)
+             .select("*", F.size("wanted").alias("length"), _minima("wanted").alias("minima")))
+    marks: dict[int, set[int]] = {}
+    for row in known.select("length", "minima.shingle").collect():
+        marks.setdefault(row["length"], set()).update(row["shingle"])
+    if not marks:
         raise ValueError(f"no notice has {SHINGLE_WORDS} words")
-    marks, lengths = sorted({s for r in rows for s in r["shingle"]}), sorted({r["length"] for r in rows})
 
+    among = lambda s, some: s.isin(*sorted(some))
+    every = set().union(*marks.values())
     marked = (docs.select("doc_id", _shingles(F.col("text")).alias("shingles"))
-              .where(F.exists("shingles", lambda s: s.isin(*marks))))
+              .where(F.exists("shingles", lambda s: among(s, every)))
+              .withColumn("spots", F.filter(F.transform("shingles", lambda s, i: F.when(
+                  among(s, every), F.struct(s.alias("shingle"), i.alias("at")))), lambda spot: spot.isNotNull())))
     # For a notice of n shingles, window w holds the 2 * n shingles from w * n on.
     windows = lambda n: F.transform(
         F.array_distinct(F.flatten(F.transform(
-            F.filter(F.transform("shingles", lambda s, i: F.when(s.isin(*marks), F.floor(i / n))), lambda w: w.isNotNull()),
+            F.transform(F.filter("spots", lambda spot: among(spot["shingle"], marks[n])), lambda spot: F.floor(spot["at"] / n)),
             lambda w: F.array(w, F.greatest(w - 1, F.lit(0)))))),
         lambda w: F.struct(F.lit(n).alias("length"), w.alias("window"), F.slice(
             "shingles", (w * n + 1).cast("int"), F.lit(2 * n)).alias("held")))
-    around = (marked.select("doc_id", F.explode(F.concat(*map(windows, lengths))).alias("w"))
+    around = (marked.select("doc_id", F.explode(F.concat(*map(windows, sorted(marks)))).alias("w"))
               .select("doc_id", "w.*").withColumn("signature", _minima("held")))
     bands = lambda minima: F.posexplode(F.transform(minima, lambda m: m["hash"])).alias("band", "hash")
     retrieved = (around.select("doc_id", "length", "window", "held", bands("signature"))
-                 .join(known.select("license", "length", "wanted", bands("minima")), ["length", "band", "hash"])
-                 .dropDuplicates(["doc_id", "license", "window"]))
+                 .join(F.broadcast(known.select("notice", "license", "length", "wanted", "fixed", bands("minima"))), ["length", "band", "hash"])
+                 .dropDuplicates(["doc_id", "notice", "window"])
+                 .where(F.size(F.array_except("fixed", "held")) == 0))
     share = F.size(F.array_intersect("wanted", "held")) / F.size(F.array_distinct("wanted"))
     return (retrieved.select("doc_id", "license", share.alias("containment")).where(F.col("containment") >= MIN_CONTAINMENT)
             .groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), F.count("*").alias("n_windows")))

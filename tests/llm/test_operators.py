@@ -105,6 +105,31 @@ def test_licences_are_found_among_other_text(spark, odd_texts):
     assert found == {*enumerate(NOTICES), (103, "MIT"), (103, "ISC")}
 
 
+def test_licences_are_found_by_the_texts_of_real_files(spark):
+    gnu = ("# This program is free software{} you can redistribute it and/or modify\n# it under the terms of the GNU {} as "
+           "published by\n# the Free Software Foundation{} either version {} of the License, or\n# (at your option) any later version.")
+    texts = {
+        'Copyright (c) 2020 Someone\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this '
+        'software and associated documentation files (the "Software"), to deal\nin the Software without restriction': {"MIT"},
+        "## License\nThis project is licensed under the MIT License - see the LICENSE file for details.": {"MIT"},
+        gnu.format(":", "General Public License", ",", "3"): {"GPL-3.0"},
+        gnu.format(";", "General Public License", ";", "2"): {"GPL-2.0"},
+        gnu.format(";", "Lesser General Public License", ";", "2.1"): {"LGPL-2.1"},
+        gnu.format(":", "Lesser General Public License", ",", "3"): {"LGPL-3.0"},
+        gnu.format(":", "Affero General Public License", ",", "3"): {"AGPL-3.0"},
+        " * This work is licensed under the GNU General Public License, version 2.": {"GPL-2.0"},
+        "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": {"LGPL-3.0"},
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n CREATIVE COMMONS CORPORATION IS NOT A LAW FIRM": {"CC0-1.0"},
+        " * you may not use this file except in compliance with the License.\n * SPDX-License-Identifier: Apache-2.0": {"Apache-2.0"},
+        "See https://creativecommons.org/licenses/by-nc-sa/4.0/ for the terms.": {"CC-BY-NC-SA-4.0"},
+        "The general public needs no license to read this program, which is free of charge.": set(),
+    }
+    found = defaultdict(set)
+    for row in scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        found[row["doc_id"]].add(row["license"])
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_quality_scores_agree_with_labels(spark, sf001):
     scored = score_quality(spark.read.parquet(f"{sf001}/documents.parquet"))
     labels = spark.read.parquet(f"{sf001}/labels.parquet").join(scored, "doc_id")
