@@ -103,11 +103,11 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str | list[str]] = ALL_NOT
     bands = lambda minima: F.posexplode(F.transform(minima, lambda m: m["hash"])).alias("band", "hash")
     retrieved = (around.select("doc_id", "length", "window", "held", bands("signature"))
                  .join(F.broadcast(known.select("notice", "license", "length", "wanted", "fixed", bands("minima"))), ["length", "band", "hash"])
-                 .dropDuplicates(["doc_id", "notice", "window"])
                  .where(F.size(F.array_except("fixed", "held")) == 0))
     share = F.size(F.array_intersect("wanted", "held")) / F.size(F.array_distinct("wanted"))
-    return (retrieved.select("doc_id", "license", share.alias("containment")).where(F.col("containment") >= MIN_CONTAINMENT)
-            .groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), F.count("*").alias("n_windows")))
+    # A window is retrieved by several bands, and rows that share an id have windows of the same number.
+    return (retrieved.select("doc_id", "license", "notice", "window", share.alias("containment")).where(F.col("containment") >= MIN_CONTAINMENT)
+            .groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), F.count_distinct("notice", "window").alias("n_windows")))
 
 
 def licenses_by_document(spark: SparkSession, data_dir: str) -> DataFrame:

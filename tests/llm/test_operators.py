@@ -130,6 +130,15 @@ def test_licences_are_found_by_the_texts_of_real_files(spark):
     assert [found[i] for i in range(len(texts))] == list(texts.values())
 
 
+def test_licences_are_found_in_every_row_of_an_id(spark):
+    words = NOTICES["ISC"].split()
+    parts = [" ".join(words[:12]), " ".join(words[8:])]  # too little of the notice
+    rows = [(i, text) for i in (1, None) for text in (*parts, NOTICES["ISC"], *parts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = scan_licenses(docs, {"ISC": NOTICES["ISC"]}).collect()
+    assert {(r["doc_id"], r["license"], r["containment"]) for r in found} == {(1, "ISC", 1.0), (None, "ISC", 1.0)}
+
+
 def test_quality_scores_agree_with_labels(spark, sf001):
     scored = score_quality(spark.read.parquet(f"{sf001}/documents.parquet"))
     labels = spark.read.parquet(f"{sf001}/labels.parquet").join(scored, "doc_id")
