@@ -34,6 +34,9 @@ PIECE = 8
 #: What is known of a row before it meets others: nothing; it repeats; it stands for several copies.
 NEW, REPEATS, STANDS_FOR_COPIES = 0, 1, 2
 
+#: Rows without an id are numbered from here on for the search: behind usual ids, and away from round or extreme ones.
+FREE_IDS = 0x75D18E2B00000000
+
 #: ``place`` holds the first window in its upper half and the number of windows in its lower one.
 ROWS = "key long, content long, doc long, place long, state byte"
 
@@ -191,10 +194,22 @@ def repeated_windows(docs: DataFrame, anchored: Callable[[Block], Anchored | Non
     """``docs`` (long ``doc_id``, ``text``, ``rest``) with ``places``: its stretches of repeated windows, null if none.
 
     With ``every``, all occurrences of a repeated window count; without, only those after the first by
-    (doc_id, start).  Rows without an id are not searched.  Rows that share an id are taken as copies of
-    one row and don't repeat each other.
+    (doc_id, start).  Rows without an id are documents of their own, behind all others.  Rows that share an id
+    are taken as copies of one row and don't repeat each other.
     """
     named = docs.where("doc_id IS NOT NULL")
+    # Stored, as the texts are read several times and have to keep their numbers.
+    nameless = stage(docs.where("doc_id IS NULL").select(
+        (F.monotonically_increasing_id() + F.lit(FREE_IDS)).alias("doc_id"), "text", "rest"), "rows-without-id")
+    if not nameless.isEmpty():
+        marked = lambda rows, has_id: rows.select("doc_id", "text", F.struct("rest", F.lit(has_id).alias("has_id")).alias("rest"))
+        found = _search(marked(named, True).union(marked(nameless, False)), anchored, width, every)
+        return found.select(F.when(F.col("rest.has_id"), F.col("doc_id")).alias("doc_id"), "text", "places", "rest.rest")
+    return _search(named, anchored, width, every)
+
+
+def _search(named: DataFrame, anchored: Callable[[Block], Anchored | None], width: int, every: bool) -> DataFrame:
+    """``repeated_windows`` of rows that all have an id."""
     # The first of equal rows still stands for its text in later passes, and so do all with ``every``.
     needed = F.col("open") if every else F.col("open") & ~F.col("repeats")
     ranges = stage(_meet(named.select("doc_id", "text").mapInArrow(_ranges(anchored, width, every), ROWS), every)
@@ -212,5 +227,4 @@ def repeated_windows(docs: DataFrame, anchored: Callable[[Block], Anchored | Non
                .select("key", "doc", "repeats", "w.content", "w.place")
                .withColumn("repeats", F.col("repeats") | _elsewhere(every)))
     found = gather(ranges.where("repeats").select("doc", "place").union(windows.where("repeats").select("doc", "place")))
-    return (named.join(found, F.col("doc_id") == F.col("doc"), "left").select("doc_id", "text", "places", "rest")
-            .union(docs.where("doc_id IS NULL").select("doc_id", "text", F.lit(None).cast("array<long>"), "rest")))
+    return named.join(found, F.col("doc_id") == F.col("doc"), "left").select("doc_id", "text", "places", "rest")

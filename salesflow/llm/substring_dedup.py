@@ -125,8 +125,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
     All occurrences go, the first included; windows are judged on the input.  Returns the columns of
     ``docs`` with ``text`` cut, ``n_words`` of the input and ``n_removed`` (columns of these two names are
     replaced).  ``doc_id`` must be an integer.  A null text has no words and stays null.  Rows without
-    an id stay whole; rows that share an id are taken as copies of one row, which don't repeat each
-    other.  An empty table gives an empty table.
+    an id are documents of their own; rows that share an id are taken as copies of one row, which don't
+    repeat each other.  An empty table gives an empty table.
     """
     if width < 3:
         raise ValueError("a passage has three words or more")

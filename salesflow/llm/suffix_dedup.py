@@ -73,8 +73,8 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100) -> DataFrame:
     Earlier means a smaller ``doc_id``, or the same document and a smaller position.  Returns ``doc_id``,
     ``n_bytes`` of the UTF-8 text, ``kept`` (the remaining bytes; a cut can split a character) and
     ``removed`` (maximal removed spans as [start, end) in bytes).  ``doc_id`` must be an integer; other
-    columns are ignored.  A null text is empty.  Rows without an id stay whole; rows that share an id
-    are taken as copies of one row and get the same result.  An empty table gives an empty table.
+    columns are ignored.  A null text is empty.  Rows without an id come after all others; rows that
+    share an id are taken as copies of one row and get the same result.  An empty table gives an empty table.
     """
     docs = with_long_ids(docs).select("doc_id", "text", F.lit(True).alias("rest"))
     found = repeated_windows(docs, _first_digits(width), width, every=False)

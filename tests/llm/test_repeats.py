@@ -57,12 +57,18 @@ def test_repeated_passages_equal_brute_force(odd_docs, odd_texts, width):
     assert rows[0]["text"] is None
 
 
-def test_repeated_rows_are_one_document_and_rows_without_id_stay(spark):
+def test_repeated_rows_are_one_document_and_rows_without_id_are_searched(spark):
     text = " ".join(f"w{i}" for i in range(50))
-    docs = spark.createDataFrame([(1, text), (1, text), (None, text)], "doc_id long, text string")
-    assert [r["n_removed"] for r in remove_repeated_passages(docs).collect()] == [0, 0, 0]
+    docs = spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string")
+    assert [r["n_removed"] for r in remove_repeated_passages(docs).collect()] == [0, 0]
     assert {bytes(r["kept"]) for r in remove_repeated_bytes(docs).collect()} == {text.encode()}
 
+    other = text.replace("w", "v")
+    docs = docs.union(spark.createDataFrame([(None, text), (None, other), (None, other)], docs.schema))
+    assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in remove_repeated_passages(docs).collect()) == [(0, 50)] * 3 + [(1, 50)] * 2
+    assert sorted((r["doc_id"] or 0, bytes(r["kept"])) for r in remove_repeated_bytes(docs).collect()) == [
+        (0, b""), (0, b""), (0, other.encode()), (1, text.encode()), (1, text.encode())]
+
 
 def test_passages_beside_runs_of_different_length_equal_brute_force(spark):
     rng = np.random.default_rng(8)
