@@ -29,6 +29,15 @@ FILES_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 NATIONAL_KEYS = ["dataset", "product", "unit", "year_month"]
 
 
+def stored_table(path: str) -> str:
+    """A stored table as the source of a stream, whether ``path`` is a folder of files or a single file.
+
+    Spark streams from folders and from patterns.  A pattern that matches nothing but ``path`` covers both.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def _parquet_stream(spark: SparkSession, schema: str, folder: str, pattern: str | None,
                     max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)

@@ -17,8 +17,8 @@ from salesflow.streaming import jobs as J
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Streams over the stored ``sheet_rows`` and ``report_files`` tables of ``data_dir``."""
-    return (J.sheet_rows_stream(spark, f"{data_dir}/sheet_rows.parquet"),
-            J.files_stream(spark, f"{data_dir}/report_files.parquet"))
+    return (J.sheet_rows_stream(spark, J.stored_table(f"{data_dir}/sheet_rows.parquet")),
+            J.files_stream(spark, J.stored_table(f"{data_dir}/report_files.parquet")))
 
 
 def stream_ingest_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,3 +90,15 @@ def test_alerts_and_upsert_streams_match_batch(spark, sf0001, tmp_path):
     got = multiset(spark.read.parquet(f"{up}/current_silver").select(*[f"`{c}`" for c in OUTPUT_COLUMNS]))
     want = multiset(current_rows(spark, sf0001).select(*[f"`{c}`" for c in OUTPUT_COLUMNS]))
     assert got == want
+
+
+def test_streams_read_tables_stored_as_one_file_or_as_a_folder(spark, sf0001, tmp_path):
+    files = P.report_files(spark, sf0001)
+    files.coalesce(1).write.parquet(str(tmp_path / "folder.parquet"))
+    part = next((tmp_path / "folder.parquet").glob("part-*"))
+    part.rename(tmp_path / "single.parquet")
+    files.repartition(2).write.mode("overwrite").parquet(str(tmp_path / "folder.parquet"))
+    for name in ("single", "folder"):
+        root = str(tmp_path / name)
+        J.ingest_workbooks(spark, J.files_stream(spark, J.stored_table(f"{tmp_path}/{name}.parquet")), root, f"{root}/_c")
+        assert multiset(J.read_bronze_tables(spark, root)) == multiset(P.bronze_from_workbooks(files))
