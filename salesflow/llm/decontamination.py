@@ -68,17 +68,22 @@ class BenchmarkSuffixes:
             flat, at = Rolling(self.rows.ravel(), "words"), np.arange(len(self.rows)) * self.width
             self.begins[flat.of(at, at + self.prefix) >> np.uint64(64 - PREFIX_BITS)] = True
 
-    def __getstate__(self) -> dict:
-        """Each word once, as most stand in ``width`` windows, and without what is quickly made anew."""
+    def packed(self) -> dict:
+        """Plain arrays to send to the tasks, which need no class of this package to read them.
+
+        They hold each word once, as most stand in ``width`` windows, and not what is quickly made anew.
+        """
         words, at = np.unique(self.rows, return_inverse=True)
         state = {k: v for k, v in self.__dict__.items() if k not in ("rows", "begins")}
         return state | {"words": words, "at": at.ravel().astype(np.min_scalar_type(max(1, len(words))))}
 
-    def __setstate__(self, state: dict) -> None:
-        words, at = state.pop("words"), state.pop("at")
-        self.__dict__.update(state)
-        self.rows = words[at].reshape(-1, self.width)
-        self._mark_beginnings()
+    @classmethod
+    def unpacked(cls, state: dict) -> BenchmarkSuffixes:
+        suffixes = cls.__new__(cls)
+        suffixes.__dict__.update({k: v for k, v in state.items() if k not in ("words", "at")})
+        suffixes.rows = state["words"][state["at"]].reshape(-1, suffixes.width)
+        suffixes._mark_beginnings()
+        return suffixes
 
     def _search(self, shard: np.ndarray, after: bool) -> np.ndarray:
         """For each window, the first sorted suffix that is not before it (or that is after it)."""
@@ -114,7 +119,7 @@ class BenchmarkSuffixes:
 
 def _search_block(suffixes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tests = suffixes.value
+        tests = BenchmarkSuffixes.unpacked(suffixes.value)
         for batch in batches:
             for block in blocks(batch.column(0)):
                 rows = slice(block.first_row, block.first_row + block.n_texts)
@@ -158,18 +163,18 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, width: int = 10)
     n_blocks = size // BENCHMARK_BLOCK_BYTES + 1
     block_of: Column = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
     added = ("hits", "items", "n_words")
-    others = [c for c in docs.columns if c != "text" and c not in added]
+    others = {c: f"column_{i}" for i, c in enumerate(docs.columns) if c != "text" and c not in added}
     state = docs.select("text", F.array().cast(SPANS).alias("hits"), F.array().cast("array<string>").alias("items"),
                         F.lit(0).cast("long").alias("n_words"),
-                        F.struct(*others, F.lit(0).alias("__one")).alias("rest"))
+                        F.struct(F.lit(0).alias("none"), *(F.col(f"`{c}`").alias(name) for c, name in others.items())).alias("rest"))
     schema = state.schema
 
     def search(found: DataFrame, i: int) -> DataFrame:
         part = [(r["item_id"], r["text"]) for r in items.where(block_of == i).collect()]
-        return found.mapInArrow(_search_block(spark.sparkContext.broadcast(BenchmarkSuffixes(part, width))), schema)
+        return found.mapInArrow(_search_block(spark.sparkContext.broadcast(BenchmarkSuffixes(part, width).packed())), schema)
 
     found = reduce(search, range(n_blocks), state)
-    return found.select(*(c if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns if c not in added), *added)
+    return found.select(*(c if c == "text" else F.col("rest")[others[c]].alias(c) for c in docs.columns if c not in added), *added)
 
 
 def benchmark_text_by_document(spark: SparkSession, data_dir: str) -> DataFrame:

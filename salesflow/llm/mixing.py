@@ -99,6 +99,8 @@ def _tilts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
                  .checkpoint())
         if state.where("NOT done").isEmpty():
             break
+    else:
+        raise RuntimeError(f"no source mix found in {MAX_ITERATIONS} iterations")
     return state.select("source", "source_size", "target", "mean", "tilt")
 
 
@@ -128,7 +130,7 @@ def plan_mix(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     chosen = nearest.select(F.col("source").alias("of"), step.alias("threshold"))
     return (targets.join(tilts.select(F.col("source").alias("tilt_of"), "mean", "tilt"), F.col("source").eqNullSafe(F.col("tilt_of")), "left")
             .join(chosen, F.col("source").eqNullSafe(F.col("of")), "left")
-            .select("source", "source_size", "target", "mean", "tilt", "threshold").checkpoint())
+            .select("source", "source_size", "target", "mean", "tilt", "threshold"))
 
 
 def copies() -> Column:
@@ -145,15 +147,16 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     alike.  An empty table gives an empty table.
     """
     added = ("size", "source_size", "target", "copies")
-    kept = [c for c in docs.columns if c not in added]
+    kept = [f"`{c}`" for c in docs.columns if c not in added]
     sizes = stage(docs.select("doc_id", "source", n_words().alias("size")), "sizes")
     return _decide(docs.select(*kept, n_words().alias("size")), sizes, weights, share).select(*kept, *added)
 
 
 def _decide(docs: DataFrame, sizes: DataFrame, weights: tuple[float, ...], share: float) -> DataFrame:
-    plan = plan_mix(sizes, weighted_targets(sizes, weights, share).checkpoint()).withColumnRenamed("source", "plan_source")
+    # Of a stored table Spark knows the size, so it sends a small plan to the documents and not these to the plan.
+    plan = stage(plan_mix(sizes, weighted_targets(sizes, weights, share).checkpoint()), "mix-plan").withColumnRenamed("source", "plan_source")
     plan = plan.select("plan_source", *(F.col(c).alias(f"plan_{c}") for c in ("source_size", "target", "mean", "tilt", "threshold")))
-    joined = docs.select(F.struct(*docs.columns).alias("doc")).join(plan, F.col("doc.source").eqNullSafe(F.col("plan_source")))
+    joined = docs.select(F.struct(*(f"`{c}`" for c in docs.columns)).alias("doc")).join(plan, F.col("doc.source").eqNullSafe(F.col("plan_source")))
     row = joined.select("doc", F.col("doc.doc_id").alias("doc_id"), F.col("doc.size").alias("size"),
                         *(F.col(f"plan_{c}").alias(c) for c in ("source_size", "target", "mean", "tilt", "threshold")))
     return row.select("doc.*", "source_size", "target", copies().alias("copies"))

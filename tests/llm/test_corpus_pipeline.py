@@ -41,6 +41,15 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark, folder):
     assert set(kept[4]) <= set(kept[3])
 
 
+@pytest.mark.parametrize("name,function", corpus_pipeline.STAGES)
+def test_stages_leave_columns_of_other_names_alone(spark, folder, name, function):
+    taken = ["stays", "alone", "kept", "n_words", "hits", "items", "n_removed", "bundle", "rest", "component_id", "a.b"]
+    docs = spark.read.parquet(f"{folder[0]}/documents.parquet")
+    docs = docs.selectExpr("*", *(f"concat('{c}', doc_id) AS `{c}`" for c in taken))
+    found = function(spark, docs, folder[0]).collect()
+    assert found and all(r[c] == f"{c}{r['doc_id']}" for r in found for c in taken)
+
+
 @pytest.mark.parametrize("name,function", corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_and_empty_tables(spark, odd_docs, folder, name, function):
     without_ids = odd_docs.selectExpr("CAST(NULL AS BIGINT) AS doc_id", "text", "lang", "source", "n_chars")

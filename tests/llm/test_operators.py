@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import Counter, defaultdict
 
@@ -10,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from salesflow.llm.components import connected_components
-from salesflow.llm.decontamination import find_benchmark_text
+from salesflow.llm.decontamination import BenchmarkSuffixes, find_benchmark_text
 from salesflow.llm.license_scan import NOTICES, scan_licenses
 from salesflow.llm.mixing import MAX_COPIES, mix_sources, n_words, weighted_targets
 from salesflow.llm.quality_model import score_quality
@@ -198,3 +199,9 @@ def test_clashing_columns_repeated_rows_and_empty_tables(odd_docs, name):
     assert {"doc", "rest"} <= set(found.columns)
     assert found.count() == 2 * odd_docs.count()
     assert operator(clashing.limit(0)).count() == 0
+
+
+def test_what_is_sent_to_tasks_needs_no_package_there():
+    packed = BenchmarkSuffixes([("a", "one two three"), ("b", None)], 10).packed()
+    assert b"salesflow" not in pickle.dumps(packed)
+    assert (BenchmarkSuffixes.unpacked(packed).rows == BenchmarkSuffixes([("a", "one two three")], 10).rows).all()
