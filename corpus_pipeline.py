@@ -7,6 +7,8 @@ stage before has kept, and the folder with the other tables.  All but the last r
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,21 @@ from salesflow.llm.substring_dedup import remove_repeated_passages
 from salesflow.storage import stage
 
 
+#: Columns that the stages read; all others travel through a stage in one bundle, so no name can clash.
+READ = ("doc_id", "text", "source")
+
+
+def _keeping_columns(docs: DataFrame, stage_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``stage_of`` keeps of ``docs``, with all columns of ``docs`` as they were, whatever their names."""
+    own = {c: f"column_{i}" for i, c in enumerate(docs.columns) if c not in READ}
+    bundle = F.struct(F.lit(0).alias("none"), *(F.col(f"`{c}`").alias(name) for c, name in own.items()))
+    kept = stage_of(docs.select(*READ, bundle.alias("bundle")))
+    return kept.select(*(F.col("bundle")[own[c]].alias(c) if c in own else c for c in docs.columns))
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that the quality rules accept."""
-    return measure_repetition(docs).where("kept").select(docs.columns)
+    return _keeping_columns(docs, lambda rows: measure_repetition(rows).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,27 +42,31 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Rows that share an id are copies, of which one stays.  Rows without an id all stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words=3, max_bits=2)
+    groups = near_duplicate_groups(docs.select(*READ), shingle_words=3, max_bits=2)
     stays = groups.where("doc_id = component_id").select(F.col("doc_id").alias("stays")).distinct()
     alone = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).otherwise(0)
-    return (docs.withColumn("__alone", alone).join(stays, F.col("doc_id") == F.col("stays"), "left")
-            .where("stays IS NOT NULL OR doc_id IS NULL")
-            .dropDuplicates(["doc_id", "__alone"]).select(docs.columns))
+    return _keeping_columns(docs, lambda rows: (
+        rows.withColumn("alone", alone).join(stays, F.col("doc_id") == F.col("stays"), "left")
+        .where("stays IS NOT NULL OR doc_id IS NULL").dropDuplicates(["doc_id", "alone"])))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that occur more than once; a document of nothing else goes."""
-    cut = remove_repeated_passages(docs).where("n_removed = 0 OR n_removed < n_words")
-    if "n_chars" in docs.columns:
+    def cut_rows(rows: DataFrame) -> DataFrame:
+        found = remove_repeated_passages(rows).where("n_removed = 0 OR n_removed < n_words")
+        if "n_chars" not in docs.columns:
+            return found
+        place = f"column_{docs.columns.index('n_chars')}"
         length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-        cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, length).otherwise(F.col("n_chars")))
-    return cut.select(docs.columns)
+        now = F.when(F.col("n_removed") > 0, length).otherwise(F.col("bundle")[place])
+        return found.withColumn("bundle", F.col("bundle").withField(place, now))
+    return _keeping_columns(docs, cut_rows)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop every document that holds text of a benchmark item."""
-    found = find_benchmark_text(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return found.where(F.size("hits") == 0).select(docs.columns)
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return _keeping_columns(docs, lambda rows: find_benchmark_text(rows, benchmark).where(F.size("hits") == 0))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
