@@ -204,7 +204,11 @@ def _pack(vocabulary, limits: Limits, end: int):
     tokens, segments, loss_tokens = limits.tokens, limits.segments, limits.loss_tokens
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, last, doc_type = WordTokens(vocabulary.value), np.array([end], "<u4").tobytes(), None
+        # What is sent stays in the Python process, so later tasks there find the words that earlier ones encoded.
+        sent = vocabulary.value
+        if "words" not in sent:
+            sent["words"] = WordTokens(sent["file"])
+        words, last, doc_type = sent["words"], np.array([end], "<u4").tobytes(), None
 
         def examples() -> Iterator[Example]:
             nonlocal doc_type
@@ -256,7 +260,7 @@ def pack_examples(docs: DataFrame, limits: Limits = Limits(), vocabulary: str |
     gives an empty table.
     """
     with open(vocabulary or default_vocabulary(), encoding="utf-8") as file:  # some megabytes, whatever the corpus
-        sent = docs.sparkSession.sparkContext.broadcast(file.read())
+        sent = docs.sparkSession.sparkContext.broadcast({"file": file.read()})
     prompt = F.col("prompt") if "prompt" in docs.columns else F.lit(None).cast("string")
     slim = docs.select("doc_id", "text", prompt.alias("prompt"))
     return slim.mapInArrow(_pack(sent, limits, end), f"doc_id {slim.schema['doc_id'].dataType.simpleString()}, {PIECES}")
