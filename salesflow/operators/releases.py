@@ -66,17 +66,6 @@ def current_silver(silver: DataFrame, releases: DataFrame) -> DataFrame:
     return keep_latest(with_releases(silver, releases)).select(*[F.col(f"`{c}`") for c in CURRENT_COLUMNS])
 
 
-def merge_release(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge new release rows (current layout) into a current table by the latest-publication rule.
-
-    Rows of a release already present are dropped from ``incoming`` first, so
-    merging the same release twice is a no-op.
-    """
-    seen = current.select("release_id").distinct()
-    fresh = incoming.join(seen, "release_id", "left_anti")
-    return keep_latest(current.unionByName(fresh.select(*current.columns)))
-
-
 def received_by(releases: DataFrame, as_of: datetime) -> DataFrame:
     """Releases that had reached the landing area at ``as_of``."""
     return releases.filter(F.col("received_at").isNotNull() & (F.col("received_at") <= F.lit(as_of)))

@@ -1,16 +1,10 @@
 """Incremental refresh: rebuild only the gold years that newly arrived workbooks touch.
 
-Each run compares the workbooks that have landed (decoded sheet rows and
-workbook files) with the ones already loaded, and for the new ones only:
-
-1. builds their bronze rows (exact, since a workbook arrives whole) and writes
-   their silver rows to a folder with the number of the run;
-2. recomputes gold for the years those rows carry, from the stored silver of
-   those years, and replaces just those gold partitions;
-3. records the workbooks as loaded, which makes the run count.
-
-A run with nothing new changes nothing.  After the last arrival the gold
-tables equal a full rebuild, apart from ``created_at``, which is per run.
+Each run compares the workbooks that have landed (decoded sheet rows and workbook files) with the ones already
+loaded.  For the new ones only, it adds their silver rows (exact, since a workbook arrives whole) and computes
+gold anew for the years these rows carry.  Silver, gold and the list of loaded workbooks change in one switch,
+so a run that is stopped anywhere leaves no trace, and one with nothing new changes nothing.  After the last
+arrival the gold tables equal a full rebuild, apart from ``created_at``, which is per run.
 """
 
 from __future__ import annotations
@@ -20,50 +14,41 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.datasets import DATASETS, GOLD_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
+from salesflow.datasets import GOLD_COLUMNS, SILVER_SCHEMA
 from salesflow.operators.conform import to_silver
 from salesflow.operators.reshape import to_gold
 from salesflow.plans import pipeline as P
 from salesflow.sources import tables as T
+from salesflow.sources.published import Store
 from salesflow.storage import new_run_dir
 
 
-def _loaded(spark: SparkSession, root: str) -> DataFrame:
-    """Workbooks of finished runs, with the number of the run that loaded each."""
-    return T.read_or_empty(spark, f"{root}/loaded_sources", "source string, load int")
-
-
 def refresh_gold(spark: SparkSession, landed_rows: DataFrame, landed_files: DataFrame, root: str) -> int:
     """One incremental run over everything landed so far; returns the number of new workbooks.
 
-    A run that was stopped anywhere is made good by the next one, which has its number and overwrites
-    what it left.
+    A path can arrive as sheet rows and as a file; each counts for itself.
     """
-    recorded = _loaded(spark, root)
-    load = (recorded.agg(F.max("load")).first()[0] or 0) + 1
-    loaded = recorded.select("source")
-    new_rows = landed_rows.join(loaded, "source", "left_anti")
-    new_files = landed_files.join(loaded.withColumnRenamed("source", "path"), "path", "left_anti")
-    new_sources = (new_rows.select("source").distinct()
-                   .unionByName(new_files.select(F.col("path").alias("source"))).distinct())
-    new_count = new_sources.count()
-    if new_count == 0:
+    store = Store(spark, root)
+    loaded = store.read_or_empty("loaded_sources", "source string, kind string")
+    seen = lambda kind, name: loaded.filter(F.col("kind") == kind).select(F.col("source").alias(name))
+    new_rows = landed_rows.join(seen("rows", "source"), "source", "left_anti")
+    new_files = landed_files.join(seen("file", "path"), "path", "left_anti")
+    arrived = (new_rows.select("source", F.lit("rows").alias("kind")).distinct()
+               .unionByName(new_files.select(F.col("path").alias("source"), F.lit("file").alias("kind"))))
+    version = store.append("loaded_sources", arrived)[0]["version"]
+    count = store.read("loaded_sources", "source string, kind string", lambda p: p["version"] == version).count()
+    if count == 0:
         return 0
     bronze = P.bronze_from_sheet_rows(new_rows).unionByName(P.bronze_from_workbooks(new_files))
-    columns = [F.col(f"`{c}`") for c in SILVER_COLUMNS]
-    for d in DATASETS:
-        silver_path = T.layer_path(root, "silver", d.name)
-        silver = to_silver(P.bronze_of(bronze, d.sheet_idx)).select(*columns)
-        silver.write.mode("overwrite").partitionBy("year").parquet(f"{silver_path}/load={load}")
-        stored = spark.read.schema(f"{SILVER_SCHEMA}, load int").parquet(silver_path)
-        # Years are few; as literals they let the scan skip all other partitions.
-        years = [r[0] for r in stored.filter(F.col("load") == load).select("year").distinct().collect()]
-        touched = F.col("year").isin([y for y in years if y is not None])
-        touched = touched | F.col("year").isNull() if None in years else touched
-        T.replace_partitions(to_gold(stored.filter(touched & (F.col("load") <= load)).select(*columns)).select(*GOLD_COLUMNS),
-                             T.layer_path(root, "gold", d.name))
-    new_sources.write.mode("overwrite").parquet(f"{root}/loaded_sources/load={load}")
-    return new_count
+    known = bronze.withColumn("dataset", P.dataset_of("sheet_idx")).filter(F.col("dataset").isNotNull())
+    written = store.append("silver", to_silver(known, keep=["dataset"]), T.PARTITIONS["silver"])
+    years = {(p["dataset"], p["year"]) for p in written}
+    touched = lambda p: (p["dataset"], p["year"]) in years
+    silver = store.read("silver", f"dataset string, {SILVER_SCHEMA}", touched)
+    gold = to_gold(silver, carry=["dataset"]).select("dataset", *GOLD_COLUMNS)
+    store.replace("gold", gold, T.PARTITIONS["gold"], touched)
+    store.publish()
+    return count
 
 
 # Instants at which the landing area is refreshed when the whole history is replayed.
@@ -92,5 +77,4 @@ def incremental_gold_refresh(spark: SparkSession, data_dir: str,
     rows, files, releases = P.sheet_rows(spark, data_dir), P.report_files(spark, data_dir), P.releases(spark, data_dir)
     for cutoff in (*cutoffs, None, None):
         refresh_gold(spark, *landed_by(rows, files, releases, cutoff), root)
-    parts = [T.read_gold(spark, root, d.name).select(F.lit(d.name).alias("dataset"), *GOLD_COLUMNS) for d in DATASETS]
-    return parts[0].unionByName(parts[1])
+    return T.read_layer(Store(spark, root), "gold")

@@ -1,22 +1,25 @@
 """Layer jobs: build and store bronze, silver and gold, refresh them, register them.
 
-Each ``run_*`` job takes the folder holding the input tables and a storage
-root and writes ``<root>/<layer>/<dataset>``.  The query functions at the end
-of the module take ``(spark, data_dir)``, run the job into a fresh folder under
-the session's storage root and return what was stored, read back.
+Each ``run_*`` job takes the folder holding the input tables and the root of a store, whose tables ``bronze``,
+``silver`` and ``gold`` it replaces in one switch.  The query functions at the end of the module take
+``(spark, data_dir)``, run the job into a fresh folder under the session's storage root and return what was
+stored, read back.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.datasets import BRONZE_SCHEMA, DATASETS, DIESEL, MEASURE_CELLS, MONTHS, OIL, SILVER_SCHEMA, Dataset
+from salesflow.datasets import DATASETS, DIESEL, MEASURE_CELLS, MONTHS, OIL, Dataset
 from salesflow.functions.numbers import NUMBER_PATTERN as _NUMBER
 from salesflow.operators.conform import to_silver
 from salesflow.operators.reshape import to_gold
 from salesflow.plans import pipeline as P
 from salesflow.sources import tables as T
+from salesflow.sources.published import Store, fingerprint
 from salesflow.sources.workbooks import rejected_files
 from salesflow.storage import new_run_dir
 
@@ -29,114 +32,73 @@ def _by_dataset(rows: DataFrame) -> DataFrame:
     return rows.filter(F.col("sheet_idx").isin(known)).withColumn("dataset", P.dataset_of("sheet_idx"))
 
 
-def _written(root: str, layer: str) -> dict[str, str]:
-    return {d.name: T.layer_path(root, layer, d.name) for d in DATASETS}
-
-
-def run_bronze(spark: SparkSession, data_dir: str, root: str, carry: bool = True,
-               layer: str = "bronze") -> dict[str, str]:
-    """Repair and cast both inputs and store one bronze table per dataset, replacing earlier copies.
-
-    Both tables are written by one job, partitioned by dataset, so the per-sheet
-    offsets and the workbook decode are computed once.
-    """
-    rows = P.bronze_from_sheet_rows(P.sheet_rows(spark, data_dir), carry=carry).unionByName(
-        P.bronze_from_workbooks(P.report_files(spark, data_dir)))
-    T.write_layer(_by_dataset(rows), root, layer, by_year=False)
-    return _written(root, layer)
-
+def run_bronze(spark: SparkSession, rows: DataFrame, root: str) -> None:
+    """Store bronze rows of both datasets, replacing earlier ones."""
+    store = Store(spark, root)
+    T.write_layer(store, "bronze", _by_dataset(rows))
+    store.publish()
 
-def run_bronze_from_sheet_rows(spark: SparkSession, data_dir: str, root: str, carry: bool = True,
-                               layer: str = "bronze") -> dict[str, str]:
-    rows = P.bronze_from_sheet_rows(P.sheet_rows(spark, data_dir), carry=carry)
-    T.write_layer(_by_dataset(rows), root, layer, by_year=False)
-    return _written(root, layer)
 
-
-def run_bronze_from_workbooks(spark: SparkSession, files: DataFrame, root: str) -> dict[str, str]:
+def run_bronze_from_workbooks(spark: SparkSession, files: DataFrame, root: str) -> None:
     """Extraction job over workbook files; unreadable or sheetless files go to ``rejected_files``.
 
     A bad file contributes no rows and does not stop the run.
     """
-    T.write_layer(_by_dataset(P.bronze_from_workbooks(files)), root, "bronze", by_year=False)
-    paths = _written(root, "bronze")
-    rejected = f"{root.rstrip('/')}/rejected_files"
-    T.write_table(rejected_files(files), rejected)
-    paths["rejected_files"] = rejected
-    return paths
-
+    store = Store(spark, root)
+    T.write_layer(store, "bronze", _by_dataset(P.bronze_from_workbooks(files)))
+    store.replace("rejected_files", rejected_files(files))
+    store.publish()
 
-def run_silver(spark: SparkSession, root: str, dataset: Dataset, fmt: str = "parquet") -> str:
-    """Stored bronze of one dataset to the silver table, replacing the whole table."""
-    return T.write_silver(to_silver(T.read_bronze(spark, root, dataset.name)), root, dataset.name, fmt)
 
+def run_silver(spark: SparkSession, root: str, dataset: Dataset) -> None:
+    """Stored bronze of one dataset to its silver table, replacing the whole table."""
+    store = Store(spark, root)
+    bronze = T.read_layer(store, "bronze").filter(F.col("dataset") == dataset.name)
+    T.write_layer(store, "silver", to_silver(bronze, keep=["dataset"]), dataset.name)
+    store.publish()
 
-def run_gold(spark: SparkSession, root: str, dataset: Dataset, fmt: str = "parquet",
-             created_at: Column | None = None) -> str:
-    """Stored silver of one dataset to the long gold table, replacing the whole table."""
-    silver = T.read_silver(spark, root, dataset.name, fmt)
-    return T.write_gold(to_gold(silver, created_at=created_at), root, dataset.name, fmt)
 
+def run_gold(spark: SparkSession, root: str, dataset: Dataset, created_at: Column | None = None) -> None:
+    """Stored silver of one dataset to its long gold table, replacing the whole table."""
+    store = Store(spark, root)
+    silver = T.read_layer(store, "silver").filter(F.col("dataset") == dataset.name)
+    T.write_layer(store, "gold", to_gold(silver, created_at=created_at, carry=["dataset"]), dataset.name)
+    store.publish()
 
-def run_silver_all(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, str]:
-    """Stored bronze of both datasets to their silver tables in one job, replacing them."""
-    bronze = spark.read.schema(BRONZE_SCHEMA + ", dataset string").parquet(T.layer_path(root, "bronze"))
-    T.write_layer(to_silver(bronze, keep=["dataset"]), root, "silver", by_year=True, fmt=fmt)
-    return _written(root, "silver")
 
+def run_full_refresh(spark: SparkSession, data_dir: str, root: str) -> None:
+    """Rebuild bronze, then silver, then gold of both datasets, one job each, and publish them together.
 
-def run_gold_all(spark: SparkSession, root: str, fmt: str = "parquet", created_at: Column | None = None) -> dict[str, str]:
-    """Stored silver of both datasets to their gold tables in one job, replacing them."""
-    reader = spark.read.format(fmt)
-    if fmt == "parquet":
-        reader = reader.schema(SILVER_SCHEMA + ", dataset string")
-    silver = reader.load(T.layer_path(root, "silver"))
-    # Silver is read split by split from its year folders, so each task writes few gold partitions.
-    T.write_layer(to_gold(silver, created_at=created_at, carry=["dataset"]), root, "gold", by_year=True, fmt=fmt,
-                  rebalance=False)
-    return _written(root, "gold")
-
-
-def run_full_refresh(spark: SparkSession, data_dir: str, root: str, fmt: str = "parquet") -> list[tuple[str, str, str]]:
-    """Rebuild bronze, then silver, then gold of both datasets; the first failure stops the run.
-
-    Each layer is one job writing both datasets.  Returns (layer, dataset,
-    path) of every table written, in write order.
+    The first failure stops the run and leaves the tables as they were.  A rerun over the same input goes on
+    behind the last layer that was finished.
     """
-    written = []
-    for layer, job in (("bronze", lambda: run_bronze(spark, data_dir, root)),
-                       ("silver", lambda: run_silver_all(spark, root, fmt)),
-                       ("gold", lambda: run_gold_all(spark, root, fmt))):
-        written += [(layer, name, path) for name, path in job().items()]
-    return written
-
-
-def _read_layer(spark: SparkSession, root: str, layer: str, dataset: str) -> DataFrame:
-    reader = {"bronze": T.read_bronze, "silver": T.read_silver, "gold": T.read_gold}[layer]
-    return reader(spark, root, dataset)
-
-
-def layer_counts(spark: SparkSession, root: str, written: list[tuple[str, str, str]]) -> DataFrame:
-    """One row per stored table with its row count, as read back from storage."""
-    parts = [
-        _read_layer(spark, root, layer, name).agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(layer).alias("layer"), F.lit(name).alias("dataset"), "rows")
-        for layer, name, _ in written
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-TABLE_NAMES = [(f"{layer}_{d.name}", layer, d) for layer in T.LAYERS for d in DATASETS]
+    inputs = P.sheet_rows(spark, data_dir), P.report_files(spark, data_dir)
+    store = Store(spark, root, run=f"refresh-{fingerprint(*inputs)}")
+    for layer, rows, options in (
+            ("bronze", lambda: _by_dataset(P.bronze(spark, data_dir)), {}),
+            ("silver", lambda: to_silver(T.read_layer(store, "bronze"), keep=["dataset"]), {}),
+            # Silver is read split by split from its year folders, so each task writes few gold partitions.
+            ("gold", lambda: to_gold(T.read_layer(store, "silver"), carry=["dataset"]), {"rebalance": False})):
+        if layer not in store.finished:
+            T.write_layer(store, layer, rows(), **options)
+    store.publish()
+
+
+def layer_counts(spark: SparkSession, root: str) -> DataFrame:
+    """One row per layer and dataset with its row count, as read back from storage."""
+    store = Store(spark, root)
+    names = spark.createDataFrame([(d.name,) for d in DATASETS], "dataset string")
+    parts = [names.join(T.read_layer(store, layer).groupBy("dataset").agg(F.count(F.lit(1)).alias("rows")), "dataset", "left")
+             .select(F.lit(layer).alias("layer"), "dataset", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
+             for layer in T.LAYERS]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def register_layers(spark: SparkSession, root: str) -> DataFrame:
     """Register the six stored tables by name and describe them with SQL over those names."""
-    parts = []
-    for name, layer, d in TABLE_NAMES:
-        T.register_table(spark, name, T.layer_path(root, layer, d.name), partitioned=layer != "bronze")
+    store, parts = Store(spark, root), []
+    for layer, d in ((layer, d) for layer in T.LAYERS for d in DATASETS):
+        name = T.register_layer(store, layer, d.name)
         if layer == "bronze":
             partitions = "CAST(NULL AS BIGINT)"
         else:
@@ -173,39 +135,36 @@ def layer_balance(spark: SparkSession, root: str) -> DataFrame:
          & (F.abs(F.col("silver_volume") - F.col("gold_volume")) <= tolerance)).alias("balanced"))
 
 
-def _stored_bronze(spark: SparkSession, root: str) -> DataFrame:
-    return T.read_bronze(spark, root, OIL.name).unionByName(T.read_bronze(spark, root, DIESEL.name))
+# ---------------------------------------------------------------- queries over (spark, data_dir)
 
+def _stored_bronze(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    root = new_run_dir(spark, "bronze")
+    run_bronze(spark, rows, root)
+    return T.read_layer(Store(spark, root), "bronze").drop("dataset")
 
-# ---------------------------------------------------------------- queries over (spark, data_dir)
 
 def bronze_from_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repaired, typed bronze rows of decoded sheets, as stored in the two bronze tables."""
-    root = new_run_dir(spark, "bronze")
-    run_bronze_from_sheet_rows(spark, data_dir, root)
-    return _stored_bronze(spark, root)
+    return _stored_bronze(spark, P.bronze_from_sheet_rows(P.sheet_rows(spark, data_dir)))
 
 
 def bronze_no_carry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze with the shift counter restarted in every sheet, stored apart from the default bronze."""
-    root = new_run_dir(spark, "bronze-no-carry")
-    run_bronze_from_sheet_rows(spark, data_dir, root, carry=False, layer="bronze_no_carry")
-    return (T.read_bronze(spark, root, OIL.name, layer="bronze_no_carry")
-            .unionByName(T.read_bronze(spark, root, DIESEL.name, layer="bronze_no_carry")))
+    return _stored_bronze(spark, P.bronze_from_sheet_rows(P.sheet_rows(spark, data_dir), carry=False))
 
 
 def bronze_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole extraction job over workbook files, as stored in the two bronze tables."""
     root = new_run_dir(spark, "bronze-workbooks")
     run_bronze_from_workbooks(spark, P.report_files(spark, data_dir), root)
-    return _stored_bronze(spark, root)
+    return T.read_layer(Store(spark, root), "bronze").drop("dataset")
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every layer of both datasets and report the rows of each stored table."""
     root = new_run_dir(spark, "full-refresh")
-    written = run_full_refresh(spark, data_dir, root)
-    return layer_counts(spark, root, written)
+    run_full_refresh(spark, data_dir, root)
+    return layer_counts(spark, root)
 
 
 def register_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,33 +181,33 @@ def layer_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return layer_balance(spark, root)
 
 
-def _silver_query(dataset: Dataset):
-    def query(spark: SparkSession, data_dir: str) -> DataFrame:
-        root = new_run_dir(spark, f"silver-{dataset.name}")
-        run_bronze(spark, data_dir, root)
-        run_silver(spark, root, dataset)
-        return T.read_silver(spark, root, dataset.name)
-    query.__name__ = f"silver_{dataset.name}"
-    query.__doc__ = f"Bronze to the typed wide silver table of {dataset.description}, stored by year."
-    return query
-
-
-def _gold_query(dataset: Dataset):
-    def query(spark: SparkSession, data_dir: str) -> DataFrame:
-        root = new_run_dir(spark, f"gold-{dataset.name}")
-        run_bronze(spark, data_dir, root)
-        run_silver(spark, root, dataset)
-        run_gold(spark, root, dataset)
-        return T.read_gold(spark, root, dataset.name)
-    query.__name__ = f"gold_{dataset.name}"
-    query.__doc__ = f"Silver to the long monthly gold table of {dataset.description}, stored by year."
-    return query
-
-
-silver_oil_fuels = _silver_query(OIL)
-silver_diesel = _silver_query(DIESEL)
-gold_oil_fuels = _gold_query(OIL)
-gold_diesel = _gold_query(DIESEL)
+def _stored_dataset(spark: SparkSession, data_dir: str, dataset: Dataset, *jobs: Callable) -> str:
+    """The root of a fresh store that holds bronze and what ``jobs`` make of one dataset."""
+    root = new_run_dir(spark, dataset.name)
+    run_bronze(spark, P.bronze(spark, data_dir), root)
+    for job in jobs:
+        job(spark, root, dataset)
+    return root
+
+
+def silver_oil_fuels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze to the typed wide silver table of oil derivatives, stored by year."""
+    return T.read_silver(spark, _stored_dataset(spark, data_dir, OIL, run_silver), OIL.name)
+
+
+def silver_diesel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze to the typed wide silver table of diesel by type, stored by year."""
+    return T.read_silver(spark, _stored_dataset(spark, data_dir, DIESEL, run_silver), DIESEL.name)
+
+
+def gold_oil_fuels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver to the long monthly gold table of oil derivatives, stored by year."""
+    return T.read_gold(spark, _stored_dataset(spark, data_dir, OIL, run_silver, run_gold), OIL.name)
+
+
+def gold_diesel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver to the long monthly gold table of diesel by type, stored by year."""
+    return T.read_gold(spark, _stored_dataset(spark, data_dir, DIESEL, run_silver, run_gold), DIESEL.name)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB, over the input tables)

@@ -13,6 +13,7 @@ from salesflow.operators.repair import sheet_offsets, with_shift
 from salesflow.plans import pipeline as P
 from salesflow.plans import sqltext as sql
 from salesflow.sources import tables as T
+from salesflow.sources.published import Store
 from salesflow.storage import new_run_dir, stage
 
 
@@ -98,28 +99,26 @@ def validate_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.validate_source(Q.rule_flags(P.sheet_rows(spark, data_dir)))
 
 
-def run_quarantine(spark: SparkSession, data_dir: str, root: str) -> dict[str, str]:
-    """Write rows breaking a rule, with their reasons, to a quarantine table; the rest go to bronze.
+def run_quarantine(spark: SparkSession, data_dir: str, root: str) -> None:
+    """Write rows breaking a rule, with their reasons, to the table ``quarantine``; the rest go to bronze.
 
     The rules are applied once, in a stored table that both writes read.
     """
     marked = Q.quarantine_reasons(Q.rule_flags(P.repaired_sheet_rows(P.sheet_rows(spark, data_dir))))
     checked = stage(marked.drop(*Q.RULES, "year_key"), "checked-rows")
-    quarantine = f"{root.rstrip('/')}/quarantine/sheet_rows"
-    T.write_table(checked.filter(F.size("reasons") > 0).select(*POSITION, "reasons"), quarantine)
-    accepted = cast_bronze(checked.filter(F.size("reasons") == 0)).select(*P.BRONZE_ORDER)
+    store = Store(spark, root)
+    store.replace("quarantine", checked.filter(F.size("reasons") > 0).select(*POSITION, "reasons"))
+    accepted = cast_bronze(checked.filter(F.size("reasons") == 0))
     accepted = accepted.filter(F.col("sheet_idx").isin([d.sheet_idx for d in DATASETS]))
-    T.write_layer(accepted.withColumn("dataset", P.dataset_of("sheet_idx")), root, "bronze_accepted", by_year=False)
-    paths = {"quarantine": quarantine}
-    paths.update({d.name: T.layer_path(root, "bronze_accepted", d.name) for d in DATASETS})
-    return paths
+    T.write_layer(store, "bronze", accepted.withColumn("dataset", P.dataset_of("sheet_idx")))
+    store.publish()
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows breaking a validation rule with the rules they break, as stored in the quarantine table."""
     root = new_run_dir(spark, "quarantine")
-    paths = run_quarantine(spark, data_dir, root)
-    return spark.read.parquet(paths["quarantine"])
+    run_quarantine(spark, data_dir, root)
+    return Store(spark, root).read("quarantine", "source string, sheet_idx int, row_idx long, reasons array<string>")
 
 
 def cast_failure_cells(spark: SparkSession, data_dir: str) -> DataFrame:

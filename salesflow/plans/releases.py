@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.datasets import DIESEL, OIL, Dataset
 from salesflow.operators import releases as RL
 from salesflow.operators import reports as R
-from salesflow.operators.reshape import to_gold
+from salesflow.plans import current as C
 from salesflow.plans import pipeline as P
 from salesflow.sources import tables as T
+from salesflow.sources.published import Store
 from salesflow.storage import new_run_dir, stage
 
 OUTPUT_COLUMNS = [c for c in RL.CURRENT_COLUMNS if c != "published_at"]
@@ -37,30 +37,12 @@ def _joined(spark: SparkSession, data_dir: str, releases: DataFrame | None = Non
     return spark.read.parquet(path)
 
 
-def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current silver rows, with ``published_at`` kept for later merges."""
-    return RL.keep_latest(_joined(spark, data_dir)).select(*[F.col(f"`{c}`") for c in RL.CURRENT_COLUMNS])
-
-
-def run_upsert_current_silver(spark: SparkSession, data_dir: str, root: str) -> str:
-    """Merge every release into the current silver table stored under ``root``, if there is one yet.
-
-    Each merge writes a new version beside the one it reads, partitioned by year; returns its folder.
-    """
-    table = f"{root.rstrip('/')}/current/silver"
-    rows = current_rows(spark, data_dir)
-    try:
-        versions = spark.read.parquet(table)
-        newest = versions.agg(F.max("version")).first()[0]
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        newest = 0
-    else:
-        rows = RL.merge_release(versions.filter(F.col("version") == newest).select(*rows.columns), rows)
-    path = f"{table}/version={newest + 1}"
-    T.write_table(rows, path, "year")
-    return path
+def run_upsert_current_silver(spark: SparkSession, data_dir: str, root: str, gold: bool = False) -> None:
+    """Merge the releases that arrived as files, then those that arrived as sheet rows, into the current tables."""
+    releases = P.releases(spark, data_dir)
+    for bronze in (P.bronze_from_workbooks(P.report_files(spark, data_dir)),
+                   P.bronze_from_sheet_rows(P.sheet_rows(spark, data_dir))):
+        C.merge_releases(Store(spark, root), C.release_rows(bronze, releases), gold=gold)
 
 
 def _select_output(df: DataFrame) -> DataFrame:
@@ -70,8 +52,25 @@ def _select_output(df: DataFrame) -> DataFrame:
 def upsert_current_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current silver table: per office and grain, the latest published release's rows."""
     root = new_run_dir(spark, "current")
-    path = run_upsert_current_silver(spark, data_dir, root)
-    return _select_output(spark.read.parquet(path))
+    run_upsert_current_silver(spark, data_dir, root)
+    return _select_output(C.read_current_silver(spark, root))
+
+
+def latest_releases(rows: DataFrame) -> DataFrame:
+    """Each office's release that was published last, among those with rows."""
+    newest = rows.groupBy("office").agg(F.max(F.struct("published_at", "release_id")).alias("newest"))
+    return newest.select("newest.release_id")
+
+
+def withdraw_releases(spark: SparkSession, data_dir: str, withdrawn: list[int] | None = None) -> DataFrame:
+    """What changes in the current figures when releases are withdrawn: by default each office's latest."""
+    root = new_run_dir(spark, "withdrawn")
+    run_upsert_current_silver(spark, data_dir, root, gold=True)
+    store = Store(spark, root)
+    if withdrawn is None:
+        withdrawn = latest_releases(store.read_or_empty("release_rows", C.ROWS_SCHEMA))
+    changes = C.withdraw_releases(store, withdrawn)
+    return changes.select("change", *[F.col(f"`{c}`") for c in OUTPUT_COLUMNS])
 
 
 def as_of_silver(spark: SparkSession, data_dir: str, as_of: datetime = RL.DEFAULT_AS_OF) -> DataFrame:
@@ -92,22 +91,12 @@ def silver_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*[F.col(f"`{c}`") for c in OUTPUT_COLUMNS], "valid_from", "valid_to")
 
 
-def _current_gold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return to_gold(current_rows(spark, data_dir), carry=["dataset", "office", "release_id"])
-
-
-def run_current_gold(spark: SparkSession, data_dir: str, root: str) -> str:
-    path = f"{root.rstrip('/')}/current/gold"
-    T.write_table(_current_gold_rows(spark, data_dir), path, "year")
-    return path
-
-
 def current_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long monthly table of the current figures, stored by year and read back."""
     root = new_run_dir(spark, "current-gold")
-    path = run_current_gold(spark, data_dir, root)
+    run_upsert_current_silver(spark, data_dir, root, gold=True)
     cols = ["dataset", "office", "release_id", "product", "unit", "uf", "volume", "year_month", "created_at", "year"]
-    return spark.read.parquet(path).select(*cols)
+    return C.read_current_gold(spark, root).select(*cols)
 
 
 def _current_volumes(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:

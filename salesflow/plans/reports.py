@@ -19,6 +19,7 @@ from salesflow.operators import series as S
 from salesflow.plans import layers as L
 from salesflow.plans import pipeline as P
 from salesflow.sources import tables as T
+from salesflow.sources.published import Store
 from salesflow.storage import new_run_dir
 
 
@@ -92,8 +93,7 @@ def period_volume(spark: SparkSession, data_dir: str, start: date = date(2010, 1
     """Volume of a span of months, read from the stored gold tables only for the years it touches."""
     root = new_run_dir(spark, "period")
     L.run_full_refresh(spark, data_dir, root)
-    stored = [T.read_gold(spark, root, d.name).withColumn("dataset", F.lit(d.name)) for d in (OIL, DIESEL)]
-    return R.period_volume(stored[0].unionByName(stored[1]), start, end)
+    return R.period_volume(T.read_layer(Store(spark, root), "gold"), start, end)
 
 
 def seasonality_profile(spark: SparkSession, data_dir: str) -> DataFrame:

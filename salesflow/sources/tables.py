@@ -1,14 +1,9 @@
 """Scans and sinks of the stored layers, and their registration in the catalog.
 
-A layer is stored as ``<root>/<layer>/dataset=<name>``: one folder per dataset,
-each a table of its own.  Bronze tables are unpartitioned; silver and gold are
-partitioned by ``year``.  Because the dataset folders use the partition naming,
-one job can write both datasets of a layer at once (partitioned by
-``dataset``), while a job for a single dataset writes its folder directly.  Every write replaces the whole
-table with a static overwrite, so years absent from the new data disappear,
-whatever the session's partition overwrite mode.  Before a partitioned write
-the rows are rebalanced by year, which keeps the number of files per year in
-line with the data instead of with the number of upstream tasks.
+The layers bronze, silver and gold are tables of one :class:`~salesflow.sources.published.Store`, which makes
+every change visible in one switch.  Each layer holds both datasets, with ``dataset`` as a partition column;
+silver and gold are also partitioned by ``year``.  A write replaces the whole layer or one dataset of it, so
+years absent from the new data disappear.
 """
 
 from __future__ import annotations
@@ -17,9 +12,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.datasets import BRONZE_SCHEMA, GOLD_COLUMNS, GOLD_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
+from salesflow.datasets import BRONZE_SCHEMA, GOLD_COLUMNS, GOLD_SCHEMA, POSITION, RAW_CELLS, SILVER_COLUMNS, SILVER_SCHEMA
+from salesflow.sources.published import Store, register_view
 
 LAYERS = ("bronze", "silver", "gold")
+SCHEMAS = {"bronze": BRONZE_SCHEMA, "silver": SILVER_SCHEMA, "gold": GOLD_SCHEMA}
+COLUMNS = {"bronze": POSITION + RAW_CELLS, "silver": SILVER_COLUMNS, "gold": GOLD_COLUMNS}
+PARTITIONS = {"bronze": ("dataset",), "silver": ("dataset", "year"), "gold": ("dataset", "year")}
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,54 +26,22 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def layer_path(root: str, layer: str, dataset: str | None = None) -> str:
-    """Folder of one dataset's table in a layer, or of the whole layer when ``dataset`` is None."""
-    base = f"{root.rstrip('/')}/{layer}"
-    return base if dataset is None else f"{base}/dataset={dataset}"
-
-
-def write_layer(df: DataFrame, root: str, layer: str, by_year: bool, fmt: str = "parquet",
-                rebalance: bool = True) -> str:
-    """Replace every dataset table of a layer in one job; ``df`` carries a ``dataset`` column.
-
-    A year-partitioned layer is rebalanced by (dataset, year) before writing,
-    so each partition gets files sized by its data rather than one file per
-    upstream task.  ``rebalance=False`` skips that shuffle when the input is
-    already read by year, as gold is from the year-partitioned silver.
-    """
-    path = layer_path(root, layer)
-    parts = ["dataset", "year"] if by_year else ["dataset"]
-    writer_df = df.hint("rebalance", *parts) if by_year and rebalance else df
-    (writer_df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(*parts).save(path))
-    return path
-
-
-def write_table(df: DataFrame, path: str, partition_by: str | None = None, fmt: str = "parquet") -> None:
-    """Replace the table at ``path`` with ``df``."""
-    writer_df = df.hint("rebalance", partition_by) if partition_by else df
-    writer = writer_df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write ``df`` as a new table at ``path``, with files that follow the data of each partition."""
+    writer = (df.hint("rebalance", partition_by) if partition_by else df).write
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.save(path)
-
+    writer.parquet(path)
 
-def replace_partitions(df: DataFrame, path: str, partition_by: str = "year", fmt: str = "parquet") -> None:
-    """Replace only the ``partition_by`` partitions present in ``df``; others stay as they are."""
-    (df.hint("rebalance", partition_by).write.format(fmt).mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).save(path))
 
+def write_layer(store: Store, layer: str, rows: DataFrame, dataset: str | None = None, rebalance: bool = True) -> None:
+    """Write a layer anew, or only one ``dataset`` of it; ``rows`` carry a ``dataset`` column.
 
-def write_silver(df: DataFrame, root: str, dataset: str, fmt: str = "parquet") -> str:
-    path = layer_path(root, "silver", dataset)
-    write_table(df.select(*[F.col(f"`{c}`") for c in SILVER_COLUMNS]), path, "year", fmt)
-    return path
-
-
-def write_gold(df: DataFrame, root: str, dataset: str, fmt: str = "parquet") -> str:
-    path = layer_path(root, "gold", dataset)
-    write_table(df.select(*GOLD_COLUMNS), path, "year", fmt)
-    return path
+    The change is the store's own until it publishes.
+    """
+    covers = (lambda p: True) if dataset is None else (lambda p: p["dataset"] == dataset)
+    columns = [f"`{c}`" for c in ("dataset", *COLUMNS[layer])]
+    store.replace(layer, rows.select(*columns), PARTITIONS[layer], covers, rebalance=rebalance and layer != "bronze")
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -87,54 +54,31 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _layer_was_written(spark: SparkSession, path: str) -> bool:
-    """Has one job written the whole layer that the dataset folder ``path`` belongs to?"""
-    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rpartition('/')[0]}/_SUCCESS")
-    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
-
+def read_layer(store: Store, layer: str, dataset: str | None = None) -> DataFrame:
+    """A layer in its declared column order behind ``dataset``, or the rows of one dataset without that column.
 
-def _load(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
-    """A stored table; raises if it was never written.
-
-    A layer written as a whole has no folder for a dataset without rows; that one reads as empty.
+    Raises if the layer was never written.
     """
-    reader = spark.read.format(fmt)
-    if fmt == "parquet":
-        reader = reader.schema(schema)
-    try:
-        return reader.load(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc) or not _layer_was_written(spark, path):
-            raise
-        return spark.createDataFrame([], schema)
+    rows = store.read(layer, f"dataset string, {SCHEMAS[layer]}")
+    columns = [F.col(f"`{c}`") for c in COLUMNS[layer]]
+    return rows.select("dataset", *columns) if dataset is None else rows.filter(F.col("dataset") == dataset).select(*columns)
 
 
-def _ordered(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*[F.col(f"`{c}`") for c in columns])
+def read_bronze(spark: SparkSession, root: str, dataset: str) -> DataFrame:
+    return read_layer(Store(spark, root), "bronze", dataset)
 
 
-def read_bronze(spark: SparkSession, root: str, dataset: str, layer: str = "bronze") -> DataFrame:
-    return _load(spark, layer_path(root, layer, dataset), BRONZE_SCHEMA)
+def read_silver(spark: SparkSession, root: str, dataset: str) -> DataFrame:
+    return read_layer(Store(spark, root), "silver", dataset)
 
 
-def read_silver(spark: SparkSession, root: str, dataset: str, fmt: str = "parquet") -> DataFrame:
-    """Silver in its declared column order (a partitioned read would move ``year`` last)."""
-    return _ordered(_load(spark, layer_path(root, "silver", dataset), SILVER_SCHEMA, fmt), SILVER_COLUMNS)
+def read_gold(spark: SparkSession, root: str, dataset: str) -> DataFrame:
+    return read_layer(Store(spark, root), "gold", dataset)
 
 
-def read_gold(spark: SparkSession, root: str, dataset: str, fmt: str = "parquet") -> DataFrame:
-    return _ordered(_load(spark, layer_path(root, "gold", dataset), GOLD_SCHEMA, fmt), GOLD_COLUMNS)
-
-
-def register_table(spark: SparkSession, name: str, path: str, partitioned: bool, fmt: str = "parquet") -> None:
-    """Make a stored table queryable by ``name``; existing year partitions become visible.
-
-    Registering again replaces the definition and leaves the data alone.  A managed table of that name is
-    not touched, since dropping it would delete its data.
-    """
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
-        raise ValueError(f"{name} is a managed table")
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    spark.catalog.createTable(name, path=path, source=fmt)
-    if partitioned:
-        spark.catalog.recoverPartitions(name)
+def register_layer(store: Store, layer: str, dataset: str) -> str:
+    """Make the published table of a layer and dataset queryable by ``<layer>_<dataset>``; returns that name."""
+    name = f"{layer}_{dataset}"
+    fields = dict(field.strip().replace("`", "").split(" ") for field in SCHEMAS[layer].split(","))
+    register_view(store, name, layer, ", ".join(f"`{c}` {fields[c]}" for c in COLUMNS[layer]), {"dataset": dataset})
+    return name

@@ -1,59 +1,39 @@
 """Keep the stored current silver and gold tables up to date with the workbook files that arrive.
 
-Each batch of files is decoded once into bronze.  A grain belongs to one year, so the batch then replaces
-only the year partitions that its rows touch, computed from the bronze of this batch and those before it.
-Nothing is read from a table that is being replaced, and a batch that is repeated after a stop has the
-same number: it replaces what it left, and the tables end as if it had never stopped.
+Each batch of files is decoded once into bronze and merged from there.  Bronze, the list of rejected files and
+the current tables change in one switch, which also notes the number of the batch.  So a batch that is repeated
+after a stop is merged once, and the tables end as if the job had never stopped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from salesflow.datasets import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
-from salesflow.operators import releases as RL
-from salesflow.operators.conform import to_silver
-from salesflow.operators.reshape import to_gold
+from salesflow.datasets import BRONZE_SCHEMA
 from salesflow.plans import pipeline as P
-from salesflow.sources import tables as T
+from salesflow.plans.current import merge_releases, release_rows
+from salesflow.sources.published import Store
 from salesflow.sources.workbooks import rejected_files
-from salesflow.streaming.engine import run_available, write_batch
+from salesflow.streaming.engine import run_available
 
-BATCH = "input string, batch_id int"
-GOLD_KEYS = ["dataset", "office", "release_id"]
-CURRENT_GOLD_SCHEMA = f"dataset string, office string, release_id bigint, {GOLD_SCHEMA}"
+INPUT = "landed_files"
 
 
-def merge_files(files: DataFrame, batch_id: int, releases: DataFrame, root: str) -> None:
+def merge_files(files: DataFrame, number: int, releases: DataFrame, root: str) -> None:
     """Carry one batch of workbook files into bronze and the current tables under ``root``.
 
     Files that arrived in an earlier batch are left out.  Damaged files are listed in ``rejected_files``
     with the reason.  Rows of a file without a release stay in bronze only.
     """
-    spark = files.sparkSession
-    seen = T.read_or_empty(spark, f"{root}/files", f"path string, {BATCH}").filter(F.col("batch_id") < batch_id)
-    fresh = files.join(seen.select("path"), "path", "left_anti")
-    write_batch(rejected_files(fresh), f"{root}/rejected_files", "workbooks", batch_id)
-    write_batch(P.bronze_from_workbooks(fresh), f"{root}/bronze", "workbooks", batch_id)
-
-    bronze = T.read_or_empty(spark, f"{root}/bronze", f"{BRONZE_SCHEMA}, {BATCH}").filter(F.col("batch_id") <= batch_id)
-    known = bronze.withColumn("dataset", P.dataset_of("sheet_idx")).filter(F.col("dataset").isNotNull())
-    silver = f"{root}/release_rows"
-    write_batch(to_silver(known.filter(F.col("batch_id") == batch_id), keep=["dataset", "source"]), silver,
-                "workbooks", batch_id, "year")
-    rows = T.read_or_empty(spark, silver, f"dataset string, source string, {SILVER_SCHEMA}, {BATCH}")
-    # Years are few; as literals they let the scan skip all other partitions.
-    years = [r[0] for r in rows.filter(F.col("batch_id") == batch_id).select("year").distinct().collect()]
-    if years:
-        touched = F.col("year").isin([y for y in years if y is not None])
-        touched = touched | F.col("year").isNull() if None in years else touched
-        announced = RL.current_silver(rows.filter(touched & (F.col("batch_id") <= batch_id)), releases)
-        T.replace_partitions(announced, f"{root}/current/silver")
-        stored = T.read_or_empty(spark, f"{root}/current/silver", f"{SILVER_SCHEMA}, dataset string, office string, release_id bigint")
-        current = stored.filter(touched).select(*GOLD_KEYS, *[F.col(f"`{c}`") for c in SILVER_COLUMNS])
-        T.replace_partitions(to_gold(current, carry=GOLD_KEYS), f"{root}/current/gold")
-    write_batch(fresh.select("path"), f"{root}/files", "workbooks", batch_id)
+    store = Store(files.sparkSession, root)
+    if store.merged.get(INPUT, -1) >= number:
+        return
+    fresh = files.join(store.read_or_empty("landed", "path string"), "path", "left_anti")
+    store.append("rejected_files", rejected_files(fresh))
+    version = store.append("bronze", P.bronze_from_workbooks(fresh))[0]["version"]
+    store.append("landed", fresh.select("path"))
+    bronze = store.read("bronze", BRONZE_SCHEMA, lambda p: p["version"] == version)
+    merge_releases(store, release_rows(bronze, releases), batch=(INPUT, number))
 
 
 def refresh_current(stream: DataFrame, releases: DataFrame, root: str, checkpoint: str) -> None:
@@ -61,9 +41,4 @@ def refresh_current(stream: DataFrame, releases: DataFrame, root: str, checkpoin
 
     ``stream`` has the layout of Spark's ``binaryFile`` source, with ``path`` as ``releases`` names it in ``source``.
     """
-    run_available(stream, lambda batch, batch_id: merge_files(batch, batch_id, releases, root), checkpoint)
-
-
-def read_current_gold(spark: SparkSession, root: str) -> DataFrame:
-    """The current monthly figures; empty before any announced file has arrived."""
-    return T.read_or_empty(spark, f"{root}/current/gold", CURRENT_GOLD_SCHEMA)
+    run_available(stream, lambda batch, number: merge_files(batch, number, releases, root), checkpoint)

@@ -7,7 +7,7 @@ and not with what arrived before.
 
 Decoded sheet rows need more care.  Rows of a workbook's first sheet are final as they arrive.  The
 rotation of a later sheet's rows depends on how many rows the sheets before it have, which no single
-batch can tell, so these rows are held until the caller says that the input is complete.
+batch can tell.  So these rows are held until the caller says that their workbook is complete.
 """
 
 from __future__ import annotations
@@ -22,10 +22,6 @@ from salesflow.operators.repair import LAST_SHEET, sheet_offsets
 from salesflow.plans import pipeline as P
 from salesflow.sources.tables import read_or_empty
 
-# Batch id of the held rows, which are finished together; batches of a stream count from 0.
-COMPLETED = -1
-
-
 def write_batch(df: DataFrame, table: str, source: str, batch_id: int, by: str | None = None) -> None:
     """Store one batch of the input ``source``, replacing what an earlier attempt at it left."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -49,46 +45,79 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
         raise query.exception()
 
 
-def load_workbooks(stream: DataFrame, table: str, checkpoint: str, derive: Callable[[DataFrame], DataFrame],
-                   by: str | None = None) -> None:
-    """Append what ``derive`` makes of the bronze rows of arriving workbook files.
+BATCH = "input string, batch_id int"
+
+#: Takes bronze rows that are final, with the name of their input and the number of their batch.  A batch that is
+#: repeated after a stop comes with the same name and number.
+Publish = Callable[[DataFrame, str, int], None]
+
+
+def append_to(table: str, derive: Callable[[DataFrame], DataFrame], by: str | None = None) -> Publish:
+    """Appends to ``table`` what ``derive`` makes of the bronze rows."""
+    return lambda bronze, source, number: write_batch(derive(bronze), table, source, number, by)
+
+
+def load_workbooks(stream: DataFrame, checkpoint: str, publish: Publish) -> None:
+    """Publish the bronze rows of arriving workbook files.
 
     A file is decoded whole inside one batch, so all its rows are final and appear together.
     """
-    run_available(stream, lambda batch, batch_id: write_batch(
-        derive(P.bronze_from_workbooks(batch)), table, "workbooks", batch_id, by), checkpoint)
+    run_available(stream, lambda batch, number: publish(P.bronze_from_workbooks(batch), "workbooks", number), checkpoint)
 
 
 class SheetRowLoad:
-    """Appends to ``table`` what ``derive`` makes of the bronze rows of arriving sheet rows.
+    """Publishes the bronze rows of arriving sheet rows; ``staging`` is a folder for the rows held back."""
 
-    ``staging`` is a folder for the rows held back.
-    """
-
-    def __init__(self, spark: SparkSession, table: str, staging: str, derive: Callable[[DataFrame], DataFrame],
-                 by: str | None = None):
-        self.spark, self.table, self.derive, self.by = spark, table, derive, by
+    def __init__(self, spark: SparkSession, staging: str, publish: Publish):
+        self.spark, self.publish = spark, publish
         self.positions, self.held = f"{staging}/positions", f"{staging}/held"
+        self.asked, self.released = f"{staging}/asked", f"{staging}/released"
 
-    def arrive(self, batch: DataFrame, batch_id: int) -> None:
+    def arrive(self, batch: DataFrame, number: int) -> None:
         """Publish the first-sheet rows of a batch and hold the others."""
         counted = batch.filter(F.col("sheet_idx") < LAST_SHEET).select("source", "sheet_idx", "row_idx")
-        write_batch(counted, self.positions, "sheet_rows", batch_id)
-        write_batch(batch.filter(F.col("sheet_idx") > 0), self.held, "sheet_rows", batch_id)
+        write_batch(counted, self.positions, "sheet_rows", number)
+        write_batch(batch.filter(F.col("sheet_idx") > 0), self.held, "sheet_rows", number)
         first = P.bronze_from_sheet_rows(batch.filter(F.col("sheet_idx") == 0), carry=False)
-        write_batch(self.derive(first), self.table, "sheet_rows", batch_id, self.by)
+        self.publish(first, "sheet_rows", number)
 
-    def complete(self) -> None:
-        """Publish the held rows, now that every workbook that has arrived is whole.
+    def complete(self, workbooks: DataFrame | None = None) -> None:
+        """Publish the held rows of ``workbooks`` (column ``source``), which are whole; by default of all.
 
-        All held rows are written anew, so it may be repeated after a stop or after more workbooks.
+        Only rows that no earlier call has published are written.  Rows of a complete workbook that arrive
+        later are published by the next call that names it.
         """
-        positions = read_batches(self.spark, self.positions, "source string, sheet_idx int, row_idx bigint")
-        held = read_batches(self.spark, self.held, SHEET_ROWS_SCHEMA)
-        later = P.bronze_from_sheet_rows(held, offsets=sheet_offsets(positions))
-        write_batch(self.derive(later), self.table, "sheet_rows", COMPLETED, self.by)
-
-    def run(self, stream: DataFrame, checkpoint: str, complete: bool) -> None:
+        self._release()  # what an earlier call was stopped at
+        held = read_or_empty(self.spark, self.held, f"source string, {BATCH}")
+        asked = read_or_empty(self.spark, self.asked, f"source string, upto int, {BATCH}")
+        sources = held.groupBy("source").agg(F.max("batch_id").alias("upto"))
+        if workbooks is not None:
+            sources = sources.join(workbooks.select("source").distinct(), "source", "left_semi")
+        before = asked.groupBy("source").agg(F.max("upto").alias("before"))
+        news = sources.join(before, "source", "left").filter(F.col("before").isNull() | (F.col("upto") > F.col("before")))
+        newest = asked.agg(F.max("batch_id")).first()[0]
+        write_batch(news.select("source", "upto", "before"), self.asked, "calls", 0 if newest is None else newest + 1)
+        self._release()
+
+    def _release(self) -> None:
+        """Publish the rows that the last call of ``complete`` asked for, unless that is done."""
+        asked = read_or_empty(self.spark, self.asked, f"source string, upto int, before int, {BATCH}")
+        number = asked.agg(F.max("batch_id")).first()[0]
+        done = read_or_empty(self.spark, self.released, f"id long, {BATCH}").agg(F.max("batch_id")).first()[0]
+        if number is None or number == done:
+            return
+        wanted = asked.filter(F.col("batch_id") == number).select("source", "upto", "before")
+        held = read_or_empty(self.spark, self.held, f"{SHEET_ROWS_SCHEMA}, {BATCH}").join(wanted, "source")
+        rows = held.filter((F.col("batch_id") <= F.col("upto")) & (F.col("before").isNull() | (F.col("batch_id") > F.col("before"))))
+        counted = read_batches(self.spark, self.positions, "source string, sheet_idx int, row_idx bigint")
+        offsets = sheet_offsets(counted.join(wanted, "source", "left_semi"))
+        self.publish(P.bronze_from_sheet_rows(rows.drop("upto", "before", "input", "batch_id"), offsets=offsets), "completed", number)
+        write_batch(self.spark.range(1), self.released, "calls", number)
+
+    def run(self, stream: DataFrame, checkpoint: str, complete: bool | DataFrame) -> None:
+        """Take what has arrived; then complete all workbooks if ``complete`` is true, or those it lists."""
         run_available(stream, self.arrive, checkpoint)
-        if complete:
+        if isinstance(complete, DataFrame):
+            self.complete(complete)
+        elif complete:
             self.complete()

@@ -4,29 +4,28 @@ Two kinds of input streams feed them: decoded **sheet rows**, in any order and b
 **workbook files**, one row per file.  :mod:`salesflow.streaming.engine` says when their rows are final.
 
 Each job processes what is available and stops, and resumes from its checkpoint.  Jobs over sheet rows
-take ``complete``: true says that every workbook that has arrived is whole, which releases the rows of
-later sheets (diesel).  Until then these stay unpublished.
+take ``complete``, which releases the rows of later sheets (diesel): a table with the ``source`` of every
+workbook that is now whole, or true for all that have arrived.  Until then these rows stay unpublished.
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.datasets import BRONZE_SCHEMA, DATASETS, SHEET_ROWS_SCHEMA
 from salesflow.operators import quality as Q
-from salesflow.operators import releases as RL
 from salesflow.operators.conform import to_silver
 from salesflow.operators.reshape import to_gold
 from salesflow.plans import pipeline as P
-from salesflow.sources.tables import write_table
+from salesflow.plans.current import merge_releases, release_rows
+from salesflow.sources.published import Store
 from salesflow.sources.workbooks import rejected_files
-from salesflow.streaming.engine import SheetRowLoad, load_workbooks, read_batches, run_available, write_batch
+from salesflow.streaming.engine import SheetRowLoad, append_to, load_workbooks, read_batches, run_available, write_batch
 
 FILES_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 NATIONAL_KEYS = ["dataset", "product", "unit", "year_month"]
+NATIONAL_SCHEMA = "dataset string, product string, unit string, year_month date, volume double, states bigint"
 
 
 def stored_table(path: str) -> str:
@@ -74,10 +73,10 @@ def _known_datasets(bronze: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- bronze ingestion
 
 def ingest_sheet_rows(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,
-                      complete: bool = False) -> None:
+                      complete: bool | DataFrame = False) -> None:
     """Append arriving sheet rows to the bronze tables."""
-    load = SheetRowLoad(spark, f"{root}/bronze", f"{root}/staging/bronze", _known_datasets, by="dataset")
-    load.run(stream, checkpoint, complete)
+    publish = append_to(f"{root}/bronze", _known_datasets, by="dataset")
+    SheetRowLoad(spark, f"{root}/staging/bronze", publish).run(stream, checkpoint, complete)
 
 
 def ingest_workbooks(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str) -> None:
@@ -96,15 +95,15 @@ def read_bronze_tables(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- reconciliation alerts
 
 def alerts_from_sheet_rows(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,
-                           complete: bool = False) -> None:
+                           complete: bool | DataFrame = False) -> None:
     """Append an alert for each arriving sheet row whose total differs from its months."""
-    load = SheetRowLoad(spark, f"{root}/alerts", f"{root}/staging/alerts", Q.reconcile_totals)
-    load.run(stream, checkpoint, complete)
+    SheetRowLoad(spark, f"{root}/staging/alerts", append_to(f"{root}/alerts", Q.reconcile_totals)).run(
+        stream, checkpoint, complete)
 
 
 def alerts_from_workbooks(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str) -> None:
     """Append an alert for each such row of arriving workbook files."""
-    load_workbooks(stream, f"{root}/alerts", checkpoint, Q.reconcile_totals)
+    load_workbooks(stream, checkpoint, append_to(f"{root}/alerts", Q.reconcile_totals))
 
 
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -121,52 +120,44 @@ def _state_totals(bronze: DataFrame) -> DataFrame:
 
 
 def publish_national(spark: SparkSession, root: str) -> None:
-    """Add up the state totals of all batches and publish them as a new version.
-
-    Each publication is a new ``version=<n>`` folder, written and committed before readers can pick it,
-    so a reader never sees a half-written or missing table; :func:`read_national` reads the newest.
-    """
+    """Add up the state totals of all batches and publish them in place of the last ones."""
     totals = read_batches(spark, f"{root}/state_totals").groupBy(*NATIONAL_KEYS).agg(
         F.sum("volume").alias("volume"), F.count_distinct("uf").alias("states"))
-    totals.write.parquet(f"{root}/national_published/version={time.time_ns() // 1000}")
+    store = Store(spark, root)
+    store.replace("national_totals", totals)
+    store.publish()
 
 
 def read_national(spark: SparkSession, root: str) -> DataFrame:
-    """The newest published national totals."""
-    published = spark.read.parquet(f"{root}/national_published")
-    newest = published.agg(F.max("version")).first()[0]
-    return published.filter(F.col("version") == newest).drop("version").select(*NATIONAL_KEYS, "volume", "states")
+    """The published national totals."""
+    return Store(spark, root).read("national_totals", NATIONAL_SCHEMA)
 
 
 def national_from_sheet_rows(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,
-                             complete: bool = False) -> None:
+                             complete: bool | DataFrame = False) -> None:
     """Add arriving sheet rows to the national totals."""
-    load = SheetRowLoad(spark, f"{root}/state_totals", f"{root}/staging/state_totals", _state_totals)
-    load.run(stream, checkpoint, complete)
+    SheetRowLoad(spark, f"{root}/staging/state_totals", append_to(f"{root}/state_totals", _state_totals)).run(
+        stream, checkpoint, complete)
     publish_national(spark, root)
 
 
 def national_from_workbooks(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str) -> None:
     """Add arriving workbook files to the national totals."""
-    load_workbooks(stream, f"{root}/state_totals", checkpoint, _state_totals)
+    load_workbooks(stream, checkpoint, append_to(f"{root}/state_totals", _state_totals))
     publish_national(spark, root)
 
 
 # ---------------------------------------------------------------- current silver by release
 
-def _silver_with_source(bronze: DataFrame) -> DataFrame:
-    return to_silver(_known_datasets(bronze), keep=["dataset", "source"])
-
-
 def upsert_from_streams(spark: SparkSession, rows: DataFrame, files: DataFrame, releases: DataFrame, root: str,
-                        checkpoint: str, complete: bool = False) -> None:
-    """Merge arriving sheet rows and workbook files into ``<root>/current_silver`` by the latest-publication rule.
+                        checkpoint: str, complete: bool | DataFrame = False) -> None:
+    """Merge arriving sheet rows and workbook files into the current tables stored under ``root``.
 
-    Arriving rows are stored as silver once; the merge then picks each grain's latest release among all
-    of them, which makes late and out-of-order releases exact.
+    Each batch is merged once and rewrites only the years it touches.  The latest publication counts, not the
+    latest arrival, so late and out-of-order releases end up right.
     """
-    table = f"{root}/release_rows"
-    SheetRowLoad(spark, table, f"{root}/staging/release_rows", _silver_with_source).run(
-        rows, f"{checkpoint}/sheet_rows", complete)
-    load_workbooks(files, table, f"{checkpoint}/files", _silver_with_source)
-    write_table(RL.current_silver(read_batches(spark, table), releases), f"{root}/current_silver", "year")
+    def merge(bronze: DataFrame, source: str, number: int) -> None:
+        merge_releases(Store(spark, root), release_rows(bronze, releases), batch=(source, number), gold=False)
+
+    SheetRowLoad(spark, f"{root}/staging", merge).run(rows, f"{checkpoint}/sheet_rows", complete)
+    load_workbooks(files, f"{checkpoint}/files", merge)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesflow.plans import pipeline as P
+from salesflow.plans.current import read_current_silver
 from salesflow.plans.releases import OUTPUT_COLUMNS
 from salesflow.storage import new_run_dir
 from salesflow.streaming import jobs as J
@@ -60,4 +61,4 @@ def stream_upsert_latest_release(spark: SparkSession, data_dir: str) -> DataFram
     rows, files = _inputs(spark, data_dir)
     root = new_run_dir(spark, "stream-upsert")
     J.upsert_from_streams(spark, rows, files, P.releases(spark, data_dir), root, f"{root}/_checkpoint", complete=True)
-    return spark.read.parquet(f"{root}/current_silver").select(*[f"`{c}`" for c in OUTPUT_COLUMNS])
+    return read_current_silver(spark, root).select(*[f"`{c}`" for c in OUTPUT_COLUMNS])

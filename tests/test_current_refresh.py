@@ -10,7 +10,8 @@ from salesflow.operators import releases as RL
 from salesflow.operators.conform import to_silver
 from salesflow.operators.reshape import to_gold
 from salesflow.plans import pipeline as P
-from salesflow.streaming.current import GOLD_KEYS, merge_files, read_current_gold, refresh_current
+from salesflow.plans.current import GOLD_KEYS, read_current_gold
+from salesflow.streaming.current import merge_files, refresh_current
 from salesflow.streaming.jobs import files_stream
 
 

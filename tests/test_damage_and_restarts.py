@@ -17,6 +17,7 @@ from salesflow.plans import incremental, layers
 from salesflow.plans import pipeline as P
 from salesflow.sources import tables as T
 from salesflow.sources import workbooks as W
+from salesflow.sources.published import Store, register_view
 from salesflow.streaming import jobs, queries
 from tests.compare import multiset
 from tests.test_workbooks import DIESEL, FILES_SCHEMA, OIL, SHEETS, rotated
@@ -77,7 +78,7 @@ def test_streams_read_tables_stored_as_folders(spark, sf0001, tmp_path):
 
 
 def test_gold_stays_when_silver_is_missing(spark, tmp_path):
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+    with pytest.raises(Exception, match="no table silver"):
         layers.run_gold(spark, str(tmp_path), OIL_DATASET)
     assert not (tmp_path / "gold").exists()
 
@@ -86,23 +87,23 @@ def test_gold_stays_when_silver_is_missing(spark, tmp_path):
 def test_a_stopped_refresh_is_made_good_by_the_next(spark, sf0001, tmp_path, monkeypatch, stopped_at):
     rows, files = P.sheet_rows(spark, sf0001), P.report_files(spark, sf0001)
     some = rows.select("source").distinct().orderBy("source").limit(2)
-    first = rows.join(some, "source", "left_semi"), files.limit(0)
-    root, calls, replace = str(tmp_path), [], T.replace_partitions
+    root, calls, replace = str(tmp_path), [], Store.replace
+    incremental.refresh_gold(spark, rows.join(some, "source", "left_semi"), files.limit(0), root)
+    before = T.read_layer(Store(spark, root), "gold").count()
 
     def failing(*args, **kwargs):
         calls.append(1)
         if len(calls) == stopped_at:
             raise RuntimeError("stopped")
-        replace(*args, **kwargs)
+        return replace(*args, **kwargs)
 
-    monkeypatch.setattr(T, "replace_partitions", failing)
-    for landed in (first, (rows, files), (rows, files), (rows, files)):
-        try:
-            incremental.refresh_gold(spark, *landed, root)
-        except RuntimeError:
-            continue
-    found = sum(T.read_gold(spark, root, d).count() for d in ("oil_fuels", "diesel"))
-    assert len(calls) >= stopped_at and found == P.gold(spark, sf0001).count()
+    monkeypatch.setattr(Store, "replace", failing)
+    with pytest.raises(RuntimeError, match="stopped"):
+        incremental.refresh_gold(spark, rows, files, root)
+    assert T.read_layer(Store(spark, root), "gold").count() == before
+    assert incremental.refresh_gold(spark, rows, files, root) > 0
+    assert incremental.refresh_gold(spark, rows, files, root) == 0
+    assert T.read_layer(Store(spark, root), "gold").count() == P.gold(spark, sf0001).count()
 
 
 def test_label_with_a_line_break_behind_the_unit_is_malformed(spark):
@@ -118,8 +119,10 @@ def test_large_months_a_thousandth_apart_are_no_tie(spark):
     assert sorted(r["month"] for r in found.collect()) == [1, 3]
 
 
-def test_registering_refuses_to_drop_a_managed_table(spark, tmp_path):
+def test_registering_leaves_a_table_of_that_name_alone(spark, tmp_path):
     spark.range(3).write.mode("overwrite").saveAsTable("kept_by_someone")
-    with pytest.raises(ValueError, match="managed"):
-        T.register_table(spark, "kept_by_someone", str(tmp_path), partitioned=False)
+    store = Store(spark, str(tmp_path))
+    store.replace("t", spark.range(5))
+    with pytest.raises(Exception, match="kept_by_someone"):
+        register_view(store, "kept_by_someone", "t", "id long")
     assert spark.table("kept_by_someone").count() == 3

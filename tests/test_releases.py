@@ -26,11 +26,9 @@ def test_merging_one_release_at_a_time_in_any_order_equals_all_at_once(spark, sf
     for order in (ids, list(reversed(ids))):
         current = rows.limit(0)
         for rid in order:
-            current = RL.merge_release(current, rows.filter(F.col("release_id") == rid))
+            current = RL.keep_latest(current.unionByName(rows.filter(F.col("release_id") == rid)))
             current = spark.createDataFrame(current.collect(), rows.schema)
         assert ms(current) == everything
-        again = RL.merge_release(current, rows.filter(F.col("release_id") == order[0]))
-        assert ms(again) == everything
     rows.unpersist()
 
 

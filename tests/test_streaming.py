@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesflow.operators import quality as Q
 from salesflow.plans import pipeline as P
-from salesflow.plans.releases import OUTPUT_COLUMNS, current_rows
+from salesflow.operators import releases as RL
+from salesflow.plans.current import read_current_silver
+from salesflow.plans.releases import OUTPUT_COLUMNS
 from salesflow.streaming import jobs as J
-from salesflow.streaming.engine import SheetRowLoad, read_batches
+from salesflow.streaming.engine import SheetRowLoad, append_to, read_batches
 
 
 def multiset(df):
@@ -46,19 +49,39 @@ def test_ingest_sheet_rows_survives_restarts(spark, sf0001, tmp_path):
 
 def test_replayed_batch_is_idempotent(spark, sf0001, tmp_path):
     rows = P.sheet_rows(spark, sf0001)
-    load = SheetRowLoad(spark, str(tmp_path / "bronze"), str(tmp_path / "staging"), lambda bronze: bronze)
+    table = str(tmp_path / "bronze")
+    load = SheetRowLoad(spark, str(tmp_path / "staging"), append_to(table, lambda bronze: bronze))
     load.arrive(rows.filter("sheet_idx = 1"), 0)
     load.arrive(rows.filter("sheet_idx = 0"), 1)
     load.arrive(rows.filter("sheet_idx = 0"), 1)
     load.complete()
-    got = read_batches(spark, load.table).select(*P.BRONZE_ORDER)
+    got = read_batches(spark, table).select(*P.BRONZE_ORDER)
     assert multiset(got) == multiset(P.bronze_from_sheet_rows(rows))
 
 
-def test_completing_a_load_without_rows_gives_an_empty_table(spark, tmp_path):
-    load = SheetRowLoad(spark, str(tmp_path / "bronze"), str(tmp_path / "staging"), lambda bronze: bronze)
+def test_completing_one_workbook_writes_only_its_rows(spark, sf0001, tmp_path):
+    rows, published = P.sheet_rows(spark, sf0001), []
+    want = Counter(r["source"] for r in rows.filter("sheet_idx = 1").select("source").collect())
+    one, *others = sorted(want)
+
+    def publish(bronze, source, number):
+        if source == "completed" and len(published) == 1:
+            published.append(None)
+            raise RuntimeError("stopped")
+        if source == "completed":
+            published.append(Counter(r["source"] for r in bronze.collect()))
+
+    load = SheetRowLoad(spark, str(tmp_path / "staging"), publish)
+    load.complete()  # nothing has arrived
+    load.arrive(rows, 0)
+    load.complete(spark.createDataFrame([(one,)], "source string"))
+    with pytest.raises(RuntimeError, match="stopped"):
+        load.complete()
+    load.arrive(rows.filter(F.col("source") == one), 1)  # delivered once more
     load.complete()
-    assert read_batches(spark, load.table).count() == 0
+    load.complete()
+    seen = [p for p in published if p]
+    assert seen == [{one: want[one]}, {s: want[s] for s in others}, {one: want[one]}]
 
 
 def test_workbook_stream_matches_batch(spark, sf001, tmp_path):
@@ -87,8 +110,9 @@ def test_alerts_and_upsert_streams_match_batch(spark, sf0001, tmp_path):
     up = str(tmp_path / "upsert")
     J.upsert_from_streams(spark, J.sheet_rows_stream(spark, landing, max_files=1), J.files_stream(spark, flanding),
                           P.releases(spark, sf0001), up, f"{up}/c", complete=True)
-    got = multiset(spark.read.parquet(f"{up}/current_silver").select(*[f"`{c}`" for c in OUTPUT_COLUMNS]))
-    want = multiset(current_rows(spark, sf0001).select(*[f"`{c}`" for c in OUTPUT_COLUMNS]))
+    got = multiset(read_current_silver(spark, up).select(*[f"`{c}`" for c in OUTPUT_COLUMNS]))
+    current = RL.current_silver(P.silver(spark, sf0001, keep=["source"]), P.releases(spark, sf0001))
+    want = multiset(current.select(*[f"`{c}`" for c in OUTPUT_COLUMNS]))
     assert got == want
 
 
