@@ -96,9 +96,8 @@ def layer_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def register_layers(spark: SparkSession, root: str) -> DataFrame:
     """Register the six stored tables by name and describe them with SQL over those names."""
-    store, parts = Store(spark, root), []
-    for layer, d in ((layer, d) for layer in T.LAYERS for d in DATASETS):
-        name = T.register_layer(store, layer, d.name)
+    parts = []
+    for name, layer, _ in T.register_layers(Store(spark, root)):
         if layer == "bronze":
             partitions = "CAST(NULL AS BIGINT)"
         else:

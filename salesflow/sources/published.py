@@ -177,26 +177,23 @@ def fingerprint(*tables: DataFrame, **parameters: object) -> str:
     return uuid.uuid5(uuid.NAMESPACE_OID, "|".join(parts)).hex
 
 
-def register_view(store: Store, name: str, table: str, schema: str, where: Partition | None = None) -> None:
-    """Make a published table, or the partitions that ``where`` names, queryable by ``name`` in SQL.
+def catalog_table(store: Store, table: str, schema: str, by: tuple[str, ...] = ()) -> str:
+    """Name of a catalog table that shows ``table`` as last published; ``schema`` names the columns ``by``, too.
 
-    The name is a view that one statement replaces, so it works at any time.  Behind it lies a catalog table for
-    each publication, which only says where the folders are; those before the last but one are dropped.
+    There is one for each publication, and it only says where the folders are.  Views built on it can be
+    replaced in one statement.  Those before the last but one are dropped.
     """
-    spark, where = store.spark, where or {}
-    shown = [(p, folder) for p, folder in store.partitions(table) if where.items() <= p.items()]
-    by = [c for c in (shown[0][0] if shown else {}) if c != "version" and c not in where]
-    behind = f"{name}__{uuid.uuid5(uuid.NAMESPACE_OID, store.root).hex[:8]}_"
-    newest = f"{behind}{store.number}"
+    spark, own = store.spark, f"{table}__{uuid.uuid5(uuid.NAMESPACE_OID, store.root).hex[:8]}_"
+    newest, parts = f"{own}{store.number}", store.partitions(table)
     if not spark.catalog.tableExists(newest):
-        place = shown[0][1] if shown and not by else f"{store.root}/{table}/version=none"
+        place = parts[0][1] if parts and not by else f"{store.root}/{table}/version=none"
         partitioned = f"PARTITIONED BY ({', '.join(by)})" if by else ""
         spark.sql(f"CREATE TABLE `{newest}` ({schema}) USING parquet {partitioned} LOCATION '{place}'")
-        if by:
+        if by and parts:
             value = lambda v: "NULL" if v is None else "'" + v.replace("'", "\\'") + "'"
-            parts = (f"PARTITION ({', '.join(f'{c} = {value(p[c])}' for c in by)}) LOCATION '{folder}'" for p, folder in shown)
-            spark.sql(f"ALTER TABLE `{newest}` ADD {' '.join(parts)}")
-    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM `{newest}`")
-    for old in spark.catalog.listTables(pattern=f"{name}__*"):
-        if old.name not in (newest, f"{behind}{store.number - 1}"):
+            spark.sql(f"ALTER TABLE `{newest}` ADD " + " ".join(
+                f"PARTITION ({', '.join(f'{c} = {value(p[c])}' for c in by)}) LOCATION '{folder}'" for p, folder in parts))
+    for old in spark.catalog.listTables(pattern=f"{table}__*"):
+        if old.name not in (newest, f"{own}{store.number - 1}"):
             spark.sql(f"DROP TABLE `{old.name}`")
+    return newest

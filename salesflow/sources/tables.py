@@ -12,8 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.datasets import BRONZE_SCHEMA, GOLD_COLUMNS, GOLD_SCHEMA, POSITION, RAW_CELLS, SILVER_COLUMNS, SILVER_SCHEMA
-from salesflow.sources.published import Store, register_view
+from salesflow.datasets import BRONZE_SCHEMA, DATASETS, GOLD_COLUMNS, GOLD_SCHEMA, POSITION, RAW_CELLS, SILVER_COLUMNS, SILVER_SCHEMA
+from salesflow.sources.published import Store, catalog_table
 
 LAYERS = ("bronze", "silver", "gold")
 SCHEMAS = {"bronze": BRONZE_SCHEMA, "silver": SILVER_SCHEMA, "gold": GOLD_SCHEMA}
@@ -76,9 +76,25 @@ def read_gold(spark: SparkSession, root: str, dataset: str) -> DataFrame:
     return read_layer(Store(spark, root), "gold", dataset)
 
 
-def register_layer(store: Store, layer: str, dataset: str) -> str:
-    """Make the published table of a layer and dataset queryable by ``<layer>_<dataset>``; returns that name."""
-    name = f"{layer}_{dataset}"
-    fields = dict(field.strip().replace("`", "").split(" ") for field in SCHEMAS[layer].split(","))
-    register_view(store, name, layer, ", ".join(f"`{c}` {fields[c]}" for c in COLUMNS[layer]), {"dataset": dataset})
-    return name
+def register_layers(store: Store, layers: tuple[str, ...] = LAYERS) -> list[tuple[str, str, str]]:
+    """Make published layers queryable in SQL as ``<layer>_<dataset>``; returns (name, layer, dataset) of each.
+
+    All names read one view, ``fuel_layers``, which a single statement replaces.  So they work at any time and
+    move on to a new publication together.
+    """
+    spark, types = store.spark, {}
+    for layer in layers:
+        for field in SCHEMAS[layer].replace("`", "").split(", "):
+            types.setdefault(*field.split(" "))
+    selects = []
+    for layer in layers:
+        schema = ", ".join(f"`{c}` {types[c]}" for c in COLUMNS[layer])
+        behind = catalog_table(store, layer, f"dataset string, {schema}", PARTITIONS[layer])
+        columns = (f"`{c}`" if c in COLUMNS[layer] else f"CAST(NULL AS {kind}) AS `{c}`" for c, kind in types.items())
+        selects.append(f"SELECT '{layer}' AS layer, dataset, {', '.join(columns)} FROM `{behind}`")
+    spark.sql(f"CREATE OR REPLACE VIEW fuel_layers AS {' UNION ALL '.join(selects)}")
+    names = [(f"{layer}_{d.name}", layer, d.name) for layer in layers for d in DATASETS]
+    for name, layer, dataset in names:
+        columns = ", ".join(f"`{c}`" for c in COLUMNS[layer])
+        spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT {columns} FROM fuel_layers WHERE layer = '{layer}' AND dataset = '{dataset}'")
+    return names

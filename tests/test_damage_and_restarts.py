@@ -17,7 +17,7 @@ from salesflow.plans import incremental, layers
 from salesflow.plans import pipeline as P
 from salesflow.sources import tables as T
 from salesflow.sources import workbooks as W
-from salesflow.sources.published import Store, register_view
+from salesflow.sources.published import Store
 from salesflow.streaming import jobs, queries
 from tests.compare import multiset
 from tests.test_workbooks import DIESEL, FILES_SCHEMA, OIL, SHEETS, rotated
@@ -119,10 +119,14 @@ def test_large_months_a_thousandth_apart_are_no_tie(spark):
     assert sorted(r["month"] for r in found.collect()) == [1, 3]
 
 
-def test_registering_leaves_a_table_of_that_name_alone(spark, tmp_path):
-    spark.range(3).write.mode("overwrite").saveAsTable("kept_by_someone")
-    store = Store(spark, str(tmp_path))
-    store.replace("t", spark.range(5))
-    with pytest.raises(Exception, match="kept_by_someone"):
-        register_view(store, "kept_by_someone", "t", "id long")
-    assert spark.table("kept_by_someone").count() == 3
+def test_registering_leaves_a_table_of_that_name_alone(spark, sf0001, tmp_path):
+    spark.sql("DROP VIEW IF EXISTS silver_diesel")
+    spark.range(3).write.mode("overwrite").saveAsTable("silver_diesel")
+    try:
+        store = Store(spark, str(tmp_path))
+        T.write_layer(store, "silver", P.silver(spark, sf0001).limit(5))
+        with pytest.raises(Exception, match="silver_diesel"):
+            T.register_layers(store, ("silver",))
+        assert spark.table("silver_diesel").count() == 3
+    finally:
+        spark.sql("DROP TABLE silver_diesel")

@@ -84,18 +84,17 @@ def test_a_name_works_before_and_after_a_refresh(spark, tmp_path):
                                       "DATE'2020-01-01' AS year_month", "current_timestamp() AS created_at", "IF(id = 0, NULL, 2018 + id) AS year")
     T.write_layer(store, "gold", layer)
     store.publish()
-    assert T.register_layer(store, "gold", "diesel") == "gold_diesel"
+    assert ("gold_diesel", "gold", "diesel") in T.register_layers(store, ("gold",))
     old = spark.table("gold_diesel")
     assert spark.sql("SELECT count(*), count(DISTINCT year) FROM gold_diesel").first()[:] == (3, 2)
     for k in range(3):
         T.write_layer(store, "gold", layer.filter("year = 2019"))
         assert spark.table("gold_diesel").count() in (1, 3)
         store.publish()
-        T.register_layer(Store(spark, root), "gold", "diesel")
+        T.register_layers(Store(spark, root), ("gold",))
         assert spark.table("gold_diesel").count() == 1
         assert k or old.count() == 3  # a query made before the refresh still has its tables
-    assert len(spark.catalog.listTables(pattern="gold_diesel__*")) == 2
-    T.register_layer(store, "gold", "oil_fuels")
+    assert len(spark.catalog.listTables(pattern="gold__*")) == 2
     assert spark.table("gold_oil_fuels").count() == 0
 
 
