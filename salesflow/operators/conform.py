@@ -9,8 +9,8 @@ from salesflow.datasets import MEASURE_CELLS, MONTH_CELLS, MONTHS, POSITION
 from salesflow.functions import parse_number, product_from_label, round_total, truncate_year, unit_from_label
 
 
-def cast_bronze(rows: DataFrame) -> DataFrame:
-    """Typed bronze row from repaired text cells.
+def cast_bronze(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Typed bronze row from repaired text cells, followed by the columns ``keep``.
 
     ``ano`` and the 13 measures become doubles under the number rule; the
     dimensions are copied unchanged, with no trimming or case change.
@@ -22,6 +22,7 @@ def cast_bronze(rows: DataFrame) -> DataFrame:
         F.col("regiao"),
         F.col("estado"),
         *[parse_number(c).alias(c) for c in MEASURE_CELLS],
+        *(keep or []),
     )
 
 

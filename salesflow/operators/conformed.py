@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from salesflow.datasets import MONTHS
+from salesflow.datasets import DIESEL, MONTHS, OIL
 from salesflow.functions import normalize_name
 from salesflow.functions.text import normalize_text
 from salesflow.operators.releases import keep_latest
@@ -29,9 +29,13 @@ def product_in_cubic_metres(labels: pd.Series) -> pd.Series:
 def with_conformed_names(rows: DataFrame) -> DataFrame:
     """Silver rows with their ``label``, under conformed ``product`` and ``uf``.
 
-    ``reason`` says why a row can't be used and is NULL for usable ones.
+    ``reason`` says why a row can't be used and is NULL for usable ones.  Names are normalised once for each
+    spelling and joined back, so ``rows`` are read three times and had better be stored.
     """
-    named = rows.withColumns({"product": product_in_cubic_metres("label"), "uf": normalize_name("uf")})
+    products = rows.select("label").distinct().withColumn("product", product_in_cubic_metres("label"))
+    states = rows.select("uf").distinct().withColumn("state", normalize_name("uf"))
+    named = (rows.drop("product").join(products.filter(F.col("label").isNotNull()), "label", "left")
+             .join(states.filter(F.col("uf").isNotNull()), "uf", "left").drop("uf").withColumnRenamed("state", "uf"))
     reason = (F.when(F.col("label").isNull(), "no label")
               .when(F.col("product").isNull(), "not in cubic metres")
               .when(F.col("product") == "", "no product")
@@ -40,6 +44,21 @@ def with_conformed_names(rows: DataFrame) -> DataFrame:
     return named.withColumn("reason", reason)
 
 
+DIESEL_OIL = "ÓLEO DIESEL"
+
+
+def diesel_sheet_agreement(usable: DataFrame) -> DataFrame:
+    """Diesel of each workbook, state and year as the oil sheet states it and as the diesel types add up to."""
+    cells = [F.col(f"`{m}`") for m in MONTHS]
+    stated = F.greatest(*[c.isNotNull() for c in cells])
+    volume = F.when(stated, sum(F.coalesce(c, F.lit(0.0)) for c in cells))
+    diesel = usable.filter((F.col("dataset") == DIESEL.name) | (F.col("product") == DIESEL_OIL))
+    side = lambda d, name: F.round(F.sum(F.when(F.col("dataset") == d.name, volume)), 3).alias(name)
+    sums = diesel.groupBy("source", "uf", "year").agg(side(OIL, "oil_sheet"), side(DIESEL, "by_type"))
+    return sums.filter("oil_sheet IS NOT NULL OR by_type IS NOT NULL").withColumn(
+        "difference", F.round(F.col("oil_sheet") - F.col("by_type"), 3))
+
+
 def conformed_monthly_sales(usable: DataFrame) -> DataFrame:
     """Volume and number of offices per dataset, state, product and month, from each office's latest figures.
 

@@ -10,6 +10,7 @@ from salesflow.functions import is_well_formed_label, normalize_name, parse_numb
 from salesflow.operators import quality as Q
 from salesflow.operators.conform import cast_bronze
 from salesflow.operators.repair import sheet_offsets, with_shift
+from salesflow.operators.restore import restore_volumes
 from salesflow.plans import pipeline as P
 from salesflow.plans import sqltext as sql
 from salesflow.sources import tables as T
@@ -99,6 +100,13 @@ def validate_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.validate_source(Q.rule_flags(P.sheet_rows(spark, data_dir)))
 
 
+def restore_unreadable_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows of both inputs with the volumes won back that the cast loses, and the names of their columns."""
+    cells = P.repaired_sheet_rows(P.sheet_rows(spark, data_dir)).select(*P.BRONZE_ORDER).unionByName(
+        P.repaired_workbook_cells(P.report_files(spark, data_dir)).select(*P.BRONZE_ORDER))
+    return restore_volumes(cells)
+
+
 def run_quarantine(spark: SparkSession, data_dir: str, root: str) -> None:
     """Write rows breaking a rule, with their reasons, to the table ``quarantine``; the rest go to bronze.
 

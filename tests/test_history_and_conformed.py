@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from salesflow.datasets import MONTHS
 from salesflow.operators import conformed as C
+from salesflow.operators import releases as RL
 from salesflow.operators import series as S
+from salesflow.operators.reshape import to_gold
 from salesflow.plans import conformed as CP
 from salesflow.plans import pipeline as P
 from salesflow.plans import releases as RP
@@ -27,10 +29,25 @@ def test_history_gives_every_past_state(spark, sf0001):
     history.unpersist()
 
 
-def test_merging_the_same_releases_again_changes_nothing(spark, sf0001, tmp_path):
-    first = spark.read.parquet(RP.run_upsert_current_silver(spark, sf0001, str(tmp_path)))
-    second = spark.read.parquet(RP.run_upsert_current_silver(spark, sf0001, str(tmp_path)))
-    assert first.count() > 0 and first.exceptAll(second).isEmpty() and second.exceptAll(first).isEmpty()
+def test_current_queries_hold_the_latest_figures(spark, sf0001, tmp_path):
+    rows = lambda df: Counter(tuple(r) for r in df.drop("created_at").collect())
+    want = RL.current_silver(P.silver(spark, sf0001, keep=["source"]), P.releases(spark, sf0001))
+    want = want.select(*[f"`{c}`" for c in RP.OUTPUT_COLUMNS])
+    assert rows(RP.upsert_current_silver(spark, sf0001)) == rows(want)
+    gold = RP.current_gold(spark, sf0001)
+    keys = ["dataset", "office", "release_id"]
+    assert rows(gold) == rows(to_gold(want, carry=keys).select(gold.columns))
+
+
+def test_diesel_agreement_of_hand_made_rows(spark):
+    def row(dataset, product, uf, jan, fev=None):  # made up for the test
+        return (dataset, "w", uf, 2001, product, jan, fev, *[None] * 10)
+    schema = "dataset string, source string, uf string, year int, product string, " + ", ".join(f"`{m}` double" for m in MONTHS)
+    found = C.diesel_sheet_agreement(spark.createDataFrame([
+        row("oil_fuels", "ÓLEO DIESEL", "A", 1.5, 2.0), row("oil_fuels", "ÓLEO DIESEL", "A", 1.0), row("oil_fuels", "GLP", "A", 9.0),
+        row("diesel", "S10", "A", 4.0), row("diesel", "S500", "A", None, 0.25), row("diesel", "S10", "B", 3.0),
+        row("oil_fuels", "ÓLEO DIESEL", "C", None), row("oil_fuels", "ÓLEO DIESEL", "D", 0.0)], schema)).collect()
+    assert {tuple(r)[1:] for r in found} == {("A", 2001, 4.5, 4.25, 0.25), ("B", 2001, None, 3.0, None), ("D", 2001, 0.0, None, None)}
 
 
 def test_conformed_sales_of_hand_made_rows(spark):
