@@ -20,8 +20,8 @@ from salesflow.operators.reshape import to_gold
 from salesflow.plans import pipeline as P
 from salesflow.sources import tables as T
 from salesflow.sources.published import Store, fingerprint
-from salesflow.sources.workbooks import rejected_files
-from salesflow.storage import new_run_dir
+from salesflow.sources.workbooks import decode_workbooks, rejections
+from salesflow.storage import new_run_dir, stage
 
 
 # ---------------------------------------------------------------- jobs
@@ -42,11 +42,11 @@ def run_bronze(spark: SparkSession, rows: DataFrame, root: str) -> None:
 def run_bronze_from_workbooks(spark: SparkSession, files: DataFrame, root: str) -> None:
     """Extraction job over workbook files; unreadable or sheetless files go to ``rejected_files``.
 
-    A bad file contributes no rows and does not stop the run.
+    A bad file contributes no rows and does not stop the run.  Every file is decoded once.
     """
-    store = Store(spark, root)
-    T.write_layer(store, "bronze", _by_dataset(P.bronze_from_workbooks(files)))
-    store.replace("rejected_files", rejected_files(files))
+    store, decoded = Store(spark, root), stage(decode_workbooks(files), "decoded-workbooks")
+    T.write_layer(store, "bronze", _by_dataset(P.bronze_from_decoded(decoded)))
+    store.replace("rejected_files", rejections(decoded))
     store.publish()
 
 

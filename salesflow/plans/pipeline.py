@@ -57,22 +57,24 @@ def bronze_from_sheet_rows(rows: DataFrame, carry: bool = True, offsets: DataFra
     return cast_bronze(repair_sheet_rows(rows, carry=carry, offsets=offsets)).select(*BRONZE_ORDER)
 
 
-def repaired_workbook_cells(files: DataFrame) -> DataFrame:
-    """Fuel rows of workbook files as repaired text cells, sheet rows and cache records together.
+def repaired_workbook_cells(decoded: DataFrame) -> DataFrame:
+    """Fuel rows of decoded workbooks as repaired text cells, sheet rows and cache records together.
 
-    Sheet rows are rotated back with the offset the decoder counted in their
-    own file; cache records are already in month order, which is a shift of
-    13 (the identity), so one projection handles both and the files are decoded
-    once.
+    Sheet rows are rotated back with the offset the decoder counted in their own file; cache records are
+    already in month order, which is a shift of 13 (the identity), so one projection handles both.
     """
-    decoded = decode_workbooks(files)
     shift = F.when(F.col("kind") == "sheet", shift_for(F.col("offset"), F.col("row_idx"))).otherwise(F.lit(RING))
-    return repair_measures(decoded.withColumn("shift", shift)).drop("shift", "offset")
+    return repair_measures(decoded.filter(F.col("kind") != "rejected").withColumn("shift", shift)).drop("shift", "offset")
+
+
+def bronze_from_decoded(decoded: DataFrame) -> DataFrame:
+    """Typed bronze rows of decoded workbooks: repaired sheet rows plus unrotated cache records."""
+    return cast_bronze(repaired_workbook_cells(decoded)).select(*BRONZE_ORDER)
 
 
 def bronze_from_workbooks(files: DataFrame) -> DataFrame:
-    """Typed bronze rows of workbook files: repaired sheet rows plus unrotated cache records."""
-    return cast_bronze(repaired_workbook_cells(files)).select(*BRONZE_ORDER)
+    """Typed bronze rows of workbook files."""
+    return bronze_from_decoded(decode_workbooks(files))
 
 
 def bronze(spark: SparkSession, data_dir: str, sheet_idx: int | None = None) -> DataFrame:

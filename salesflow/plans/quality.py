@@ -15,6 +15,7 @@ from salesflow.plans import pipeline as P
 from salesflow.plans import sqltext as sql
 from salesflow.sources import tables as T
 from salesflow.sources.published import Store
+from salesflow.sources.workbooks import decode_workbooks
 from salesflow.storage import new_run_dir, stage
 
 
@@ -103,7 +104,7 @@ def validate_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_unreadable_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows of both inputs with the volumes won back that the cast loses, and the names of their columns."""
     cells = P.repaired_sheet_rows(P.sheet_rows(spark, data_dir)).select(*P.BRONZE_ORDER).unionByName(
-        P.repaired_workbook_cells(P.report_files(spark, data_dir)).select(*P.BRONZE_ORDER))
+        P.repaired_workbook_cells(decode_workbooks(P.report_files(spark, data_dir))).select(*P.BRONZE_ORDER))
     return restore_volumes(cells)
 
 

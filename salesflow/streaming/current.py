@@ -13,7 +13,8 @@ from salesflow.datasets import BRONZE_SCHEMA
 from salesflow.plans import pipeline as P
 from salesflow.plans.current import merge_releases, release_rows
 from salesflow.sources.published import Store
-from salesflow.sources.workbooks import rejected_files
+from salesflow.sources.workbooks import decode_workbooks, rejections
+from salesflow.storage import stage
 from salesflow.streaming.engine import run_available
 
 INPUT = "landed_files"
@@ -29,8 +30,9 @@ def merge_files(files: DataFrame, number: int, releases: DataFrame, root: str) -
     if store.merged.get(INPUT, -1) >= number:
         return
     fresh = files.join(store.read_or_empty("landed", "path string"), "path", "left_anti")
-    store.append("rejected_files", rejected_files(fresh))
-    version = store.append("bronze", P.bronze_from_workbooks(fresh))[0]["version"]
+    decoded = stage(decode_workbooks(fresh), "decoded-workbooks")
+    store.append("rejected_files", rejections(decoded))
+    version = store.append("bronze", P.bronze_from_decoded(decoded))[0]["version"]
     store.append("landed", fresh.select("path"))
     bronze = store.read("bronze", BRONZE_SCHEMA, lambda p: p["version"] == version)
     merge_releases(store, release_rows(bronze, releases), batch=(INPUT, number))

@@ -20,7 +20,8 @@ from salesflow.operators.reshape import to_gold
 from salesflow.plans import pipeline as P
 from salesflow.plans.current import merge_releases, release_rows
 from salesflow.sources.published import Store
-from salesflow.sources.workbooks import rejected_files
+from salesflow.sources.workbooks import decode_workbooks, rejections
+from salesflow.storage import stage
 from salesflow.streaming.engine import SheetRowLoad, append_to, load_workbooks, read_batches, run_available, write_batch
 
 FILES_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -82,8 +83,9 @@ def ingest_sheet_rows(spark: SparkSession, stream: DataFrame, root: str, checkpo
 def ingest_workbooks(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str) -> None:
     """Append the rows of arriving workbook files to the bronze tables, and list the rejected files."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(rejected_files(batch), f"{root}/rejected_files", "workbooks", batch_id)
-        write_batch(_known_datasets(P.bronze_from_workbooks(batch)), f"{root}/bronze", "workbooks", batch_id, "dataset")
+        decoded = stage(decode_workbooks(batch), "decoded-workbooks")
+        write_batch(rejections(decoded), f"{root}/rejected_files", "workbooks", batch_id)
+        write_batch(_known_datasets(P.bronze_from_decoded(decoded)), f"{root}/bronze", "workbooks", batch_id, "dataset")
     run_available(stream, handle, checkpoint)
 
 

@@ -5,11 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from salesflow.datasets import MEASURE_CELLS, RAW_CELLS, SOURCE_HEADERS
+from salesflow.plans import layers
 from salesflow.plans import pipeline as P
 from salesflow.sources import workbooks as W
+from salesflow.sources.published import Store
 from tests.xlsx_writer import workbook
 
 FILES_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -107,3 +111,20 @@ def test_legacy_xls_without_reader_is_rejected_with_reason(spark):
     assert P.bronze_from_workbooks(files).count() == 0
     rejected = {r.path: r.reason for r in W.rejected_files(files).collect()}
     assert "old.xls" in rejected and "xls" in rejected["old.xls"]
+
+
+def test_every_file_is_decoded_once(spark, files, tmp_path):
+    log = str(tmp_path / "read")
+
+    @F.pandas_udf("binary")
+    def noted(paths: pd.Series, contents: pd.Series) -> pd.Series:
+        with open(log, "a", encoding="utf-8") as file:
+            file.writelines(f"{path}\n" for path in paths)
+        return contents
+
+    root = str(tmp_path / "out")
+    layers.run_bronze_from_workbooks(spark, files.withColumn("content", noted.asNondeterministic()("path", "content")), root)
+    with open(log, encoding="utf-8") as file:
+        assert sorted(file.read().split()) == sorted(r["path"] for r in files.select("path").collect())
+    assert {r["path"] for r in Store(spark, root).read("rejected_files", "path string, reason string").collect()} == {
+        r["path"] for r in W.rejected_files(files).collect()}
