@@ -5,6 +5,9 @@ and overlap by half, so that some window holds any occurrence whole.  A window a
 where one of BANDS minimum hashes agrees.  A window that holds 80 % of a notice has a similarity of 0.36
 or more with it, which BANDS bands of one row miss in less than one case in a million.  What they retrieve is then verified by the exact share of the notice's shingles in the window.
 
+A notice of fewer than SHINGLE_WORDS words, such as the tag of a source file, is a single shingle of its own
+length, which has to be there word for word.
+
 A minimum can only agree where the window holds the very shingle that is the notice's minimum.  So the
 scan first marks those shingles, and builds windows only around them.  All of it is DataFrame functions.
 """
@@ -12,6 +15,7 @@ scan first marks those shingles, and builds windows only around them.  All of it
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,14 +48,18 @@ NOTICES = {
 ALL_NOTICES = {name: [*filter(None, [NOTICES.get(name)]), *texts] for name, texts in LICENSE_TEXTS.items()}
 
 
-def _shingles(text: Column) -> Column:
-    """Hashes of all runs of SHINGLE_WORDS words, in order; shorter texts have none."""
+def _shingles(text: Column, lengths: Iterable[int] = (SHINGLE_WORDS,)) -> Column:
+    """Hashes of all runs of so many words, in order, one length after the other; shorter texts have none."""
     words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
-    hashes = lambda w: F.transform(F.sequence(F.lit(1), F.size(w) - SHINGLE_WORDS + 1), lambda i: F.xxhash64(
-        *(F.element_at(w, (i + k).cast("int")) for k in range(SHINGLE_WORDS))))
+    runs = lambda w, n: F.when(F.size(w) >= n, F.transform(F.sequence(F.lit(1), F.size(w) - n + 1), lambda i: F.xxhash64(
+        *(F.element_at(w, (i + k).cast("int")) for k in range(n))))).otherwise(F.array().cast("array<bigint>"))
     # A single-element transform binds the words, so that they are split once.
-    return F.flatten(F.transform(F.array(words), lambda w: F.when(F.size(w) >= SHINGLE_WORDS, hashes(w)).otherwise(
-        F.array().cast("array<bigint>"))))
+    return F.flatten(F.transform(F.array(words), lambda w: F.concat(*(runs(w, n) for n in lengths))))
+
+
+def _longest_shingles(text: Column) -> Column:
+    """The shingles of each length that a text has, the longest first; as many lists as the longest has words."""
+    return F.filter(F.array(*(_shingles(text, [n]) for n in range(SHINGLE_WORDS, 0, -1))), lambda s: F.size(s) > 0)
 
 
 def _minima(shingles: str) -> Column:
@@ -67,8 +75,9 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str | list[str]] = ALL_NOT
 
     A licence has one notice or several; what a notice has in braces (five words or more) must be there word
     for word.  ``containment`` is the largest share of a notice's shingles in one window, at least 0.8, and
-    ``n_windows`` counts the windows of all notices.  Notices need five words or more.  Null or short texts hold no notice.  Rows that share an id are reported
-    together; other columns are ignored, and an empty table gives an empty table.
+    ``n_windows`` counts the windows of all notices.  A notice of fewer than five words must be there word for
+    word; one without words is an error, and so are more than MAX_NOTICES.  Null or empty texts hold no notice.
+    Rows that share an id are reported together; other columns are ignored, and an empty table gives an empty table.
     """
     texts = [(name, text) for name, some in notices.items() for text in ([some] if isinstance(some, str) else some)]
     if not 0 < len(texts) <= MAX_NOTICES:
@@ -76,18 +85,21 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str | list[str]] = ALL_NOT
     spark = docs.sparkSession
     listed = [(i, name, text, re.findall(r"\{(.*?)\}", text)) for i, (name, text) in enumerate(texts)]
     known = (spark.createDataFrame(listed, "notice int, license string, text string, fixed array<string>")
-             .select("notice", "license", _shingles(F.col("text")).alias("wanted"),
-                     F.flatten(F.transform("fixed", _shingles)).alias("fixed")).where(F.size("wanted") > 0)
+             .withColumn("runs", _longest_shingles(F.col("text")))
+             .select("notice", "license", F.size("runs").alias("words"), F.get("runs", F.lit(0)).alias("wanted"),
+                     F.flatten(F.transform("fixed", lambda text: _shingles(text))).alias("fixed"))
              .select("*", F.size("wanted").alias("length"), _minima("wanted").alias("minima")))
     marks: dict[int, set[int]] = {}
-    for row in known.select("length", "minima.shingle").collect():
+    lengths = {SHINGLE_WORDS}
+    for row in known.select("words", "length", "minima.shingle").collect():
+        if not row["words"]:
+            raise ValueError("a notice has no words")
+        lengths.add(row["words"])
         marks.setdefault(row["length"], set()).update(row["shingle"])
-    if not marks:
-        raise ValueError(f"no notice has {SHINGLE_WORDS} words")
 
     among = lambda s, some: s.isin(*sorted(some))
     every = set().union(*marks.values())
-    marked = (docs.select("doc_id", _shingles(F.col("text")).alias("shingles"))
+    marked = (docs.select("doc_id", _shingles(F.col("text"), sorted(lengths)).alias("shingles"))
               .where(F.exists("shingles", lambda s: among(s, every)))
               .withColumn("spots", F.filter(F.transform("shingles", lambda s, i: F.when(
                   among(s, every), F.struct(s.alias("shingle"), i.alias("at")))), lambda spot: spot.isNotNull())))

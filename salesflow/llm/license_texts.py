@@ -88,7 +88,6 @@ LICENSE_TEXTS: dict[str, list[str]] = {
     for code, name in _CC_NAMES.items() for version, scope in (("4.0", "International"), ("3.0", "Unported"))
 }
 
-#: Tags of source files; an identifier of one word makes too short a passage.
+#: Tags of source files.
 for _license, _texts in LICENSE_TEXTS.items():
-    if "-" in _license:
-        _texts.append(f"SPDX-License-Identifier: {_license}")
+    _texts.append(f"SPDX-License-Identifier: {_license}")

@@ -122,6 +122,9 @@ def test_licences_are_found_by_the_texts_of_real_files(spark):
         "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": {"LGPL-3.0"},
         "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n CREATIVE COMMONS CORPORATION IS NOT A LAW FIRM": {"CC0-1.0"},
         " * you may not use this file except in compliance with the License.\n * SPDX-License-Identifier: Apache-2.0": {"Apache-2.0"},
+        "// SPDX-License-Identifier: MIT": {"MIT"},
+        "#!/bin/sh\n# SPDX-License-Identifier: ISC\nset -e": {"ISC"},
+        "The SPDX license identifier of a file may be missing.": set(),
         "See https://creativecommons.org/licenses/by-nc-sa/4.0/ for the terms.": {"CC-BY-NC-SA-4.0"},
         "The general public needs no license to read this program, which is free of charge.": set(),
     }
@@ -131,6 +134,35 @@ def test_licences_are_found_by_the_texts_of_real_files(spark):
     assert [found[i] for i in range(len(texts))] == list(texts.values())
 
 
+def _word_runs(text: str | None, n: int) -> list[tuple[str, ...]]:
+    words = re.findall(r"[^\W_]+", (text or "").lower())
+    return [tuple(words[i:i + n]) for i in range(len(words) - n + 1)]
+
+
+def test_licence_windows_equal_brute_force(spark, odd_docs, odd_texts):
+    """Every window of every text against every notice, with notices cut out of the texts and partly spoilt."""
+    long, shared = odd_texts[-1].split(), odd_texts[8].split()
+    spoilt = [*long[200:212], "other", *long[213:240]]
+    notices = {"whole": " ".join(long[100:130]), "spoilt": " ".join(spoilt), "shared": [" ".join(shared[35:60]), "tick tock"],
+               "one": "É", "absent": "no such words here at all", "half": " ".join([*long[300:310], *shared[:10]])}
+    expected = {}
+    for name, some in notices.items():
+        for notice in [some] if isinstance(some, str) else some:
+            size = min(5, len(_word_runs(notice, 1)))
+            wanted = _word_runs(notice, size)
+            for doc, text in enumerate(odd_texts):
+                runs, n = _word_runs(text, size), len(wanted)
+                share = max((len(set(wanted) & set(runs[i:i + 2 * n])) / len(set(wanted)) for i in range(0, len(runs), n)), default=0)
+                if share >= 0.8:
+                    expected[doc, name] = max(share, expected.get((doc, name), 0))
+    assert {name for _, name in expected} == {"whole", "spoilt", "shared", "one"}
+    found = {(r["doc_id"], r["license"]): r["containment"] for r in scan_licenses(odd_docs, notices).collect()}
+    assert found == pytest.approx(expected)
+    assert scan_licenses(odd_docs.limit(0), notices).count() == 0
+    with pytest.raises(ValueError):
+        scan_licenses(odd_docs, {"blank": "--"})
+
+
 def test_licences_are_found_in_every_row_of_an_id(spark):
     words = NOTICES["ISC"].split()
     parts = [" ".join(words[:12]), " ".join(words[8:])]  # too little of the notice
