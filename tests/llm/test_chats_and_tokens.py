@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -9,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from salesflow.llm.chat_format import CONTROLS, digest_chats, escape, format_messages, parse_segment, unescape
+from salesflow.llm.chat_format import CONTROLS, digest_chats, escape, format_messages, parse_segment, text_part, unescape
 from salesflow.llm.token_counts import TokenCounter, TokenTree, count_tokens, default_vocabulary, edit_documents
 
 PIECES = st.lists(st.sampled_from([*CONTROLS, "\\", "<", "[", "|", ">", "a", "\n", "é"]), max_size=12).map("".join)
@@ -46,6 +47,25 @@ def test_parts_become_ordered_placeholders(spark):
     assert digest_chats(found.limit(0)).count() == 0
 
 
+def test_digests_equal_those_of_the_source_rows(spark):
+    # Made-up chats that consist of control strings, escapes and blanks.
+    rng = random.Random(3)
+    piece = lambda: "".join(rng.choices([*CONTROLS, "\\", "<", "\n", " ", "é", "😀", "word"], k=rng.randint(0, 9)))
+    rows = [(chat, turn, rng.choice(["user", "assistant", "system", None]), rng.choice([piece(), piece(), None]))
+            for chat in range(40) for turn in range(rng.randint(1, 7))]
+    rows.append((40, 0, "assistant", "long " * 100_000))
+    docs = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)
+    found = {r["conv_id"]: r for r in digest_chats(format_messages(docs.withColumn("parts", text_part()))).collect()}
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for chat in range(41):
+        turns = [(role or "", text or "") for c, _, role, text in rows if c == chat]
+        learned = "".join(text for role, text in turns if role == "assistant")
+        row = found[chat]
+        assert (row["n_turns"], row["turns_sha256"]) == (len(turns), sha("".join(f"{r}\n{t}\n" for r, t in turns)))
+        assert (row["loss_chars"], row["loss_sha256"]) == (len(learned), sha(learned))
+        assert row["formatted_chars"] > sum(len(r) + len(t) for r, t in turns)
+
+
 @pytest.fixture(scope="module")
 def counter():
     if not os.environ.get("TOKENIZER_DIR"):

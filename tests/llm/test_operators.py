@@ -15,7 +15,7 @@ from salesflow.llm.decontamination import BenchmarkSuffixes, find_benchmark_text
 from salesflow.llm.license_scan import NOTICES, scan_licenses
 from salesflow.llm.mixing import MAX_COPIES, mix_sources, n_words, weighted_targets
 from salesflow.llm.quality_model import score_quality
-from salesflow.llm.quality_rules import measure_repetition
+from salesflow.llm.quality_rules import LINE_LIMIT, NGRAM_LIMITS, SYMBOL_LIMIT, measure_repetition
 from salesflow.llm.simhash_dedup import close_fingerprints, near_duplicate_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -38,6 +38,34 @@ def test_quality_measures_equal_brute_force(odd_docs, odd_texts):
         assert not (row["base_failed"] and row["kept"])
 
 
+def test_quality_verdicts_equal_brute_force(spark, odd_texts):
+    plain = odd_texts[-1].split()
+    texts = [*odd_texts, "# | $5 & <b> *x* 100%", " ".join(plain[:40]) + " $ # *", " ".join(plain[:12]) + " ||| &&& <>"]
+    texts += [" ".join([*plain[:n], *plain[100:107], *plain[n:60], *plain[100:107]]) for n in (5, 30)]
+    texts += ["\n".join([" ".join(plain[i:i + 4]) for i in range(0, 40, 4)] + [" ".join(plain[:4])] * n) for n in (1, 2, 4)]
+    rows = {r["doc_id"]: r for r in measure_repetition(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        words = WORD.findall(text or "")
+        total, fails, worst = max(1, sum(map(len, words))), False, 0
+        for n, limit in NGRAM_LIMITS.items():
+            seen, inside = set(), set()
+            for j in range(len(words) - n + 1):
+                gram = tuple(words[j:j + n])
+                inside |= set(range(j, j + n)) if gram in seen else set()
+                seen.add(gram)
+            share = sum(len(words[k]) for k in inside) / total
+            fails, worst = fails or share > limit, max(worst, share)
+        lines = [line for line in (text or "").split("\n") if WORD.search(line)]
+        in_lines = sum(len("".join(WORD.findall(line))) for k, line in enumerate(lines) if line in lines[:k]) / total
+        symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
+        row = rows[i]
+        assert row["n_symbols"] == symbols
+        assert (row["dup_ngram_share"], row["dup_line_share"]) == pytest.approx((worst, in_lines))
+        assert row["kept"] == (not (row["base_failed"] or fails or in_lines > LINE_LIMIT or symbols > SYMBOL_LIMIT * len(words)))
+    assert {r["kept"] for r in rows.values()} == {True, False}
+
+
 def test_near_duplicate_groups_equal_brute_force(odd_docs, odd_texts):
     prints = []
     for text in odd_texts:
