@@ -107,7 +107,8 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     home = dealt.where("home").select("anchor", F.col("fingerprint").alias("a"))
     visitor = dealt.select("anchor", F.col("fingerprint").alias("b"))
     near = (F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    return (home.join(visitor, "anchor").where(near)
+    # Spark sizes both sides by the few bytes of the stored fingerprints and would broadcast all their copies.
+    return (home.join(visitor.hint("merge"), "anchor").where(near)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 

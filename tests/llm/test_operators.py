@@ -17,6 +17,7 @@ from salesflow.llm.mixing import MAX_COPIES, mix_sources, n_words, weighted_targ
 from salesflow.llm.quality_model import score_quality
 from salesflow.llm.quality_rules import LINE_LIMIT, NGRAM_LIMITS, SYMBOL_LIMIT, measure_repetition
 from salesflow.llm.simhash_dedup import close_fingerprints, near_duplicate_groups
+from salesflow.storage import stage
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -95,6 +96,15 @@ def test_anchors_find_every_close_pair(spark, bits):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def _uppermost_join(df) -> str:
+    return next(line for line in df._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join" in line)
+
+
+def test_copies_of_fingerprints_at_the_anchors_are_not_broadcast(spark):
+    prints = stage(spark.range(500).select(F.xxhash64("id").alias("fingerprint")), "fingerprints")
+    assert "SortMergeJoin" in _uppermost_join(close_fingerprints(prints))
+
+
 def test_components_of_a_long_chain_and_of_no_links(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(chain).collect()}
