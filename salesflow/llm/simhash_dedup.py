@@ -129,7 +129,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
                .select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("component")))
     smallest = classes.groupBy("component").agg(F.min("least").alias("component_id"))
     named = classes.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    # Merged, as equal fingerprints are stored in far fewer bytes than a broadcast of their rows takes.
+    return prints.join(named.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def near_duplicates_by_document(spark: SparkSession, data_dir: str) -> DataFrame:

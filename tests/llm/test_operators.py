@@ -105,6 +105,11 @@ def test_copies_of_fingerprints_at_the_anchors_are_not_broadcast(spark):
     assert "SortMergeJoin" in _uppermost_join(close_fingerprints(prints))
 
 
+def test_documents_are_not_broadcast_to_name_their_group(spark):
+    docs = spark.range(200).select(F.col("id").alias("doc_id"), F.lit("always the same text").alias("text"))
+    assert "SortMergeJoin" in _uppermost_join(near_duplicate_groups(docs))
+
+
 def test_components_of_a_long_chain_and_of_no_links(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(chain).collect()}
