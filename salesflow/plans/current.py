@@ -6,7 +6,8 @@ Three tables of one store belong together and always change in one switch:
 - ``current_silver``: those of the latest-published release of each grain, by year;
 - ``current_gold``: the same figures by month.
 
-A grain belongs to one year, so a change reads and rewrites only the years that it touches.
+A grain belongs to one year, so a change reads and rewrites only the years that it touches.  Rows that are read
+by year are written as they come; only those that a join has scattered are exchanged to bring years together.
 """
 
 from __future__ import annotations
@@ -55,7 +56,18 @@ def _rewrite_current(store: Store, silver: DataFrame, years: set[str | None], go
     store.replace("current_silver", silver.select(*_columns(CURRENT_SCHEMA)), BY_YEAR, touched)
     if gold or "current_gold" in store:
         stored = store.read("current_silver", CURRENT_SCHEMA, touched)
-        store.replace("current_gold", to_gold(stored, carry=GOLD_KEYS).select(*GOLD_KEYS, *GOLD_COLUMNS), BY_YEAR, touched)
+        months = to_gold(stored, carry=GOLD_KEYS).select(*GOLD_KEYS, *GOLD_COLUMNS)
+        store.replace("current_gold", months, BY_YEAR, touched, rebalance=False)
+
+
+def _not_merged(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """The ``rows`` that stand where no merged row stood.
+
+    Only rows of workbooks that are known already are compared by their place; the others need no exchange.
+    """
+    known = F.broadcast(merged.select("source").distinct())  # one row for each workbook
+    again = rows.join(known, "source", "left_semi").join(merged.select(*POSITION), POSITION, "left_anti")
+    return rows.join(known, "source", "left_anti").unionByName(again)
 
 
 def merge_releases(store: Store, rows: DataFrame, batch: tuple[str, int] | None = None, gold: bool = True) -> None:
@@ -69,9 +81,8 @@ def merge_releases(store: Store, rows: DataFrame, batch: tuple[str, int] | None
     if batch and store.merged.get(batch[0], -1) >= batch[1]:
         return
     if not batch and "release_rows" in store:
-        known = store.read("release_rows", ROWS_SCHEMA).select(*POSITION)
-        rows = rows.join(known, POSITION, "left_anti").select(*_columns(ROWS_SCHEMA))
-    written = store.append("release_rows", rows, BY_YEAR)
+        rows = _not_merged(rows, store.read("release_rows", ROWS_SCHEMA)).select(*_columns(ROWS_SCHEMA))
+    written = store.append("release_rows", rows, BY_YEAR, rebalance=False)
     if written:
         years, version = {p["year"] for p in written}, written[0]["version"]
         fresh = store.read("release_rows", CURRENT_SCHEMA, lambda p: p["version"] == version)

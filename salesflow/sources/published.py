@@ -122,9 +122,9 @@ class Store:
         self.finished.add(table)
         return [self._partition(place) for place in fresh]
 
-    def append(self, table: str, rows: DataFrame, by: tuple[str, ...] = ()) -> list[Partition]:
+    def append(self, table: str, rows: DataFrame, by: tuple[str, ...] = (), rebalance: bool = True) -> list[Partition]:
         """Write ``rows`` beside what the table holds; returns the partitions they went to."""
-        return self.replace(table, rows, by, covers=lambda partition: False)
+        return self.replace(table, rows, by, covers=lambda partition: False, rebalance=rebalance)
 
     def build(self, table: str, make: Callable[[], DataFrame], by: tuple[str, ...] = (), **options) -> None:
         """Replace a table, unless this run has finished it before it failed."""
