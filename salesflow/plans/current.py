@@ -50,10 +50,11 @@ def release_rows(bronze: DataFrame, releases: DataFrame) -> DataFrame:
     return RL.with_releases(to_silver(known, keep=["dataset", *POSITION]), releases).select(*_columns(ROWS_SCHEMA))
 
 
-def _rewrite_current(store: Store, silver: DataFrame, years: set[str | None], gold: bool = False) -> None:
+def _rewrite_current(store: Store, silver: DataFrame, years: set[str | None], gold: bool = False,
+                     rebalance: bool = True) -> None:
     """Replace the ``years`` of the current tables by ``silver``; gold follows if there is such a table."""
     touched = _in(years)
-    store.replace("current_silver", silver.select(*_columns(CURRENT_SCHEMA)), BY_YEAR, touched)
+    store.replace("current_silver", silver.select(*_columns(CURRENT_SCHEMA)), BY_YEAR, touched, rebalance=rebalance)
     if gold or "current_gold" in store:
         stored = store.read("current_silver", CURRENT_SCHEMA, touched)
         months = to_gold(stored, carry=GOLD_KEYS).select(*GOLD_KEYS, *GOLD_COLUMNS)
@@ -124,16 +125,17 @@ def withdraw_releases(store: Store, withdrawn: Iterable[int] | DataFrame) -> Dat
     current = store.read("current_silver", CURRENT_SCHEMA, touched)
     removed = current.join(gone, "release_id", "left_semi").select(*_columns(CURRENT_SCHEMA))
     left = store.read("release_rows", ROWS_SCHEMA, touched).join(gone, "release_id", "left_anti")
-    store.replace("release_rows", left.select(*_columns(ROWS_SCHEMA)), BY_YEAR, touched)
+    store.replace("release_rows", left.select(*_columns(ROWS_SCHEMA)), BY_YEAR, touched, rebalance=False)
     # Only grains that lose their figures get others; for these the next release counts.
     open_grains = removed.select(*RL.GRAIN).distinct()
     older = join_null_safe(store.read("release_rows", CURRENT_SCHEMA, touched), open_grains, RL.GRAIN, "left_semi")
     changes = removed.select(F.lit("removed").alias("change"), "*").unionByName(
         RL.keep_latest(older).select(F.lit("restored").alias("change"), *_columns(CURRENT_SCHEMA)))
-    version = store.replace("withdrawal", changes, ("change",))
+    version = store.replace("withdrawal", changes, ("change",), rebalance=False)
     changes = store.read("withdrawal", changes_schema) if version else spark.createDataFrame([], changes_schema)
     stay = current.join(gone, "release_id", "left_anti").select(*_columns(CURRENT_SCHEMA))
-    _rewrite_current(store, stay.unionByName(changes.filter("change = 'restored'").drop("change")), years)
+    restored = changes.filter("change = 'restored'").drop("change")
+    _rewrite_current(store, stay.unionByName(restored), years, rebalance=False)
     store.publish()
     return changes
 

@@ -6,6 +6,7 @@ import pytest
 
 from salesflow.plans import current as C
 from salesflow.plans import pipeline as P
+from salesflow.plans import releases as RP
 from salesflow.sources.published import Store, everything
 
 
@@ -26,3 +27,11 @@ def test_current_months_are_not_exchanged(spark, sf0001, tmp_path, exchanged):
     merged = C.release_rows(P.bronze(spark, sf0001), P.releases(spark, sf0001))
     C.merge_releases(Store(spark, str(tmp_path)), merged)
     assert exchanged == ["current_silver"]
+
+
+def test_a_withdrawal_exchanges_no_table(spark, sf0001, tmp_path, exchanged):
+    merged = C.release_rows(P.bronze(spark, sf0001), P.releases(spark, sf0001)).checkpoint()
+    C.merge_releases(Store(spark, str(tmp_path)), merged)
+    exchanged.clear()
+    assert C.withdraw_releases(Store(spark, str(tmp_path)), RP.latest_releases(merged)).count() > 0
+    assert exchanged == []
