@@ -88,7 +88,10 @@ def merge_releases(store: Store, rows: DataFrame, batch: tuple[str, int] | None
         years, version = {p["year"] for p in written}, written[0]["version"]
         fresh = store.read("release_rows", CURRENT_SCHEMA, lambda p: p["version"] == version)
         current = store.read_or_empty("current_silver", CURRENT_SCHEMA, _in(years))
-        _rewrite_current(store, RL.keep_latest(current.unionByName(fresh)), years, gold)
+        # Figures of offices without news stay as they are; there is one row for each office and dataset.
+        news = F.broadcast(fresh.select("office", "dataset").distinct())
+        rivals, others = (current.join(news, ["office", "dataset"], how) for how in ("left_semi", "left_anti"))
+        _rewrite_current(store, RL.keep_latest(rivals.unionByName(fresh)).unionByName(others), years, gold)
         _bring_together(store, years)
     if written or batch:
         store.publish(**({batch[0]: batch[1]} if batch else {}))

@@ -161,5 +161,6 @@ def upsert_from_streams(spark: SparkSession, rows: DataFrame, files: DataFrame,
     def merge(bronze: DataFrame, source: str, number: int) -> None:
         merge_releases(Store(spark, root), release_rows(bronze, releases), batch=(source, number), gold=False)
 
-    SheetRowLoad(spark, f"{root}/staging", merge).run(rows, f"{checkpoint}/sheet_rows", complete)
+    # Files first: they are few, and each merge writes the current figures of its years anew.
     load_workbooks(files, f"{checkpoint}/files", merge)
+    SheetRowLoad(spark, f"{root}/staging", merge).run(rows, f"{checkpoint}/sheet_rows", complete)

@@ -8,6 +8,8 @@ from salesflow.plans import current as C
 from salesflow.plans import pipeline as P
 from salesflow.plans import releases as RP
 from salesflow.sources.published import Store, everything
+from salesflow.streaming import jobs as J
+from salesflow.streaming.queries import stream_upsert_latest_release
 
 
 @pytest.fixture
@@ -35,3 +37,10 @@ def test_a_withdrawal_exchanges_no_table(spark, sf0001, tmp_path, exchanged):
     exchanged.clear()
     assert C.withdraw_releases(Store(spark, str(tmp_path)), RP.latest_releases(merged)).count() > 0
     assert exchanged == []
+
+
+def test_files_are_merged_before_the_many_sheet_rows(spark, sf0001, monkeypatch):
+    inputs, merge = [], J.merge_releases
+    monkeypatch.setattr(J, "merge_releases", lambda *args, batch, **more: (inputs.append(batch[0]), merge(*args, batch=batch, **more)))
+    assert stream_upsert_latest_release(spark, sf0001).count() > 0
+    assert list(dict.fromkeys(inputs)) == ["workbooks", "sheet_rows", "completed"]
