@@ -46,7 +46,7 @@ def refresh_gold(spark: SparkSession, landed_rows: DataFrame, landed_files: Data
     touched = lambda p: (p["dataset"], p["year"]) in years
     silver = store.read("silver", f"dataset string, {SILVER_SCHEMA}", touched)
     gold = to_gold(silver, carry=["dataset"]).select("dataset", *GOLD_COLUMNS)
-    store.replace("gold", gold, T.PARTITIONS["gold"], touched)
+    store.replace("gold", gold, T.PARTITIONS["gold"], touched, rebalance=False)  # read by year already
     store.publish()
     return count
 

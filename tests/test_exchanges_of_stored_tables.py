@@ -7,6 +7,7 @@ import pytest
 from salesflow.plans import current as C
 from salesflow.plans import pipeline as P
 from salesflow.plans import releases as RP
+from salesflow.plans.incremental import incremental_gold_refresh
 from salesflow.sources.published import Store, everything
 from salesflow.streaming import jobs as J
 from salesflow.streaming.queries import stream_upsert_latest_release
@@ -39,6 +40,11 @@ def test_a_withdrawal_exchanges_no_table(spark, sf0001, tmp_path, exchanged):
     assert exchanged == []
 
 
+def test_refreshed_months_are_not_exchanged(spark, sf0001, exchanged):
+    assert incremental_gold_refresh(spark, sf0001, cutoffs=()).count() > 0
+    assert "gold" not in exchanged
+
+
 def test_files_are_merged_before_the_many_sheet_rows(spark, sf0001, monkeypatch):
     inputs, merge = [], J.merge_releases
     monkeypatch.setattr(J, "merge_releases", lambda *args, batch, **more: (inputs.append(batch[0]), merge(*args, batch=batch, **more)))
